@@ -28,9 +28,8 @@ class ReportIndex(Publication):
         """Publish both copies of ``report`` together. The second is made from the first."""
         with self.draft() as draft:
             for id_column, order in _SORT_ORDERS.items():
-                path = draft.path(id_column)
-                report.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
-                report = self._read(path)
+                in_order = report.repartitionByRange(*order).sortWithinPartitions(*order)
+                report = draft.write(in_order, id_column)
             draft.publish()
 
     def rows_of_customers(self, ids: DataFrame) -> DataFrame:
@@ -42,16 +41,14 @@ class ReportIndex(Publication):
         return self._find("customer_order_id", ids)
 
     def _find(self, id_column: str, ids: DataFrame) -> DataFrame:
-        rows = self._read((self.current_folder() / id_column).path)
+        copy = self.current_folder() / id_column
+        rows = self.spark.read.schema(REPORT_SCHEMA).parquet(copy.path)
         wanted = ids.toDF(id_column).dropna().distinct()
         first_ids = [row[0] for row in wanted.head(MAX_FILTER_IDS + 1)]
         if len(first_ids) <= MAX_FILTER_IDS:
             return rows.where(F.col(id_column).isin(first_ids))
         return rows.join(wanted, id_column, "semi").select(*REPORT_COLUMNS)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(path)
-
 
 def history_of_returns(index: ReportIndex, returns: DataFrame) -> DataFrame:
     """What is needed to look into returns: all rows of their customers and of their parents."""

@@ -44,6 +44,12 @@ def skew_join(
     return detached(detached(left).join(detached(right), keys, how))
 
 
+def flag_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add a column that says whether ``keys``, which must be unique in ``on``, has a row's ids."""
+    matched = skew_join(rows, keys.select(*on, F.lit(True).alias(flag)), on, "left")
+    return matched.fillna(False, flag)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

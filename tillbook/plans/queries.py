@@ -59,7 +59,7 @@ def report_loose_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_line_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue and cost of each reported line, once, with returns negative."""
-    return line_facts(Sources.from_folder(spark, folder))
+    return line_facts(Sources.from_folder(spark, folder)).drop("origin_order_id")
 
 
 def purchase_trace(spark: SparkSession, folder: str) -> DataFrame:

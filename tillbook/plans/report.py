@@ -37,7 +37,8 @@ def line_facts(sources: Sources) -> DataFrame:
     """One row per reported order line, with returns negative, so that amounts can be added up.
 
     ``copies`` is the number of report rows that the line gives, and ``cost`` the highest among
-    them. Deliveries only repeat rows, so they are counted per order instead of being joined.
+    them. ``origin_order_id`` is the order itself or, for a return, its parent. Deliveries only
+    repeat rows, so they are counted per order instead of being joined.
     """
     deliveries = known_deliveries(sources).groupBy("origin_order_id").count()
     lines = with_costs(reported_lines(sources, deliveries), sources)
@@ -50,6 +51,7 @@ def line_facts(sources: Sources) -> DataFrame:
         "invoice_date",
         "is_return",
         "sourcing",
+        "origin_order_id",
     )
     returned = F.col("is_return")
     return (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import Spelling, exact, is_reportable, is_sale
+from tillbook.functions.codes import Spelling, exact, is_reportable, is_return, is_sale
+from tillbook.operators.joins import skew_join
 from tillbook.sources.tables import Sources
 
 PO_LINE_KEY = ["po_id", "po_ven_part_id"]
@@ -15,6 +16,17 @@ def reportable_orders(sources: Sources, spelling: Spelling = exact) -> DataFrame
     return sources["customer_order"].join(statuses, "order_status_id")
 
 
+def returns_with_parent(sources: Sources) -> DataFrame:
+    """The returns whose parent is a known order, with its id as ``parent_order_id``."""
+    orders = sources["customer_order"]
+    known = orders.select(F.col("customer_order_id").alias("parent_order_id"))
+    return (
+        orders.where(is_return())
+        .withColumnRenamed("parent_customer_order_id", "parent_order_id")
+        .join(known, "parent_order_id", "semi")
+    )
+
+
 def catalogued_stock(sources: Sources) -> DataFrame:
     """The stock records whose article is still in the catalogue, with its id and number."""
     return (
@@ -29,7 +41,7 @@ def sold_lines(sources: Sources) -> DataFrame:
     return (
         sources["order_detail"]
         .join(sources["customer_order"].where(is_sale()), "customer_order_id")
-        .join(catalogued_stock(sources), "location_part_stock_id")
+        .transform(skew_join, catalogued_stock(sources), "location_part_stock_id")
     )
 
 
@@ -38,6 +50,13 @@ def shipments(invoice_lines: DataFrame) -> DataFrame:
     return invoice_lines.where(F.col("shipped_qty") > 0).dropna(subset=PO_LINE_KEY)
 
 
+def priced_shipments(invoice_lines: DataFrame) -> DataFrame:
+    """The ``shipments`` that have a date and a price above 0, and so say what a part costs."""
+    return shipments(invoice_lines).where(
+        (F.col("part_price") > 0) & F.col("posted_date").isNotNull()
+    )
+
+
 def vendors(sources: Sources) -> DataFrame:
     """The listed vendors, as ``vendor_id`` and ``vendor_name``."""
     return sources.codes("vendor").withColumnRenamed("vendor_code", "vendor_name")

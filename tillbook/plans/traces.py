@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import Spelling, exact, is_received, is_return
+from tillbook.functions.codes import Spelling, exact, is_received
 from tillbook.operators.joins import skew_join, stack
-from tillbook.plans.selections import PO_LINE_KEY, shipments, vendors
+from tillbook.plans.selections import PO_LINE_KEY, returns_with_parent, shipments, vendors
 from tillbook.sources.tables import Sources
 
 REQUEST_COLUMNS = ("so_special_order_id", "customer_order_id", "customer_order_detail_id")
@@ -83,12 +83,7 @@ def transfer_trace(sources: Sources, spelling: Spelling = exact) -> DataFrame:
 
 def return_line_match(sources: Sources) -> DataFrame:
     """Each returned line, with every line of its parent order that has the same stock record."""
-    orders, lines = sources["customer_order"], sources["order_detail"]
-    returns = (
-        orders.where(is_return())
-        .select("customer_order_id", F.col("parent_customer_order_id").alias("parent_order_id"))
-        .join(orders.select(F.col("customer_order_id").alias("parent_order_id")), "parent_order_id")
-    )
+    lines = sources["order_detail"]
     parent_lines = lines.select(
         F.col("customer_order_detail_id").alias("parent_detail_id"),
         F.col("customer_order_id").alias("parent_order_id"),
@@ -98,7 +93,7 @@ def return_line_match(sources: Sources) -> DataFrame:
     )
     return (
         lines.drop("base_sale_price_of_part")
-        .join(returns, "customer_order_id")
+        .join(returns_with_parent(sources), "customer_order_id")
         .join(parent_lines, ["parent_order_id", "location_part_stock_id"])
         .select(
             F.col("customer_order_detail_id").alias("return_detail_id"),

@@ -39,11 +39,23 @@ class Folder:
         """Bytes held by all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def file_stamp(self, name: str) -> tuple[int, int] | None:
+        """When a file was last written and its size; None if the name isn't that of a file."""
+        entry = self / name
+        if not entry.exists():
+            return None
+        status = self._files.getFileStatus(entry._location)
+        return (status.getModificationTime(), status.getLen()) if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open((self / name)._location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create(self) -> None:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def make_child(self, prefix: str) -> OwnFolder:
         """Create a folder inside this one, under a name that nobody else has."""
         return OwnFolder(self, prefix)
@@ -54,7 +66,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._location)
+        self.create()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file."""
@@ -63,11 +75,12 @@ class OwnFolder(Folder):
 
     def hand_over(self, name: str, target: Folder) -> None:
         """Move an entry into ``target`` in one step; raise if the name is taken there."""
-        destination = target / name
-        self._files.mkdirs(target._location)
+        entry = self / name
+        destination = target / entry.name
+        target.create()
         if destination.exists():
             raise FileExistsError(destination.path)
-        if not self._files.rename((self / name)._location, destination._location):
+        if not self._files.rename(entry._location, destination._location):
             raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
     def remove(self) -> None:

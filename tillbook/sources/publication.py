@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.folders import Folder
 
@@ -130,6 +130,11 @@ class Draft:
         """Where to write one part of the version."""
         return f"{self.folder.path}/{name}"
 
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store one part of the version as Parquet. Returns the rows as written."""
+        rows.write.parquet(self.path(name))
+        return self._publication.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def publish(self, **notes: Any) -> Version:
         """Make the draft the current version."""
         return self._publish((), notes)

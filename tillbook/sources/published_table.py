@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import all_of, stack
 from tillbook.sources.publication import Draft, Publication, Version
-from tillbook.sources.schemas import SchemaError, same_layout
+from tillbook.sources.schemas import SchemaError, no_rows, same_layout
 
 MAX_CHANGES = 12
 """How many changes a table collects before the newest of them are folded into one."""
@@ -38,18 +38,29 @@ class PublishedTable(Publication):
         super().__init__(spark, path)
         self.key = dict(key) if isinstance(key, Mapping) else {name: F.col(name) for name in key}
 
+    def create(self, schema: StructType) -> None:
+        """Publish an empty table, unless there is a table already."""
+        if not self.exists():
+            self.replace(no_rows(self.spark, schema))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later changes don't affect them."""
         version = version or self.current()
         return self._rows(version.folders, _schema(version))
 
+    def read_before(self, version: Version) -> DataFrame:
+        """The rows that the table had before a version; none before the first."""
+        if version.number == 1:
+            return no_rows(self.spark, _schema(version))
+        return self.read(self.version(version.number - 1))
+
     def inserted_by(self, version: Version) -> DataFrame:
         """The rows that a version added."""
         return self._inserted(version.folders[-1], _schema(version))
 
     def deleted_by(self, version: Version) -> DataFrame:
         """The rows that a version removed from the one before it."""
-        before = self.read(self.version(version.number - 1))
+        before = self.read_before(version)
         if len(version.folders) == 1:
             return before
         keys = self._deleted(version.folders[-1], _schema(version))
@@ -139,7 +150,7 @@ class PublishedTable(Publication):
             if first > 0 and keys:
                 change.delete(stack(keys).distinct())
             change.insert(self._rows(folded, schema))
-            return change.publish()
+            return change.publish(content_id=content_id(change.base))
 
 
 class TableChange(Draft):
@@ -157,25 +168,27 @@ class TableChange(Draft):
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Delete the earlier rows with these keys. Returns the keys as written."""
-        return self._write(keys.select(*self._table.key), _DELETED)
+        return self.write(keys.select(*self._table.key), _DELETED)
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add rows. Returns them as written."""
         if self._kept and not same_layout(rows.schema, _schema(self.base)):
             raise SchemaError(f"{self._table.root.path} can't take {rows.schema.simpleString()}")
-        written = self._write(rows, _INSERTED)
+        written = self.write(rows, _INSERTED)
         self._schema = written.schema
         return written
 
     def publish(self, **notes: Any) -> Version:
         """Make the changed table the current version."""
         if self._schema is None:
-            self.insert(self._table.read(self.base).limit(0))
-        return self._publish(self._kept, {**notes, "schema": self._schema.jsonValue()})
+            self.insert(no_rows(self._table.spark, _schema(self.base)))
+        described = {"content_id": self.folder.name, "schema": self._schema.jsonValue()}
+        return self._publish(self._kept, {**described, **notes})
+
 
-    def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(self.path(name))
-        return self._table.spark.read.schema(rows.schema).parquet(self.path(name))
+def content_id(version: Version) -> str:
+    """A unique name for a version's rows, which stays the same when changes are only folded."""
+    return version.notes["content_id"]
 
 
 def _schema(version: Version) -> StructType:

@@ -1,5 +1,6 @@
 """Declared layouts of the source tables, the report and the run log."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -152,6 +153,11 @@ def check_columns(table: str, found: StructType, declared: StructType) -> None:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def same_layout(found: StructType, declared: StructType) -> bool:
     """Whether names, types and order of the columns all agree."""
     return found.simpleString() == declared.simpleString()

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import SCHEMAS, check_columns
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a folder of Parquet extracts."""
-    return f"{folder}/{name}.parquet"
+def file_name(table: str) -> str:
+    """What a table is called in a folder of Parquet extracts."""
+    return f"{table}.parquet"
 
 
 class Sources:
@@ -31,7 +33,7 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+        return cls(spark, partial(_read_parquet, Folder(spark, folder)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
@@ -56,6 +58,20 @@ class Sources:
         return broadcast_if_small(self["code_lookup"])
 
 
+def _read_parquet(folder: Folder, table: str) -> DataFrame:
+    spark, path = folder.spark, f"{folder.path}/{file_name(table)}"
+    stamp = folder.file_stamp(file_name(table))
+    if stamp is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(_stored_schema(spark, path, stamp)).parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> StructType:
+    """Reading a schema costs a Spark job, so it is done once for each state of a file."""
+    return spark.read.parquet(path).schema
+
+
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     declared = SCHEMAS[name]
     check_columns(name, rows.schema, declared)
