@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import is_sale
 from tillbook.functions.dates import days_between
 from tillbook.functions.money import money_sum
+from tillbook.operators.joins import any_of
 from tillbook.sources.scratch import materialise
 
 _MEASURES = ("recency_days", "orders", "spend")
@@ -36,9 +37,10 @@ def segment_customers(
         ),
         "customers",
     )
-    if customers.isEmpty():
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
+    customers_differ = customers.agg(any_of(F.min(log) < F.max(log) for log in logs)).first()[0]
+    if not customers_differ:
         return customers.withColumn("segment", F.lit(0))
-    logs = (F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES)
     points = customers.withColumn("point", array_to_vector(F.array(*logs)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)

@@ -39,7 +39,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
 
     def detached(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(keys[0], F.col(keys[0]) + 0)
+        # The optimiser would see through "+ 0".
+        return rows.withColumn(keys[0], F.col(keys[0]).bitwiseOR(0))
 
     return detached(detached(left).join(detached(right), keys, how))
 

@@ -1,13 +1,14 @@
 r"""CSV files from which every value can be read back as it was.
 
 The files follow RFC 4180: a header, commas, and doubled quotes within quoted fields. Null is
-written as ``\N``, which tells it from empty text. Text that looks like that marker (backslashes
-followed by ``N``) gets one more backslash.
+written as ``\N``, which tells it from empty text. Text that could be taken for such a marker
+because it starts with a backslash, or that holds a NUL character, which CSV parsers drop, is
+written as ``\x`` and its UTF-8 bytes in hexadecimal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_HEX_MARKER = r"\x"
 
 # A file with line breaks inside fields can't be split between tasks, so none may grow large.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -30,7 +32,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def write_delimited(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write rows to a new ``path``, with one level of folders for each column in ``folders``."""
-    escaped = _replace_in_text(rows, r"\A(\\+N)\z", r"\\$1")
+    escaped = _map_text(rows, _escaped)
     writer = escaped.write.partitionBy(*folders).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     writer.options(**_FORMAT, quoteAll=True).csv(path)
 
@@ -40,14 +42,19 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     reader = spark.read.schema(schema).options(
         **_FORMAT, multiLine=True, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST"
     )
-    return _replace_in_text(reader.csv(path), r"\A\\(\\+N)\z", "$1")
+    return _map_text(reader.csv(path), _unescaped)
 
 
-def _replace_in_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    return rows.withColumns(
-        {
-            field.name: F.regexp_replace(field.name, pattern, replacement)
-            for field in rows.schema
-            if field.dataType == TEXT
-        }
-    )
+def _escaped(text: Column) -> Column:
+    unsafe = text.startswith("\\") | text.contains("\0")
+    return F.when(unsafe, F.concat(F.lit(_HEX_MARKER), F.hex(text))).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    digits = text.substr(F.lit(len(_HEX_MARKER) + 1), F.length(text))
+    return F.when(text.startswith(_HEX_MARKER), F.unhex(digits).cast(TEXT)).otherwise(text)
+
+
+def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    names = [field.name for field in rows.schema if field.dataType == TEXT]
+    return rows.withColumns({name: change(F.col(name)) for name in names})
