@@ -6,13 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, settings
+from tests.support import assert_equals_twin, final_plan, settings
 from tillbook.analytics.margins import top_parts
+from tillbook.jobs.queries import report_daily_refresh
 from tillbook.operators import joins
-from tillbook.plans.changes import modified_on, rebuilt_rows
+from tillbook.plans.changes import modified_on
 from tillbook.plans.lines import Scope
+from tillbook.plans.narrowing import narrowed_sources
 from tillbook.plans.report import line_facts, report_rows
-from tillbook.sources.scratch import materialise
+from tillbook.sources.schemas import SOURCE_SCHEMAS
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,6 +25,7 @@ LIKE_A_CLUSTER = NO_AUTOMATIC_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -67,13 +71,22 @@ def test_only_the_code_lists_are_broadcast_and_only_while_small(spark, extract,
         assert "Broadcast" not in planned(report_rows(Sources.from_folder(spark, extract)))
 
 
-def test_orders_too_many_to_broadcast_are_rebuilt_alike(sources, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [20_000, 0])
+def test_a_night_of_large_sources_is_rebuilt_from_a_small_part_of_each(
+    spark, sources, extract, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     edited = modified_on(sources["customer_order"], [date(2025, 6, 30)])
-    orders = materialise(edited.select("customer_order_id"), "test")
-    with_broadcast = bag(rebuilt_rows(sources, orders))
+    with scratch_folder(spark, "test") as work:
+        narrowed = narrowed_sources(sources, work.store(edited, "edited"), work)
+        for name in SOURCE_SCHEMAS.keys() - {"code_lookup"}:
+            assert 0 < narrowed[name].count() < sources[name].count() / 4
+    assert_equals_twin(report_daily_refresh(spark, extract), "report_daily_refresh", extract)
+
+
+def test_narrowing_keeps_what_odd_rows_need(spark, tangled, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    assert with_broadcast
-    assert bag(rebuilt_rows(sources, orders)) == with_broadcast
+    assert_equals_twin(report_daily_refresh(spark, tangled), "report_daily_refresh", tangled)
 
 
 def test_the_business_days_reach_the_scan_as_a_range(spark, sources):

@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import archive, backfill, migration, refresh
+from tillbook.jobs import archive, backfill, migration, refresh, repair
 from tillbook.jobs.export import StoreExport
 from tillbook.jobs.lookups import ReportIndex
 from tillbook.jobs.warehouse import Warehouse
@@ -90,6 +90,16 @@ def _backfill(source: str, warehouse: str, first: date, last: date) -> None:
     backfill.backfill(_sources(source), _warehouse(warehouse), first, last)
 
 
+def _recost(source: str, warehouse: str) -> None:
+    """Rebuild the orders that vendors billed after their last edit."""
+    repair.recost_late_invoices(_sources(source), _warehouse(warehouse).report)
+
+
+def _repair(source: str, warehouse: str) -> None:
+    """Rebuild the orders whose rows differ from a fresh report's."""
+    repair.repair_drift(_sources(source), _warehouse(warehouse).report)
+
+
 def _archive(source: str, warehouse: str) -> None:
     """Move the rows of purged orders to the archive."""
     archive.archive_purged(_sources(source)["customer_order"], _warehouse(warehouse))
@@ -125,6 +135,8 @@ _COMMANDS = {
     "refresh": _refresh,
     "catch-up": _catch_up,
     "backfill": _backfill,
+    "recost": _recost,
+    "repair": _repair,
     "archive": _archive,
     "export": _export,
     "index": _index,

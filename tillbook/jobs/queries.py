@@ -17,8 +17,10 @@ from tillbook.jobs.export import StoreExport, export_totals
 from tillbook.jobs.lookups import ReportIndex, history_of_returns
 from tillbook.jobs.migration import fill_added_columns, migrate
 from tillbook.jobs.refresh import FULL, INCREMENTAL, RefreshRun, refresh, refresh_counts
+from tillbook.jobs.repair import recost_late_invoices, repair_drift
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.operators.joins import stack_labelled
+from tillbook.operators.parallel import side_by_side
 from tillbook.period import BUSINESS_DATE, FIRST_DAY
 from tillbook.plans.changes import modified_on, orders_due_per_day
 from tillbook.plans.report import report_rows
@@ -81,7 +83,7 @@ def refresh_by_mode(
         warehouse = _migrated_warehouse(sources)
         return refresh_counts(warehouse.report, refresh(sources, warehouse, mode, business_date))
 
-    return stack_labelled("mode", {mode: counts(mode) for mode in modes})
+    return stack_labelled("mode", side_by_side(spark, counts, modes))
 
 
 def refresh_step_log(
@@ -154,6 +156,20 @@ def refresh_day_by_day(
     )
 
 
+def refresh_late_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report after recosting the orders whose invoices came too late for the merge."""
+    sources = Sources.from_folder(spark, folder)
+    report = _migrated_warehouse(sources).report
+    return report.read(recost_late_invoices(sources, report))
+
+
+def refresh_drifted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report after rebuilding just the orders that are missing, surplus or stale."""
+    sources = Sources.from_folder(spark, folder)
+    report = _migrated_warehouse(sources).report
+    return report.read(repair_drift(sources, report))
+
+
 def report_archive_purged(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report's rows, with where each is ``kept_in`` once purged orders are archived."""
     sources = Sources.from_folder(spark, folder)

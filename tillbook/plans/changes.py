@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import SOURCINGS, is_return
-from tillbook.operators.joins import is_small, stack, stack_labelled
+from tillbook.operators.joins import stack, stack_labelled
 from tillbook.plans.lines import Scope
+from tillbook.plans.narrowing import narrowed_sources
 from tillbook.plans.report import report_rows
+from tillbook.sources.folders import OwnFolder
 from tillbook.sources.schemas import REPORT_COLUMNS
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
-_TABLES_BY_ORDER = ("customer_order", "order_detail", "order_delivery", "special_order")
-
 
 def modified_on(orders: DataFrame, days: Collection[date]) -> DataFrame:
     """The orders last edited on one of the days."""
@@ -75,30 +76,14 @@ def outdated_keys(affected: DataFrame) -> DataFrame:
 
 
 def rebuilt_rows(
-    sources: Sources, orders: DataFrame, sourcings: tuple[str, ...] = SOURCINGS
+    sources: Sources, orders: DataFrame, work: OwnFolder, sourcings: tuple[str, ...] = SOURCINGS
 ) -> DataFrame:
-    """Fresh report rows for the ``customer_order_id`` values in ``orders``.
+    """Fresh report rows for the ``customer_order_id`` values in the stored table ``orders``.
 
-    If ``orders`` is a small stored table, the four largest sources are cut down to those orders
-    and their parents as they are scanned, so that only these rows are shuffled. Each order has
-    one parent at most, which keeps that list small too. A large table is joined like any other.
+    The rows can be read as long as the folder ``work`` lasts.
     """
-    wanted = orders.select("customer_order_id")
-    if is_small(orders):
-        wanted = F.broadcast(wanted)
-        own_and_parent = F.explode(F.array("customer_order_id", "parent_customer_order_id"))
-        needed = F.broadcast(
-            sources["customer_order"]
-            .join(wanted, "customer_order_id", "semi")
-            .select(own_and_parent.alias("customer_order_id"))
-        )
-        sources = sources.replacing(
-            **{
-                name: sources[name].join(needed, "customer_order_id", "semi")
-                for name in _TABLES_BY_ORDER
-            }
-        )
-    return report_rows(sources, Scope(orders=wanted, sourcings=sourcings))
+    scope = Scope(orders=orders.select("customer_order_id"), sourcings=sourcings)
+    return report_rows(narrowed_sources(sources, orders, work), scope)
 
 
 def change_feed(sources: Sources, report: DataFrame, affected: DataFrame) -> DataFrame:
@@ -107,11 +92,13 @@ def change_feed(sources: Sources, report: DataFrame, affected: DataFrame) -> Dat
     ``change_type`` is ``delete_own``, ``delete_parent`` or ``insert``. A copy of the report that
     applies the feed ends up equal to the refreshed report.
     """
+    work = scratch_folder(sources.spark, "changes")
+    affected = work.store(affected, "affected")
     reason = F.when(F.col("own_change"), "delete_own").when(is_return(), "delete_parent")
     deletes = (
         report.join(affected, "customer_order_id")
         .withColumn("change_type", reason)
         .dropna(subset="change_type")
     )
-    inserts = rebuilt_rows(sources, affected).withColumn("change_type", F.lit("insert"))
+    inserts = rebuilt_rows(sources, affected, work).withColumn("change_type", F.lit("insert"))
     return stack([deletes, inserts]).select("change_type", *REPORT_COLUMNS)

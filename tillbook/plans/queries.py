@@ -10,7 +10,6 @@ from tillbook.plans import changes, traces
 from tillbook.plans.layout import in_current_layout
 from tillbook.plans.lines import Scope
 from tillbook.plans.report import line_facts, report_rows
-from tillbook.sources.scratch import materialise
 from tillbook.sources.tables import Sources
 
 
@@ -90,5 +89,5 @@ def report_daily_changes(
 ) -> DataFrame:
     """The deletes and inserts that one night's refresh makes to the stored report."""
     sources = Sources.from_folder(spark, folder)
-    affected = materialise(affected_orders(spark, folder, business_date), "affected")
+    affected = affected_orders(spark, folder, business_date)
     return changes.change_feed(sources, in_current_layout(sources["stored_report"]), affected)

@@ -8,7 +8,9 @@ from tillbook.operators.joins import skew_join, stack
 from tillbook.plans.selections import PO_LINE_KEY, returns_with_parent, shipments, vendors
 from tillbook.sources.tables import Sources
 
-REQUEST_COLUMNS = ("so_special_order_id", "customer_order_id", "customer_order_detail_id")
+_REQUEST_COLUMNS = ("so_special_order_id", "customer_order_id", "customer_order_detail_id")
+_SHIPMENT_COLUMNS = ("po_invoice_id", "invoice_number", "posted_date", "shipped_qty", "part_price")
+_PURCHASE_COLUMNS = ("po_no", "vendor_id", "vendor_name")
 
 # What the report prints for a transfer that has no received, numbered transfer order.
 NO_TRANSFER_ORDER = "-"
@@ -25,30 +27,20 @@ def purchase_trace(sources: Sources) -> DataFrame:
         .withColumnRenamed("vendor_id", "named_vendor_id")
         .join(vendors(sources), F.col("named_vendor_id") == F.col("vendor_id"), "left")
     )
-    billed = skew_join(shipments(sources["po_invoice_detail"]), purchases, PO_LINE_KEY, "left")
-    return requests_with(sources, billed).select(
-        *REQUEST_COLUMNS,
-        "po_invoice_id",
-        "invoice_number",
-        "posted_date",
-        "shipped_qty",
-        "part_price",
-        "po_no",
-        "vendor_id",
-        "vendor_name",
+    requests, has_po = sources["special_order"], F.col("po_id").isNotNull()
+    was_shipped = F.col("shipped_qty").isNotNull()
+    traced = (
+        requests.where(has_po)
+        .transform(skew_join, shipments(sources["po_invoice_detail"]), PO_LINE_KEY, "left")
+        .transform(skew_join, purchases, PO_LINE_KEY, "left")
+        .select(
+            *_REQUEST_COLUMNS,
+            *_SHIPMENT_COLUMNS,
+            *(F.when(was_shipped, F.col(name)).alias(name) for name in _PURCHASE_COLUMNS),
+        )
     )
-
-
-def requests_with(sources: Sources, by_po_line: DataFrame) -> DataFrame:
-    """All special orders, left-joined to rows about their purchase-order line.
-
-    Requests for transfers have no such line. They go around the join, where their null keys
-    would all meet in one partition.
-    """
-    requests = sources["special_order"]
-    on_order = F.col("po_id").isNotNull()
-    joined = skew_join(requests.where(on_order), by_po_line, PO_LINE_KEY, "left")
-    return stack([joined, requests.where(~on_order)])
+    # Requests for transfers go around the joins, where their null keys would share a partition.
+    return stack([traced, requests.where(~has_po).select(*_REQUEST_COLUMNS)])
 
 
 def transfer_trace(sources: Sources, spelling: Spelling = exact) -> DataFrame:
@@ -69,7 +61,7 @@ def transfer_trace(sources: Sources, spelling: Spelling = exact) -> DataFrame:
         .join(sending_stock, "from_location_part_stock_id")
         .join(sources["ipo_line"], "part_interstore_transfer_id", "left")
         .select(
-            *REQUEST_COLUMNS,
+            *_REQUEST_COLUMNS,
             "part_interstore_transfer_id",
             "from_location_id",
             "ipo_id",

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from contextlib import closing
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -62,12 +63,27 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder made by this run. It is the only kind that the library ever removes."""
+    """A folder made by this run. It is the only kind that the library ever removes.
+
+    As a context manager it is removed on leaving.
+    """
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
         self.create()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows as a new Parquet table. Returns them as read from there."""
+        path = f"{self.path}/{name}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file."""
         with closing(self._files.create((self / name)._location, False)) as stream:
@@ -86,6 +102,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder and what it holds."""
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

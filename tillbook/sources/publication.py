@@ -132,8 +132,7 @@ class Draft:
 
     def write(self, rows: DataFrame, name: str) -> DataFrame:
         """Store one part of the version as Parquet. Returns the rows as written."""
-        rows.write.parquet(self.path(name))
-        return self._publication.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.folder.store(rows, name)
 
     def publish(self, **notes: Any) -> Version:
         """Make the draft the current version."""

@@ -38,7 +38,4 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage as a checkpoint does. In addition later readers can prune columns,
     and the planner knows the true size when it chooses how to join.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scratch_folder(rows.sparkSession, purpose).store(rows, "rows")

@@ -45,8 +45,7 @@ def replay(
     ``start`` must start the stream so that it ends when it has caught up. It is called after each
     delivery, and so resumes from its checkpoint as it would when run by a scheduler.
     """
-    waiting = feed.folder.make_child("replay")
-    try:
+    with feed.folder.make_child("replay") as waiting:
         for table in tables:
             rows = sources[table]
             numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
@@ -58,5 +57,3 @@ def replay(
                 if (waiting / part).exists():
                     waiting.hand_over(part, landing[table])
             start().awaitTermination()
-    finally:
-        waiting.remove()
