@@ -1,7 +1,6 @@
 """Helpers for building small DataFrames and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -67,22 +66,6 @@ def assert_equals_twin(rows, twin, folder):
     assert got == wanted, f"extra: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(rows):
     """The physical plan with which the rows were computed."""
     rows.toArrow()

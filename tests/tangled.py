@@ -91,6 +91,8 @@ def tangled_tables(seed=0):
     ]
     transfers = {(random.randint(1, TRANSFERS), link(len(requests))) for _ in requests}
     steps = [f"Step {number}" for number in (1, 1, 2, 7, 12, 13)] + ["Step end", "STEP END "]
+    log_codes = ["EOD Event", "EOD Event", "eod event ", " EOD Event"]
+    log_times = [moment + timedelta(seconds=half / 2) for moment in MOMENTS for half in range(9)]
     return {
         "customer_order": orders,
         "order_detail": lines,
@@ -108,9 +110,7 @@ def tangled_tables(seed=0):
         "po_invoice_detail": with_repeats(
             [row("po_invoice_detail", **po_line_key(link(PO_LINES + 5))) for _ in range(110)]
         ),
-        "store_transfer": with_repeats(
-            [(*key, link(STOCK)) for key in sorted(transfers, key=str)]
-        ),
+        "store_transfer": with_repeats([(*key, link(STOCK)) for key in sorted(transfers, key=str)]),
         "ipo_line": with_repeats(
             [
                 row(
@@ -128,14 +128,6 @@ def tangled_tables(seed=0):
             ]
         ),
         "run_log": with_repeats(
-            [
-                (
-                    0,
-                    pick([moment + timedelta(seconds=random.randrange(9) / 2) for moment in MOMENTS]),
-                    pick(["EOD Event", "EOD Event", "eod event ", " EOD Event"]),
-                    pick(steps),
-                )
-                for _ in range(90)
-            ]
+            [(0, pick(log_times), pick(log_codes), pick(steps)) for _ in range(90)]
         ),
     }

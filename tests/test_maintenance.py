@@ -14,6 +14,7 @@ from tillbook.jobs import lookups
 from tillbook.jobs.archive import archive_purged, archived_rows
 from tillbook.jobs.export import StoreExport
 from tillbook.jobs.migration import fill_added_columns, migrate
+from tillbook.plans.layout import in_current_layout
 from tillbook.sources.schemas import REPORT_COLUMNS, REPORT_SCHEMA, RUN_LOG_SCHEMA, SchemaError
 
 
@@ -30,6 +31,13 @@ def test_migration_exchanges_the_ids_once_and_creates_the_log(shop, warehouse):
     assert warehouse.run_log.read().isEmpty()
 
 
+def test_a_stored_report_that_was_migrated_elsewhere_is_taken_over_as_it_is(shop, warehouse):
+    shop.stored_row(1, customer_order_id=7)
+    migrated = in_current_layout(shop.sources()["stored_report"]).fillna("FLEET", "customer_lvl")
+    migrate(warehouse, shop.sources().replacing(stored_report=migrated)["stored_report"])
+    assert values(warehouse.report.read()) == values(migrated)
+
+
 def test_migration_converts_a_report_published_in_the_old_layout(shop, warehouse):
     shop.stored_row(1, customer_order_id=7)
     stored = shop.sources()["stored_report"]

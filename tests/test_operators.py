@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings, values
+from tests.support import bag, frame, values
 from tillbook.operators import graphs, running
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import flag_matches, null_safe_join, skew_join
+from tillbook.session import changed_settings
 from tillbook.sources.scratch import materialise
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,7 +39,7 @@ def test_running_measures_span_slices(spark, written, by, falling):
         for at in range(500)
     ]
     rows = [(key, at, None if at % 250 < 150 else value) for key, at, value in rows]
-    with settings(spark, MANY_SLICES):
+    with changed_settings(spark, MANY_SLICES):
         found = bag(
             running.with_running(
                 frame(spark, "key bigint, at bigint, value bigint", rows),

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_equals_twin, final_plan, settings
+from tests.support import assert_equals_twin, final_plan
 from tillbook.analytics.margins import top_parts
 from tillbook.jobs.queries import report_daily_refresh
 from tillbook.operators import joins
@@ -14,6 +14,7 @@ from tillbook.plans.changes import modified_on
 from tillbook.plans.lines import Scope
 from tillbook.plans.narrowing import narrowed_sources
 from tillbook.plans.report import line_facts, report_rows
+from tillbook.session import changed_settings
 from tillbook.sources.schemas import SOURCE_SCHEMAS
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
@@ -45,7 +46,7 @@ def test_a_hot_key_is_split_next_to_aggregates_on_the_same_key(spark):
         joined = join(rows, rows.groupBy("key").count(), "key")
         return final_plan(joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count"))))
 
-    with settings(spark, LIKE_A_CLUSTER):
+    with changed_settings(spark, LIKE_A_CLUSTER):
         assert "skew=true" in plan_with(joins.skew_join)
         assert "skew=true" not in plan_with(lambda left, right, key: left.join(right, key))
 
@@ -55,13 +56,13 @@ def test_the_report_splits_an_id_that_holds_a_third_of_the_lines(spark, sources,
     hot = F.expr(f"if(customer_order_detail_id % 3 = 0, 1, {hot_id})")
     lines = sources["order_detail"].repartition(8).withColumn(hot_id, hot)
     scope = Scope(returns=False, sourcings=("stock",))
-    with settings(spark, LIKE_A_CLUSTER):
+    with changed_settings(spark, LIKE_A_CLUSTER):
         plan = final_plan(report_rows(sources.replacing(order_detail=lines), scope))
     assert re.search(rf"Join\(skew=true\) \[{hot_id}#", plan)
 
 
 def test_only_the_code_lists_are_broadcast_and_only_while_small(spark, extract, monkeypatch):
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    with changed_settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = planned(report_rows(Sources.from_folder(spark, extract)))
         joined_on = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)#", plan))
         assert joined_on == {"order_status_id", "delivery_status_id", "location_id", "vendor_id"}
@@ -91,9 +92,11 @@ def test_narrowing_keeps_what_odd_rows_need(spark, tangled, monkeypatch):
 
 def test_the_business_days_reach_the_scan_as_a_range(spark, sources):
     days = [date(2025, 6, 28), date(2025, 6, 30)]
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = planned(modified_on(sources["customer_order"], days))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(modified_date.*LessThan\(modified", plan)
+    pushed = plan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(modified_date" in pushed
+    assert "LessThan(modified_date" in pushed
 
 
 def test_stock_sales_read_only_the_tables_they_need(sources):

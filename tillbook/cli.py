@@ -2,19 +2,24 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import archive, backfill, migration, refresh, repair
+from tillbook.jobs import archive, backfill, database_sync, migration, refresh, repair
 from tillbook.jobs.export import StoreExport
 from tillbook.jobs.lookups import ReportIndex
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.session import build_session
+from tillbook.sources.database import OrderDatabase
 from tillbook.sources.snapshot import SourceSnapshot
 from tillbook.sources.tables import Sources
+from tillbook.streaming.feed import Feed
+from tillbook.streaming.report import upsert_orders
 
 _QUERY_PACKAGES = ("plans", "jobs", "audits", "analytics", "streaming", "models")
 
@@ -80,6 +85,21 @@ def _refresh(source: str, warehouse: str, mode: str, day: date | None) -> None:
     refresh.refresh_counts(target.report, version).show()
 
 
+def _sync(url: str, login: Path | None, warehouse: str, mode: str, day: date | None) -> None:
+    """Copy the sources from the order database, refresh the report and write it back."""
+    spark = build_session()
+    database = OrderDatabase(spark, url, json.loads(login.read_text()) if login else None)
+    snapshot = SourceSnapshot(spark, f"{warehouse}/sources")
+    database_sync.sync(database, snapshot, _warehouse(warehouse), mode, day)
+
+
+def _follow(source: str, feed: str, warehouse: str, every: str | None) -> None:
+    """Merge orders into the report as they arrive in a feed."""
+    arriving, state = Feed(build_session(), feed), f"{warehouse}/order_stream"
+    stream = upsert_orders(_sources(source), arriving, _warehouse(warehouse).report, state, every)
+    stream.awaitTermination()
+
+
 def _catch_up(source: str, warehouse: str, first: date, last: date) -> None:
     """Refresh, in one merge, the days of a period that the run log shows as missed."""
     backfill.catch_up(_sources(source), _warehouse(warehouse), first, last)
@@ -133,6 +153,8 @@ _COMMANDS = {
     "migrate": _migrate,
     "fill": _fill,
     "refresh": _refresh,
+    "sync": _sync,
+    "follow": _follow,
     "catch-up": _catch_up,
     "backfill": _backfill,
     "recost": _recost,
@@ -150,6 +172,10 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder with the source tables as <table>.parquet"},
     "warehouse": {"required": True, "help": "folder in which the report is kept"},
     "target": {"required": True, "help": "folder to publish into"},
+    "url": {"required": True, "help": "JDBC address of the order database"},
+    "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
+    "feed": {"required": True, "help": "folder in whose customer_order/ new orders arrive"},
+    "every": {"help": "keep running and look for input this often, such as '1 minute'"},
     "output": {"help": "new folder for the result as Parquet"},
     "mode": {
         "choices": (refresh.INCREMENTAL, refresh.FULL),

@@ -28,7 +28,9 @@ def catch_up(sources: Sources, warehouse: Warehouse, first: date, last: date) ->
     return RefreshRun(sources, warehouse, INCREMENTAL, days).complete()
 
 
-def backfill(sources: Sources, warehouse: Warehouse, first: date, last: date) -> dict[date, Version]:
+def backfill(
+    sources: Sources, warehouse: Warehouse, first: date, last: date
+) -> dict[date, Version]:
     """Run and publish the nightly refresh for each day of a period. Returns the days' versions.
 
     Progress is published together with the report. A backfill of the same period that stopped is

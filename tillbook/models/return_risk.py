@@ -38,6 +38,7 @@ def _band(amount: Column) -> Column:
 def _sales_with_outcome(sources: Sources, within_days: int) -> DataFrame:
     orders = sources["customer_order"]
     invoice_day = F.to_date("invoice_date")
+    # However many returns name a sale, its set holds no more entries than the calendar has days.
     return_days = (
         orders.where(is_return())
         .groupBy(F.col("parent_customer_order_id").alias("customer_order_id"))

@@ -17,14 +17,11 @@ from tillbook.sources.scratch import materialise
 _MEASURES = ("recency_days", "orders", "spend")
 
 
-def segment_customers(
-    orders: DataFrame, cutoff: date, segments: int = 5, starts: int = 2
-) -> DataFrame:
+def segment_customers(orders: DataFrame, cutoff: date, segments: int = 5) -> DataFrame:
     """Cluster customers by their sales before ``cutoff``, with k-means.
 
     The three measures are taken as logarithms and standardised, so that no single one, and no
-    single huge account, decides the distances. K-means can settle in a poor local optimum, so the
-    best of several ``starts`` is kept.
+    single huge account, decides the distances.
     """
     customers = materialise(
         orders.where(is_sale() & F.col("customer_id").isNotNull())
@@ -44,9 +41,5 @@ def segment_customers(
     points = customers.withColumn("point", array_to_vector(F.array(*logs)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    fits = (
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*customers.columns, "segment")
+    model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    return model.transform(points).select(*customers.columns, "segment")

@@ -43,9 +43,10 @@ def frequent_itemsets(
     held = contents.join(items, "item").withColumnRenamed("item", "item_1")
     is_set_aside = is_large & (F.col("large_baskets") < min_baskets)
     set_aside, occurrences = held.where(is_set_aside), held.where(~is_set_aside)
+    large = contents.where(is_large)
     for size in range(2, max_size + 1):
         candidates = _grown(occurrences, size)
-        frequent[size] = _counted(candidates, size, set_aside, contents.where(is_large), min_baskets)
+        frequent[size] = _counted(candidates, size, set_aside, large, min_baskets)
         if size < max_size:
             surviving = skew_join(candidates, frequent[size], _items(size), "semi")
             occurrences = materialise(surviving, "occurrences")
@@ -68,13 +69,13 @@ def _grown(occurrences: DataFrame, size: int) -> DataFrame:
     stems = occurrences.withColumn("rarity", rarity)
     tips = occurrences.select(*keys, "blocks", rarity.alias("tip"))
     if size == 2:
-        # What remains of a large basket is dealt into blocks, which go to different tasks.
+        # What remains of a large basket is dealt into blocks, which a shuffle spreads over tasks.
         keys.append("block")
-        tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stems = stems.withColumns(
             {"block": F.pmod(F.xxhash64(last), "blocks"), "first_in_large": F.col("large_baskets")}
-        ).repartition(tasks, *keys)
-        tips = tips.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        )
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        tips = tips.withColumn("block", every_block).hint("merge")
     return (
         stems.join(tips.drop("blocks"), keys)
         .where(F.col("rarity") < F.col("tip"))

@@ -16,6 +16,7 @@ from tillbook.operators.joins import null_safe_join
 from tillbook.sources.scratch import materialise
 
 _SLICE = "_slice"
+_ONLY_GROUP = "_only_group"
 _ROW_BEFORE = -1
 
 
@@ -82,6 +83,9 @@ def with_running(
     ``order`` should tell all rows of a group apart. Null is a group value like any other, and
     with an empty ``by`` all rows form one group.
     """
+    if not by:
+        grouped = rows.withColumn(_ONLY_GROUP, F.lit(0))
+        return with_running(grouped, [_ONLY_GROUP], order, **measures).drop(_ONLY_GROUP)
     # Range bounds come from a sample, so the slices are written down to fix them for good.
     sliced = materialise(
         rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), "slices"
@@ -113,10 +117,9 @@ def _from_other_slices(
     Such a group is the first of some slice, and a slice shares only its first and last group.
     That bounds the result, and the list of first groups, by the number of shuffle partitions.
     """
-    if by:
-        first_groups = sliced.groupBy(_SLICE).agg(F.min(F.struct(*by)).alias("group"))
-        sliced = null_safe_join(sliced, F.broadcast(first_groups.select("group.*")), by, "semi")
-    subtotals = sliced.groupBy(*by, _SLICE).agg(
+    first_groups = sliced.groupBy(_SLICE).agg(F.min(F.struct(*by)).alias("group"))
+    spanning = null_safe_join(sliced, F.broadcast(first_groups.select("group.*")), by, "semi")
+    subtotals = spanning.groupBy(*by, _SLICE).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
     earlier, later = (

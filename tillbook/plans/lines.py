@@ -93,15 +93,12 @@ def _origin_columns(scope: Scope) -> list[Column | str]:
 def _sale_lines(
     sources: Sources, orders: DataFrame, deliveries: DataFrame, scope: Scope
 ) -> DataFrame:
-    sales = (
-        orders.where(codes.is_sale(scope.spelling) & scope.covers_sourcing())
-        .select(*_OWN_COLUMNS, *_origin_columns(scope))
-        .drop("customer_order_id")
+    sales = orders.where(codes.is_sale(scope.spelling) & scope.covers_sourcing()).select(
+        *_OWN_COLUMNS, *_origin_columns(scope)
     )
-    delivered = skew_join(sales, deliveries, "origin_order_id").withColumn(
-        "customer_order_id", F.col("origin_order_id")
-    )
-    return skew_join(sources["order_detail"], delivered, "customer_order_id").withColumns(
+    delivered = skew_join(sales, deliveries, "origin_order_id")
+    lines = sources["order_detail"].join(delivered, "customer_order_id")
+    return lines.withColumns(
         {
             "origin_order_id": F.col("customer_order_id"),
             "origin_line_id": F.col("customer_order_detail_id"),
@@ -138,6 +135,6 @@ def _return_lines(
     )
     return (
         lines.drop("base_sale_price_of_part")
-        .join(matched.join(deliveries, "origin_order_id"), "customer_order_id")
+        .join(skew_join(matched, deliveries, "origin_order_id"), "customer_order_id")
         .join(parent_lines, ["origin_order_id", "location_part_stock_id"])
     )

@@ -102,8 +102,12 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder and what it holds."""
         self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
+        self.keep_at_exit()
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._location)
+
+    def keep_at_exit(self) -> None:
+        """Undo ``remove_at_exit``."""
+        self._files.cancelDeleteOnExit(self._location)

@@ -112,12 +112,16 @@ class Publication:
 
 
 class Draft:
-    """A version in the making. As a context manager it is discarded unless it was published."""
+    """A version in the making.
+
+    Unless it was published, it is discarded when its ``with`` block or the application ends.
+    """
 
     def __init__(self, publication: Publication):
         self._publication = publication
         self.base = publication.latest()
         self.folder = publication.data.make_child(f"v{self.base.number + 1}")
+        self.folder.remove_at_exit()
         self._may_be_published = False
 
     def __enter__(self) -> Self:
@@ -152,6 +156,7 @@ class Draft:
         self.folder.write_text(name, json.dumps(content))
         # A rename can take effect and still report a failure, so the data must stay from here on.
         self._may_be_published = True
+        self.folder.keep_at_exit()
         try:
             self.folder.hand_over(name, self._publication.versions)
         except FileExistsError as taken:

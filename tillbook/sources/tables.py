@@ -75,4 +75,7 @@ def _stored_schema(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> S
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     declared = SCHEMAS[name]
     check_columns(name, rows.schema, declared)
-    return rows if rows.columns == declared.names else rows.select(*declared.names)
+    # Only the number and order of its columns tell whether a stored report has been migrated.
+    if name == "stored_report" or rows.columns == declared.names:
+        return rows
+    return rows.select(*declared.names)

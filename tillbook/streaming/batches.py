@@ -1,12 +1,12 @@
 """Applying micro-batches to published tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import changed_settings
 from tillbook.sources.published_table import PublishedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -53,32 +53,30 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(hand_over).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(spark):
-        return writer.start(checkpointLocation=f"{state}/checkpoint")
+    return writer.start(checkpointLocation=f"{state}/checkpoint")
 
 
 def keep_totals(
-    totals: DataFrame, table: PublishedTable, state: str, every: str | None = None
+    totals: DataFrame,
+    table: PublishedTable,
+    state: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping a streaming aggregate's groups in a table with the same key.
 
     A batch holds the full totals of the groups it changed, so applying it twice does no harm.
-    """
-    table.create(totals.schema)
-    return for_each_batch(totals, lambda batch: table.upsert(batch.rows), state, every, "update")
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started here RocksDB for their state, unless the session names a store.
-
-    State without a watermark only grows, and Spark's default store keeps all of it on the heap.
+    State without a watermark only grows, so it is kept in RocksDB instead of on the heap, unless
+    the session names a store. Each of its ``partitions`` costs a commit per batch. By default
+    there is one per core; the first start fixes the number for good.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    spark = totals.sparkSession
+    table.create(totals.schema)
+    settings = {
+        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+    }
+    # A stream copies the session's settings when it starts.
+    with changed_settings(spark, settings):
+        return for_each_batch(totals, lambda new: table.upsert(new.rows), state, every, "update")

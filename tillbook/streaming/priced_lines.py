@@ -54,19 +54,21 @@ def price_lines(
             return
         if batch.is_new_to(headers):
             headers.append(_first_headers(batch.rows.where("is_header"), headers), **batch.mark)
-        earlier, known = waiting.read(), headers.read()
+        earlier = waiting.read()
         lines = earlier.unionByName(batch.rows.where(~F.col("is_header")).select(*earlier.columns))
         if batch.is_new_to(priced):
-            priced.append(priced_lines(known, lines), **batch.mark)
-        waiting.replace(lines.join(known, _ORDER_ID, "anti"), **batch.mark)
+            priced.append(priced_lines(headers.read(), lines), **batch.mark)
+        just_priced = priced.inserted_by(priced.current())
+        waiting.replace(lines.join(just_priced, "customer_order_detail_id", "anti"), **batch.mark)
 
     return for_each_batch(stack_labelled("is_header", streams), apply, state, every)
 
 
 def _first_headers(arrived: DataFrame, headers: PublishedTable) -> DataFrame:
+    repeats = headers.read().join(arrived, _ORDER_ID, "semi")
     return (
         arrived.groupBy(_ORDER_ID)
         .agg(F.max(F.struct(*_HEADER_VALUES)).alias("values"))
-        .join(headers.read(), _ORDER_ID, "anti")
+        .join(repeats, _ORDER_ID, "anti")
         .select(_ORDER_ID, "values.*")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.codes import PURCHASE
+from tillbook.functions.codes import PURCHASE, holds
 from tillbook.jobs.refresh import replace_orders
 from tillbook.operators.joins import skew_join
 from tillbook.plans.changes import affected_orders
@@ -56,8 +56,10 @@ def _newest_versions(arrived: DataFrame, received: PublishedTable) -> DataFrame:
     )
     if received.exists():
         known = received.read().select("customer_order_id", F.col("modified_date").alias("known"))
-        is_current = F.col("known").isNull() | (F.col("modified_date") >= F.col("known"))
-        newest = newest.join(known, "customer_order_id", "left").where(is_current)
+        is_older = F.col("known").isNotNull() & ~holds(F.col("modified_date") >= F.col("known"))
+        # An inner join lets Spark broadcast a small batch instead of shuffling all earlier orders.
+        overtaken = newest.join(known, "customer_order_id").where(is_older)
+        newest = newest.join(overtaken, "customer_order_id", "anti")
     return newest.select(*arrived.columns)
 
 
