@@ -9,6 +9,9 @@ from tests.tangled import tangled_tables
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.session import build_session
 
+# On tables this small, the optimising compiler costs more time than it ever saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any result that depends on the session's zone.

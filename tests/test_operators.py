@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, values
-from tillbook.operators import graphs, running
+from tillbook.operators import graphs, joins, running
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import flag_matches, null_safe_join, skew_join
 from tillbook.session import changed_settings
@@ -139,6 +139,15 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     assert bag(skew_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_unmatched_rows_complete_an_inner_join_to_a_left_join(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    left = frame(spark, "a bigint, b bigint", [(1, 1), (1, 2), (1, 2), (1, None), (None, None)])
+    right = frame(spark, "a bigint, b bigint, c int", [(1, 1, 5), (1, 1, 5), (1, None, 6)])
+    both = joins.stack([left.join(right, ["a", "b"]), joins.unmatched(left, right, ["a", "b"])])
+    assert bag(both) == bag(left.join(right, ["a", "b"], "left"))
+
+
 def test_null_matches_null_only_in_a_null_safe_join(spark):
     left = frame(spark, "key bigint", [(1,), (2,), (None,)])
     right = frame(spark, "key bigint", [(1,), (None,)])

@@ -19,6 +19,7 @@ from tillbook.sources.schemas import SOURCE_SCHEMAS
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
+SMALLER_THAN_GROWING_TABLES = 20_000
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Thresholds scaled down with the data, so that Spark plans as it would for large tables.
@@ -61,8 +62,20 @@ def test_the_report_splits_an_id_that_holds_a_third_of_the_lines(spark, sources,
     assert re.search(rf"Join\(skew=true\) \[{hot_id}#", plan)
 
 
-def test_only_the_code_lists_are_broadcast_and_only_while_small(spark, extract, monkeypatch):
+def test_the_report_splits_a_purchase_that_was_billed_very_many_times(spark, sources):
+    invoices = sources["po_invoice_detail"]
+    copied = invoices.where("shipped_qty > 0").orderBy(F.desc("part_price")).limit(1)
+    copies = copied.withColumn("part_price", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    flooded = sources.replacing(po_invoice_detail=invoices.unionByName(copies).repartition(8))
+    with changed_settings(spark, LIKE_A_CLUSTER):
+        plan = final_plan(report_rows(flooded, Scope(returns=False)))
+    split_on = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+    assert split_on >= {"po_id", "sourcing"}
+
+
+def test_a_table_is_broadcast_only_while_it_is_below_the_limit(spark, extract, monkeypatch):
     with changed_settings(spark, NO_AUTOMATIC_BROADCAST):
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", SMALLER_THAN_GROWING_TABLES)
         plan = planned(report_rows(Sources.from_folder(spark, extract)))
         joined_on = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)#", plan))
         assert joined_on == {"order_status_id", "delivery_status_id", "location_id", "vendor_id"}
@@ -72,7 +85,7 @@ def test_only_the_code_lists_are_broadcast_and_only_while_small(spark, extract,
         assert "Broadcast" not in planned(report_rows(Sources.from_folder(spark, extract)))
 
 
-@pytest.mark.parametrize("broadcast_limit", [20_000, 0])
+@pytest.mark.parametrize("broadcast_limit", [SMALLER_THAN_GROWING_TABLES, 0])
 def test_a_night_of_large_sources_is_rebuilt_from_a_small_part_of_each(
     spark, sources, extract, monkeypatch, broadcast_limit
 ):

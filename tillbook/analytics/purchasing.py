@@ -5,11 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import PURCHASE, STOCK, TRANSFER, is_received, is_sale, is_sourced_by
+from tillbook.functions.codes import (
+    PURCHASE,
+    STOCK,
+    TRANSFER,
+    holds,
+    is_received,
+    is_sale,
+    is_sourced_by,
+    sourcing,
+)
 from tillbook.functions.dates import days_between, month_of
 from tillbook.functions.money import money, money_sum, or_zero, ratio
 from tillbook.functions.pricing import is_quoted
-from tillbook.operators.joins import flag_matches, skew_join, stack
+from tillbook.operators.joins import (
+    any_of,
+    flag_matches,
+    skew_join,
+    stack,
+    stack_labelled,
+    unmatched,
+)
 from tillbook.operators.running import max_so_far, with_running
 from tillbook.plans.selections import (
     PO_LINE_KEY,
@@ -76,37 +92,49 @@ def price_variance(sources: Sources) -> DataFrame:
 
 def open_special_orders(sources: Sources, today: date) -> DataFrame:
     """The requests on invoiced sales that still wait for goods, with their ``stage`` and age."""
-    sales = reportable_orders(sources).where(is_sale())
+    requests = sources["special_order"]
+    waiting = {
+        PURCHASE: _without_shipment(requests, sources),
+        TRANSFER: _without_received_transfer(requests, sources),
+    }
+    special_sales = (
+        reportable_orders(sources)
+        .where(is_sale() & any_of(map(is_sourced_by, waiting)))
+        .withColumn("sourcing", sourcing())
+    )
+    return (
+        stack_labelled("sourcing", waiting)
+        .join(special_sales, ["customer_order_id", "sourcing"])
+        .select(
+            "so_special_order_id",
+            "customer_order_id",
+            "location_id",
+            "stage",
+            days_between("invoice_date", F.lit(today)).alias("age_days"),
+        )
+    )
 
-    def requests(way: str) -> DataFrame:
-        return sources["special_order"].join(sales.where(is_sourced_by(way)), "customer_order_id")
 
+def _without_shipment(requests: DataFrame, sources: Sources) -> DataFrame:
     unordered = F.col("po_id").isNull() | F.col("po_ven_part_id").isNull()
-    shipped = shipments(sources["po_invoice_detail"]).select(*PO_LINE_KEY).distinct()
-    purchases = skew_join(requests(PURCHASE), shipped, PO_LINE_KEY, "anti").withColumn(
+    return unmatched(requests, shipments(sources["po_invoice_detail"]), PO_LINE_KEY).withColumn(
         "stage", F.when(unordered, "not_ordered").otherwise("not_shipped")
     )
-    transfer_id = "part_interstore_transfer_id"
+
+
+def _without_received_transfer(requests: DataFrame, sources: Sources) -> DataFrame:
+    transfer_id, received = "part_interstore_transfer_id", F.col("received")
     arrived = sources["ipo_line"].where(is_received()).select(transfer_id).distinct()
     progress = (
         flag_matches(sources["store_transfer"], arrived, [transfer_id], "received")
         .groupBy("so_special_order_id")
-        .agg(F.bool_or("received").alias("received"))
+        .agg(F.bool_or(received).alias("received"))
     )
-    received = F.col("received")
-    transfers = (
-        requests(TRANSFER)
-        .join(progress, "so_special_order_id", "left")
-        .where(~received.eqNullSafe(True))
+    return (
+        requests.join(progress, "so_special_order_id", "left")
+        .where(~holds(received))
         .withColumn("stage", F.when(received.isNull(), "no_transfer").otherwise("not_received"))
     )
-    return stack([purchases, transfers]).select(
-        "so_special_order_id",
-        "customer_order_id",
-        "location_id",
-        "stage",
-        days_between("invoice_date", F.lit(today)).alias("age_days"),
-    )
 
 
 def interstore_settlement(sources: Sources) -> DataFrame:

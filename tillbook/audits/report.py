@@ -54,7 +54,7 @@ def excluded_lines(sources: Sources) -> DataFrame:
     lines = sources["order_detail"]
     delivered = known_deliveries(sources).select("origin_order_id").distinct()
     reported = with_costs(reported_lines(sources, delivered), sources)
-    stock_id = "location_part_stock_id"
+    line_id, stock_id = "customer_order_detail_id", "location_part_stock_id"
     sold = lines.select(F.col("customer_order_id").alias("origin_order_id"), stock_id).distinct()
     reason = F.coalesce(
         F.when(F.col("is_return").isNull(), "order"),
@@ -66,7 +66,7 @@ def excluded_lines(sources: Sources) -> DataFrame:
         .otherwise("sourcing"),
     )
     return (
-        lines.join(reported, "customer_order_detail_id", "anti")
+        lines.join(reported.select(line_id).distinct(), line_id, "anti")
         .transform(flag_matches, catalogued_stock(sources), [stock_id], "catalogued")
         .join(_examined_orders(sources, delivered), "customer_order_id", "left")
         .transform(flag_matches, sold, ["origin_order_id", stock_id], "sold")

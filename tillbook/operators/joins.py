@@ -45,6 +45,19 @@ def skew_join(
     return detached(detached(left).join(detached(right), keys, how))
 
 
+def unmatched(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``left`` whose ids ``right`` lacks, however many rows share an id or have none.
+
+    Spark can split a hot key only on the left side of a left join. Where the right side may have
+    one, stack these rows with those of an inner join instead.
+    """
+    keys = right.select(*on)
+    if is_small(right):
+        return left.join(F.broadcast(keys), list(on), "anti")
+    keyed = all_of(F.col(key).isNotNull() for key in on)
+    return stack([skew_join(left.where(keyed), keys.distinct(), on, "anti"), left.where(~keyed)])
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a column that says whether ``keys``, which must be unique in ``on``, has a row's ids."""
     matched = skew_join(rows, keys.select(*on, F.lit(True).alias(flag)), on, "left")

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.codes import PURCHASE, STOCK, TRANSFER
 from tillbook.functions.pricing import expected_purchase_price, is_quoted
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import stack_labelled
 from tillbook.plans.lines import EVERYTHING, Scope
 from tillbook.plans.traces import purchase_trace, transfer_trace
 from tillbook.sources.tables import Sources
 
-_SUPPLY_KEY = ["origin_order_id", "origin_line_id", "sourcing"]
 _SUPPLY_TYPES = {
     "supply_price": "double",
     "priced": "boolean",
@@ -19,24 +18,17 @@ _SUPPLY_TYPES = {
     "vendor_name": "string",
     "vendor_id": "bigint",
 }
+_BLANKS_PER_PARTITION = 32
 
 
 def with_costs(lines: DataFrame, sources: Sources, scope: Scope = EVERYTHING) -> DataFrame:
     """Give ``reported_lines`` their ``unit_cost``, ``cost_basis`` and purchasing paperwork.
 
     A special-order line appears once for each shipment or transfer that supplied its origin, and
-    not at all if nothing was requested for it. Stock lines pass through. Both kinds of supply are
-    stacked first, so the lines are joined once however they were sourced.
+    not at all if nothing was requested for it. A stock line appears once.
     """
-    supplies = []
-    if PURCHASE in scope.sourcings:
-        supplies.append(_purchases(sources))
-    if TRANSFER in scope.sourcings:
-        supplies.append(_transfers(sources, scope))
-    if supplies:
-        how = "left" if STOCK in scope.sourcings else "inner"
-        lines = lines.join(stack(supplies), _SUPPLY_KEY, how)
-        lines = lines.where((F.col("sourcing") == STOCK) | F.col("priced").isNotNull())
+    if scope.sourcings != (STOCK,):
+        lines = _with_supplies(lines, sources, scope)
     absent = {
         name: F.lit(None).cast(kind)
         for name, kind in _SUPPLY_TYPES.items()
@@ -46,17 +38,37 @@ def with_costs(lines: DataFrame, sources: Sources, scope: Scope = EVERYTHING) ->
     return lines.withColumns(absent).withColumns(costs)
 
 
-def _supply_key(way: str) -> list[Column]:
-    return [
-        F.col("customer_order_id").alias("origin_order_id"),
-        F.col("customer_order_detail_id").alias("origin_line_id"),
-        F.lit(way).alias("sourcing"),
-    ]
+def _with_supplies(lines: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
+    """Join the lines to all kinds of supply at once, so that they are computed only once.
+
+    Each stock line is paired with one of many blank supplies, chosen by hash. That keeps the join
+    an inner one, in which Spark can split a hot key on either side.
+    """
+    blanks = _BLANKS_PER_PARTITION * int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
+    supplies = {STOCK: sources.spark.range(blanks, numPartitions=1).select(*_key("id", "id"))}
+    if PURCHASE in scope.sourcings:
+        supplies[PURCHASE] = _purchases(sources)
+    if TRANSFER in scope.sourcings:
+        supplies[TRANSFER] = _transfers(sources, scope)
+    salt = F.pmod(F.xxhash64("customer_order_detail_id"), blanks)
+    blank = F.when(F.col("sourcing") == STOCK, salt)
+    keyed = lines.withColumns(
+        {
+            "supplied_order": F.coalesce(blank, "origin_order_id"),
+            "supplied_line": F.coalesce(blank, "origin_line_id"),
+        }
+    )
+    key = ["sourcing", "supplied_order", "supplied_line"]
+    return keyed.join(stack_labelled("sourcing", supplies), key)
+
+
+def _key(order: str = "customer_order_id", line: str = "customer_order_detail_id") -> list[Column]:
+    return [F.col(order).alias("supplied_order"), F.col(line).alias("supplied_line")]
 
 
 def _purchases(sources: Sources) -> DataFrame:
     return purchase_trace(sources).select(
-        *_supply_key(PURCHASE),
+        *_key(),
         F.col("part_price").alias("supply_price"),
         F.col("part_price").isNotNull().alias("priced"),
         "po_no",
@@ -68,7 +80,7 @@ def _purchases(sources: Sources) -> DataFrame:
 
 def _transfers(sources: Sources, scope: Scope) -> DataFrame:
     return transfer_trace(sources, scope.spelling).select(
-        *_supply_key(TRANSFER), F.col("unit_cost").alias("supply_price"), "priced", "po_no"
+        *_key(), F.col("unit_cost").alias("supply_price"), "priced", "po_no"
     )
 
 

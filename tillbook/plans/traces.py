@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import Spelling, exact, is_received
-from tillbook.operators.joins import skew_join, stack
+from tillbook.operators.joins import skew_join, stack, unmatched
 from tillbook.plans.selections import PO_LINE_KEY, returns_with_parent, shipments, vendors
 from tillbook.sources.tables import Sources
 
@@ -27,20 +27,11 @@ def purchase_trace(sources: Sources) -> DataFrame:
         .withColumnRenamed("vendor_id", "named_vendor_id")
         .join(vendors(sources), F.col("named_vendor_id") == F.col("vendor_id"), "left")
     )
-    requests, has_po = sources["special_order"], F.col("po_id").isNotNull()
-    was_shipped = F.col("shipped_qty").isNotNull()
-    traced = (
-        requests.where(has_po)
-        .transform(skew_join, shipments(sources["po_invoice_detail"]), PO_LINE_KEY, "left")
-        .transform(skew_join, purchases, PO_LINE_KEY, "left")
-        .select(
-            *_REQUEST_COLUMNS,
-            *_SHIPMENT_COLUMNS,
-            *(F.when(was_shipped, F.col(name)).alias(name) for name in _PURCHASE_COLUMNS),
-        )
+    requests, shipped = sources["special_order"], shipments(sources["po_invoice_detail"])
+    billed = skew_join(requests, shipped, PO_LINE_KEY).join(purchases, PO_LINE_KEY, "left")
+    return stack([billed, unmatched(requests, shipped, PO_LINE_KEY)]).select(
+        *_REQUEST_COLUMNS, *_SHIPMENT_COLUMNS, *_PURCHASE_COLUMNS
     )
-    # Requests for transfers go around the joins, where their null keys would share a partition.
-    return stack([traced, requests.where(~has_po).select(*_REQUEST_COLUMNS)])
 
 
 def transfer_trace(sources: Sources, spelling: Spelling = exact) -> DataFrame:
@@ -55,11 +46,12 @@ def transfer_trace(sources: Sources, spelling: Spelling = exact) -> DataFrame:
         "buy_price",
     )
     order_number = F.when(is_received(spelling), F.col("ipo_number"))
+    transfers, order_lines = sources["store_transfer"], sources["ipo_line"]
+    key = ["part_interstore_transfer_id"]
     return (
-        sources["store_transfer"]
+        stack([skew_join(transfers, order_lines, key), unmatched(transfers, order_lines, key)])
         .join(sources["special_order"], "so_special_order_id")
         .join(sending_stock, "from_location_part_stock_id")
-        .join(sources["ipo_line"], "part_interstore_transfer_id", "left")
         .select(
             *_REQUEST_COLUMNS,
             "part_interstore_transfer_id",
