@@ -51,7 +51,10 @@ def sql_on(folder):
 
 
 def assert_equals_twin(rows, twin, folder):
-    """The same columns and the same rows, as many times each. Doubles agree to nine decimals."""
+    """The same columns and the same rows, as many times each. Returns how many there are.
+
+    Doubles must agree to nine decimals.
+    """
 
     def comparable(tuples):
         return Counter(
@@ -64,6 +67,7 @@ def assert_equals_twin(rows, twin, folder):
     assert rows.columns == expected.columns, (rows.columns, expected.columns)
     got, wanted = comparable(values(rows)), comparable(expected.fetchall())
     assert got == wanted, f"extra: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
+    return got.total()
 
 
 def final_plan(rows):

@@ -29,7 +29,7 @@ AMOUNTS = [0.0, -0.0, -2.125, 0.004, 0.125, 3.0, 3.0, 4.375, 5.5, 19.99, 250.0]
 TEXTS = ["", " ", "trade", " TRADE ", "Négocié", 'a "b", c', "two\nlines", "\\N", "部品𠮷"]
 FLAG_TYPOS = ["y", "n", "Y ", " Y", "N\t", ""]
 
-ORDERS, LINES, STOCK, PO_LINES, TRANSFERS = 260, 1100, 12, 50, 40
+ORDERS, LINES, STOCK, PO_LINES, TRANSFERS = 400, 1700, 12, 50, 40
 
 
 def tangled_tables(seed=0):
@@ -59,7 +59,7 @@ def tangled_tables(seed=0):
         row(
             "customer_order",
             customer_order_id=number,
-            parent_customer_order_id=random.choice([None, link(ORDERS), link(12), number - 1]),
+            parent_customer_order_id=random.choice([link(ORDERS), link(12), number - 1]),
             customer_id=pick([1, 1, 1, 2, 3, 4]),
             order_status_id=random.choice([1, 2, 3, link(6)]),
             location_id=random.choice([1, link(6)]),
@@ -69,8 +69,15 @@ def tangled_tables(seed=0):
         )
         for number in range(1, ORDERS + 1)
     ]
+    for order in orders:
+        if order["return_order_ind"] == "N" and random.random() < 0.4:
+            order["parent_customer_order_id"] = None
     for order in orders[::40]:
         order["parent_customer_order_id"] = order["customer_order_id"]
+    for order in orders:
+        parent = order["parent_customer_order_id"]
+        if parent in range(1, ORDERS + 1) and random.random() < 0.8:
+            order["is_special_order"] = orders[parent - 1]["is_special_order"]
     lines = [
         row(
             "order_detail",
@@ -87,7 +94,7 @@ def tangled_tables(seed=0):
             "customer_order_detail_id": pick([line["customer_order_detail_id"]] * 20 + [UNKNOWN]),
             **po_line_key(link(PO_LINES + 10)),
         }
-        for number, line in enumerate(random.choices(lines, k=LINES // 2), 1)
+        for number, line in enumerate(random.choices(lines, k=LINES), 1)
     ]
     transfers = {(random.randint(1, TRANSFERS), link(len(requests))) for _ in requests}
     steps = [f"Step {number}" for number in (1, 1, 2, 7, 12, 13)] + ["Step end", "STEP END "]

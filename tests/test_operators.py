@@ -12,7 +12,7 @@ from tillbook.operators import graphs, joins, running
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import flag_matches, null_safe_join, skew_join
 from tillbook.session import changed_settings
-from tillbook.sources.scratch import materialise
+from tillbook.sources.folders import OwnFolder
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -20,14 +20,13 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture
 def written(monkeypatch):
     """The scratch tables that the operators write, as they write them."""
-    tables = []
+    tables, store = [], OwnFolder.store
 
-    def recording(rows, purpose):
-        tables.append(materialise(rows, purpose))
+    def recording(folder, rows, name):
+        tables.append(store(folder, rows, name))
         return tables[-1]
 
-    for module in (graphs, running):
-        monkeypatch.setattr(module, "materialise", recording)
+    monkeypatch.setattr(OwnFolder, "store", recording)
     return tables
 
 
@@ -85,7 +84,8 @@ def test_roots_of_deep_chains_stars_and_loops(spark, written):
 
     found = graphs.roots(frame(spark, "node bigint, parent bigint", list(parents.items())))
     assert bag(found) == Counter((node, *walk(node)) for node in parents)
-    assert len(written) <= 10
+    *passes, _result = written
+    assert len(passes) <= 10
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark, written):

@@ -42,8 +42,10 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_TWIN))
-def test_query_equals_its_twin(spark, folder, name):
-    assert_equals_twin(QUERIES[name](spark, folder), TWINS_NAMED_OTHERWISE.get(name, name), folder)
+def test_query_equals_its_twin(spark, folder, tangled, name):
+    rows = QUERIES[name](spark, folder)
+    compared = assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), folder)
+    assert compared > 0 or folder != tangled
 
 
 @pytest.mark.parametrize(
@@ -51,8 +53,7 @@ def test_query_equals_its_twin(spark, folder, name):
 )
 def test_report_of_a_real_extract_equals_its_twin(spark, extract, name):
     rows = QUERIES[name](spark, extract)
-    assert not rows.isEmpty()
-    assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), extract)
+    assert assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), extract) > 0
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_TWIN - {"refresh_step_log"}))

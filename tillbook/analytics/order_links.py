@@ -53,7 +53,7 @@ def linked_groups(sources: Sources) -> DataFrame:
         _parent_links(orders).toDF("node", "neighbour"),
         skew_join(sharing, lowest, document).select("node", "neighbour"),
     ]
-    members = materialise(components(stack(edges)), "components")
+    members = components(stack(edges))
     groups = members.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )

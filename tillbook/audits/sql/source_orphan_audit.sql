@@ -25,7 +25,9 @@ WITH links(table_name, column_name, row_count, filled_rows, strays) AS (
     FROM (SELECT customer_order_id AS id FROM order_delivery)
     UNION ALL
     SELECT 'order_delivery', 'delivery_status_id', count(*), count(id),
-           list(id) FILTER (id NOT IN (SELECT code_id FROM code_lookup WHERE kind = 'delivery_status'))
+           list(id) FILTER (
+               id NOT IN (SELECT code_id FROM code_lookup WHERE kind = 'delivery_status')
+           )
     FROM (SELECT delivery_status_id AS id FROM order_delivery)
     UNION ALL
     SELECT 'special_order', 'customer_order_id', count(*), count(id),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day
 from tillbook.sources.folders import Folder
-from tillbook.sources.schemas import RUN_LOG_SCHEMA
+from tillbook.sources.schemas import ID, RUN_LOG_SCHEMA, no_rows
 
 # The text of the log's progress rows, as the monitoring of the nightly run expects it.
 EVENT_CODE = "EOD Event"
@@ -27,15 +27,16 @@ class RunLog:
     def create(self) -> None:
         """Create an empty log, unless there is one."""
         if not self._folder.exists():
-            self.append(self._step_rows([END_STEP]).limit(0))
+            self.append(no_rows(self._spark, RUN_LOG_SCHEMA))
 
     def read(self) -> DataFrame:
         """The rows logged up to now."""
         return self._spark.read.schema(RUN_LOG_SCHEMA).parquet(self._folder.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in the log's layout, such as those of an older log."""
-        rows.select(*RUN_LOG_SCHEMA.names).write.mode("append").parquet(self._folder.path)
+        """Add rows in the log's layout, such as an older log's. A null id takes the default."""
+        rows = rows.select(*RUN_LOG_SCHEMA.names).fillna(DEFAULT_ID, "id")
+        rows.write.mode("append").parquet(self._folder.path)
 
     def record(self, steps: Iterable[int]) -> None:
         """Log that the steps with these numbers, 1 to ``END_STEP``, have been reached just now."""
@@ -44,7 +45,7 @@ class RunLog:
     def _step_rows(self, steps: Iterable[int]) -> DataFrame:
         now = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
         return self._spark.range(1, numPartitions=1).select(
-            F.lit(DEFAULT_ID).cast("bigint").alias("id"),
+            F.lit(DEFAULT_ID).cast(ID).alias("id"),
             F.lit(now).cast("timestamp_ntz").alias("modified_date"),
             F.lit(EVENT_CODE).alias("code"),
             F.explode(F.lit([STEP_NAMES[step - 1] for step in steps])).alias("description"),

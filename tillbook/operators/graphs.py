@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import skew_join, stack
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import materialise, scratch_folder
 
 _ENDS = ("node", "neighbour")
 
@@ -31,21 +31,27 @@ def roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("depth"),
         F.lit(False).alias("arrived"),
     )
-    on_the_way, arrived = materialise(start, "links"), []
-    while True:
-        onward = stack([on_the_way, *arrived]).toDF("ancestor", "next", "further", "ends")
-        jumped = on_the_way.join(onward, "ancestor", "left").select(
-            "node",
-            F.coalesce("next", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-            F.coalesce("ends", F.lit(True)).alias("arrived"),
-        )
-        jumped = materialise(jumped, "ancestors")
-        on_the_way = jumped.where(~F.col("arrived"))
-        arrived.append(jumped.where("arrived"))
-        if arrived[-1].isEmpty() or on_the_way.isEmpty():
-            rooted = stack(arrived).select("node", F.col("ancestor").alias("root"), "depth")
-            return stack([rooted, on_the_way.select("node")])
+    with scratch_folder(links.sparkSession, "passes") as work:
+        on_the_way, arrived = work.store(start, "start"), []
+        for number in count():
+            jumped = work.store(_jump(on_the_way, arrived), f"jump-{number}")
+            on_the_way = jumped.where(~F.col("arrived"))
+            arrived.append(jumped.where("arrived"))
+            if arrived[-1].isEmpty() or on_the_way.isEmpty():
+                break
+        rooted = stack(arrived).select("node", F.col("ancestor").alias("root"), "depth")
+        return materialise(stack([rooted, on_the_way.select("node")]), "roots")
+
+
+def _jump(on_the_way: DataFrame, arrived: list[DataFrame]) -> DataFrame:
+    """Move each open node on to where its ancestor has got. One that has no link is a root."""
+    onward = stack([on_the_way, *arrived]).toDF("ancestor", "next", "further", "ends")
+    return on_the_way.join(onward, "ancestor", "left").select(
+        "node",
+        F.coalesce("next", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+        F.coalesce("ends", F.lit(True)).alias("arrived"),
+    )
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -58,23 +64,20 @@ def components(edges: DataFrame) -> DataFrame:
     merged nodes. The graph shrinks by a constant factor whatever its shape (randomised
     contraction: Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    for seed in count():
-        edges = materialise(_simple(edges), "edges")
-        if edges.isEmpty():
-            break
-        merges.append(materialise(_merge_targets(edges, seed), "merges"))
-        edges = (
-            edges.join(merges[-1].toDF("node", "one_end"), "node")
-            .join(merges[-1].toDF("neighbour", "other_end"), "neighbour")
-            .select(F.col("one_end").alias("node"), F.col("other_end").alias("neighbour"))
-        )
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("target", "component"), "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
-    return labels
+    with scratch_folder(edges.sparkSession, "passes") as work:
+        merges = []
+        for number in count():
+            edges = work.store(_simple(edges), f"edges-{number}")
+            if edges.isEmpty():
+                break
+            merges.append(work.store(_merge_targets(edges, seed=number), f"merges-{number}"))
+            edges = _between_targets(edges, merges[-1])
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
+        for merge in reversed(merges):
+            labels = merge.join(labels.toDF("target", "component"), "target", "left").select(
+                "node", F.coalesce("component", "target").alias("component")
+            )
+        return materialise(labels, "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -96,3 +99,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min_by("via", F.xxhash64("via", F.lit(seed))).alias("via"))
     )
     return skew_join(steps, steps.toDF("via", "target"), "via").select("node", "target")
+
+
+def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    return (
+        edges.join(merge.toDF("node", "one_end"), "node")
+        .join(merge.toDF("neighbour", "other_end"), "neighbour")
+        .select(F.col("one_end").alias("node"), F.col("other_end").alias("neighbour"))
+    )

@@ -55,11 +55,11 @@ class PublishedTable(Publication):
         return self.read(self.version(version.number - 1))
 
     def inserted_by(self, version: Version) -> DataFrame:
-        """The rows that a version added."""
+        """The rows added by the change that published a version."""
         return self._inserted(version.folders[-1], _schema(version))
 
     def deleted_by(self, version: Version) -> DataFrame:
-        """The rows that a version removed from the one before it."""
+        """The rows removed by the change that published a version."""
         before = self.read_before(version)
         if len(version.folders) == 1:
             return before

@@ -7,7 +7,6 @@ from functools import cache, cached_property, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.folders import Folder
@@ -61,15 +60,13 @@ class Sources:
 def _read_parquet(folder: Folder, table: str) -> DataFrame:
     spark, path = folder.spark, f"{folder.path}/{file_name(table)}"
     stamp = folder.file_stamp(file_name(table))
-    if stamp is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(_stored_schema(spark, path, stamp)).parquet(path)
+    return spark.read.parquet(path) if stamp is None else _read_file(spark, path, stamp)
 
 
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> StructType:
-    """Reading a schema costs a Spark job, so it is done once for each state of a file."""
-    return spark.read.parquet(path).schema
+@lru_cache(maxsize=64)
+def _read_file(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> DataFrame:
+    """Finding a file's schema costs a Spark job, so it is opened anew only when it has changed."""
+    return spark.read.parquet(path)
 
 
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
