@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must equal its twin, repeated rows included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_equals_twin
@@ -29,31 +31,43 @@ WITHOUT_TWIN = {
 
 
 def pytest_generate_tests(metafunc):
-    if "folder" in metafunc.fixturenames:
-        names = metafunc.config.getoption("data", "tangled").split(",")
-        metafunc.parametrize("folder", names, indirect=True)
+    if "data_set" in metafunc.fixturenames:
+        metafunc.parametrize("data_set", metafunc.config.getoption("data", "tangled").split(","))
+
 
+def compare(spark, name, folder):
+    rows = QUERIES[name](spark, folder)
+    return assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), folder)
 
-@pytest.fixture
-def folder(request):
-    if request.param in ("tangled", "empty"):
-        return request.getfixturevalue(request.param)
-    return str(request.getfixturevalue("data_dir") / request.param)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tangled, empty):
+    """The selected comparisons, run a few at a time, since each spends its time on planning."""
+    made_up = {"tangled": tangled, "empty": empty}
+    selected = [
+        (item.callspec.params["data_set"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (data, name): pool.submit(compare, spark, name, made_up.get(data, str(data_dir / data)))
+        for data, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_TWIN))
-def test_query_equals_its_twin(spark, folder, tangled, name):
-    rows = QUERIES[name](spark, folder)
-    compared = assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), folder)
-    assert compared > 0 or folder != tangled
+def test_query_equals_its_twin(comparisons, data_set, name):
+    rows_compared = comparisons[data_set, name].result()
+    assert rows_compared > 0 or data_set != "tangled"
 
 
 @pytest.mark.parametrize(
     "name", ["report_full_refresh", "report_daily_refresh", "report_line_facts"]
 )
 def test_report_of_a_real_extract_equals_its_twin(spark, extract, name):
-    rows = QUERIES[name](spark, extract)
-    assert assert_equals_twin(rows, TWINS_NAMED_OTHERWISE.get(name, name), extract) > 0
+    assert compare(spark, name, extract) > 0
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_TWIN - {"refresh_step_log"}))

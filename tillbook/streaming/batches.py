@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from tillbook.sources.published_table import PublishedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,6 @@ def keep_totals(
         _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
         "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
     }
-    # A stream copies the session's settings when it starts.
-    with changed_settings(spark, settings):
+    # A stream copies the session's settings when it starts, so they are needed only that long.
+    with _starting, changed_settings(spark, settings):
         return for_each_batch(totals, lambda new: table.upsert(new.rows), state, every, "update")
