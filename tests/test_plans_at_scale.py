@@ -20,6 +20,7 @@ from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
 SMALLER_THAN_GROWING_TABLES = 20_000
+FULL_SCAN_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Thresholds scaled down with the data, so that Spark plans as it would for large tables.
@@ -105,18 +106,30 @@ def test_narrowing_keeps_what_odd_rows_need(spark, tangled, monkeypatch):
 
 def test_the_business_days_reach_the_scan_as_a_range(spark, sources):
     days = [date(2025, 6, 28), date(2025, 6, 30)]
-    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, FULL_SCAN_DETAILS):
         plan = planned(modified_on(sources["customer_order"], days))
     pushed = plan.partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(modified_date" in pushed
     assert "LessThan(modified_date" in pushed
 
 
+def test_sales_and_returns_share_their_shuffles_of_lines_and_deliveries(spark, sources):
+    with changed_settings(spark, NO_AUTOMATIC_BROADCAST | FULL_SCAN_DETAILS):
+        scanned = re.findall(r"FileScan .*/(\w+)\.parquet", final_plan(report_rows(sources)))
+    assert scanned.count("order_delivery") == 1
+    # The second scan takes four columns, for the lines of parent orders.
+    assert scanned.count("order_detail") == 2
+
+
 def test_stock_sales_read_only_the_tables_they_need(sources):
     files = report_rows(sources, Scope(returns=False, sourcings=("stock",))).inputFiles()
     read = {re.search(r"(\w+)\.parquet", path).group(1) for path in files}
     assert read == {"customer_order", "order_detail", "order_delivery", "part_stock", "code_lookup"}
 
 
+def test_line_facts_do_not_read_purchase_orders(sources):
+    assert not any("/po_line.parquet" in path for path in line_facts(sources).inputFiles())
+
+
 def test_top_parts_are_limited_before_a_store_is_gathered(sources):
     assert re.search(r"WindowGroupLimit .*Partial", planned(top_parts(line_facts(sources))))

@@ -183,6 +183,12 @@ def test_every_part_of_the_report_has_its_layout(shop, way):
     assert rows.schema.simpleString() == REPORT_SCHEMA.simpleString()
 
 
+@pytest.mark.parametrize("fault", [{"sales": False, "returns": False}, {"sourcings": ("gift",)}])
+def test_a_scope_must_cover_something_that_exists(fault):
+    with pytest.raises(ValueError):
+        Scope(**fault)
+
+
 def test_loose_codes_forgive_ascii_case_and_trailing_spaces_only(shop):
     stock_sale(return_order_ind="n  ", order_status_id=STATUS["pr "])(shop)
     stock_sale(return_order_ind=" N")(shop)

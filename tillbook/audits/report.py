@@ -7,7 +7,7 @@ from tillbook.functions import codes
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, money_sum
 from tillbook.operators.joins import flag_matches, stack_labelled
-from tillbook.plans.costing import with_costs
+from tillbook.plans.costing import with_costs, without_paperwork
 from tillbook.plans.lines import known_deliveries, reported_lines
 from tillbook.plans.report import report_rows_with_cost_basis
 from tillbook.plans.selections import catalogued_stock
@@ -53,7 +53,7 @@ def excluded_lines(sources: Sources) -> DataFrame:
     """
     lines = sources["order_detail"]
     delivered = known_deliveries(sources).select("origin_order_id").distinct()
-    reported = with_costs(reported_lines(sources, delivered), sources)
+    reported = with_costs(reported_lines(sources, delivered), without_paperwork(sources))
     line_id, stock_id = "customer_order_detail_id", "location_part_stock_id"
     sold = lines.select(F.col("customer_order_id").alias("origin_order_id"), stock_id).distinct()
     reason = F.coalesce(
@@ -129,7 +129,7 @@ def fanout(facts: DataFrame) -> DataFrame:
 def cost_basis_mix(sources: Sources) -> DataFrame:
     """Per month, how much of the report's cost rests on billed prices and on each fallback."""
     return (
-        report_rows_with_cost_basis(sources)
+        report_rows_with_cost_basis(without_paperwork(sources))
         .groupBy(month_of("invoice_date").alias("invoice_month"), "return_order_ind", "cost_basis")
         .agg(
             F.count("*").alias("report_rows"),

@@ -28,7 +28,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join on ids whose hot keys adaptive execution can always split over many tasks.
+    """An equi-join on ids that leaves adaptive execution free to split its hot keys.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream reuses the join's partitioning. Next to an aggregate or another join on the same

@@ -38,6 +38,15 @@ def with_costs(lines: DataFrame, sources: Sources, scope: Scope = EVERYTHING) ->
     return lines.withColumns(absent).withColumns(costs)
 
 
+def without_paperwork(sources: Sources) -> Sources:
+    """Sources for plans that don't show ``po_no`` or the vendor.
+
+    Purchase-order lines only name things and never add or drop a row. Spark can't know that, but
+    it does leave out a join to an empty table.
+    """
+    return sources.replacing(po_line=sources["po_line"].limit(0))
+
+
 def _with_supplies(lines: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
     """Join the lines to all kinds of supply at once, so that they are computed only once.
 

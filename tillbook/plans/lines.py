@@ -47,6 +47,12 @@ class Scope:
     orders: DataFrame | None = None
     spelling: codes.Spelling = codes.exact
 
+    def __post_init__(self) -> None:
+        if not (self.sales or self.returns):
+            raise ValueError("a scope needs sales, returns or both")
+        if not self.sourcings or not set(self.sourcings) <= set(codes.SOURCINGS):
+            raise ValueError(f"sourcings must be some of {codes.SOURCINGS}, not {self.sourcings}")
+
     def covers_sourcing(self) -> Column:
         """Whether an order is served in one of the wanted ways; Parquet can evaluate this."""
         return any_of(codes.is_sourced_by(way, self.spelling) for way in self.sourcings)
@@ -79,7 +85,13 @@ def reported_lines(sources: Sources, deliveries: DataFrame, scope: Scope = EVERY
         kinds.append(_sale_lines(sources, orders, deliveries, scope))
     if scope.returns:
         kinds.append(_return_lines(sources, orders, deliveries, scope))
-    return stack(kinds).join(catalogued_stock(sources), "location_part_stock_id")
+    lines = stack(kinds).join(catalogued_stock(sources), "location_part_stock_id")
+    # The origin's list price is picked only here. Up to this point sales and returns then need
+    # the same columns of the order lines, so Spark scans and shuffles them once for both.
+    list_price = F.when(F.col("is_return"), F.col("parent_list_price")).otherwise(
+        F.col("base_sale_price_of_part")
+    )
+    return lines.withColumn("base_sale_price_of_part", list_price)
 
 
 def _origin_columns(scope: Scope) -> list[Column | str]:
@@ -103,6 +115,7 @@ def _sale_lines(
             "origin_order_id": F.col("customer_order_id"),
             "origin_line_id": F.col("customer_order_detail_id"),
             "return_order_status": F.lit(None).cast("string"),
+            "parent_list_price": F.lit(None).cast("double"),
             "is_return": F.lit(False),
         }
     )
@@ -131,10 +144,7 @@ def _return_lines(
         F.col("customer_order_id").alias("origin_order_id"),
         F.col("customer_order_detail_id").alias("origin_line_id"),
         "location_part_stock_id",
-        "base_sale_price_of_part",
-    )
-    return (
-        lines.drop("base_sale_price_of_part")
-        .join(skew_join(matched, deliveries, "origin_order_id"), "customer_order_id")
-        .join(parent_lines, ["origin_order_id", "location_part_stock_id"])
+        F.col("base_sale_price_of_part").alias("parent_list_price"),
     )
+    returned = lines.join(skew_join(matched, deliveries, "origin_order_id"), "customer_order_id")
+    return returned.join(parent_lines, ["origin_order_id", "location_part_stock_id"])

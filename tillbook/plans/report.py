@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money
 from tillbook.functions.pricing import negated_if, sale_amount
-from tillbook.plans.costing import with_costs
+from tillbook.plans.costing import with_costs, without_paperwork
 from tillbook.plans.lines import EVERYTHING, Scope, known_deliveries, reported_lines
 from tillbook.sources.schemas import REPORT_COLUMNS
 from tillbook.sources.tables import Sources
@@ -41,7 +41,7 @@ def line_facts(sources: Sources) -> DataFrame:
     repeat rows, so they are counted per order instead of being joined.
     """
     deliveries = known_deliveries(sources).groupBy("origin_order_id").count()
-    lines = with_costs(reported_lines(sources, deliveries), sources)
+    lines = with_costs(reported_lines(sources, deliveries), without_paperwork(sources))
     described_by = (
         "customer_order_detail_id",
         "customer_order_id",
