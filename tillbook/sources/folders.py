@@ -26,6 +26,11 @@ class Folder:
         """The last part of the path."""
         return self._location.getName()
 
+    @property
+    def qualified_path(self) -> str:
+        """The whole path with its file system, for readers and writers other than Spark's."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
