@@ -9,6 +9,7 @@ block is sent those vectors once. No task holds more than a block's worth, and e
 written to the shared folder.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, flat, owners_of, places_in_runs, run_starts
 from tillbook.llm.frames import workspace
+from tillbook.llm.routing import block_column, blocks_of, deliver, pack, parcel_schema, unpack
 from tillbook.operators.joins import skew_join
 from tillbook.sources.scratch import materialise
 
-_LISTS = "found array<long>, scores array<double>"
+_PROPOSALS = parcel_schema("struct<node: long, found: array<long>, scores: array<double>>")
 _FIRST_MEETINGS = 3
 _ENTRY_NODES = 8
 
@@ -75,7 +77,7 @@ def build_graph(
         count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         blocks = _block_count(count * 2 * settings.degree, width, settings)
 
-        proposals = _first_proposals(nodes, count, width, settings)
+        proposals = _first_proposals(nodes, count, blocks, width, settings)
         graph = _merged(_without_neighbours(nodes), proposals, blocks, settings)
         graph = work.store(graph, "graph")
         for number in range(settings.max_passes):
@@ -131,10 +133,6 @@ def _block_count(vectors_wanted: int, width: int, settings: Descent) -> int:
     return vectors_wanted * (4 * width + 32) // settings.block_bytes + 1
 
 
-def _block(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks)).alias("block")
-
-
 def _without_neighbours(nodes: DataFrame) -> DataFrame:
     """Nodes with empty lists. Lists hold ``found`` nodes, best first; ``fresh`` ones are unused."""
     lists = {"found": "long", "scores": "double", "fresh": "boolean"}
@@ -160,13 +158,9 @@ def _both_ways(graph: DataFrame, preference: list[Column], degree: int) -> DataF
     return forward.unionByName(backward.where(F.col("place") <= degree).drop("place"))
 
 
-def _delivered(wishes: DataFrame, nodes: DataFrame, blocks: int, **lists: Column) -> DataFrame:
-    """Each ``node`` that an ``owner`` wishes for, once per block of owners, with lists of those."""
-    collected = [F.collect_list(owner).alias(name) for name, owner in lists.items()]
-    return wishes.groupBy("node", _block("owner", blocks)).agg(*collected).join(nodes, "node")
-
-
-def _first_proposals(nodes: DataFrame, count: int, width: int, settings: Descent) -> DataFrame:
+def _first_proposals(
+    nodes: DataFrame, count: int, blocks: int, width: int, settings: Descent
+) -> DataFrame:
     groups = max(count // settings.first_group, 1)
     draws = [
         F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups
@@ -179,19 +173,18 @@ def _first_proposals(nodes: DataFrame, count: int, width: int, settings: Descent
         scores = vectors @ vectors.T
         np.fill_diagonal(scores, -np.inf)
         best = np.argsort(-scores, axis=1)[:, : min(settings.degree, len(ids) - 1)]
-        owners = np.arange(len(ids)).repeat(best.shape[1])
-        lists = _lists(len(ids), owners, found=ids[best.ravel()], scores=scores[owners, best.ravel()])
-        return pa.table({"node": ids, **lists})
+        owners, others = np.arange(len(ids)).repeat(best.shape[1]), best.ravel()
+        return _addressed(ids[owners], ids[others], scores[owners, others], blocks)
 
     grouped = nodes.select("node", "vector", F.explode(F.array(*draws)).alias("group"))
-    return grouped.groupBy("group").applyInArrow(best_in_group, f"node long, {_LISTS}")
+    return grouped.groupBy("group").applyInArrow(best_in_group, _PROPOSALS)
 
 
 def _proposals(graph: DataFrame, blocks: int, width: int, settings: Descent, seed: int) -> DataFrame:
     """For each node, the neighbours of its neighbours that beat the worst in its list."""
     lottery = [F.desc("fresh"), F.xxhash64("node", "owner", F.lit(seed))]
     floor = F.coalesce(F.get("scores", settings.degree - 1), F.lit(-np.inf)).alias("floor")
-    delivered = _delivered(
+    delivered = deliver(
         _both_ways(graph, lottery, settings.degree),
         graph.select("node", "vector", floor),
         blocks,
@@ -199,13 +192,13 @@ def _proposals(graph: DataFrame, blocks: int, width: int, settings: Descent, see
         known_to=F.when(~F.col("fresh"), F.col("owner")),
     )
 
-    def local_joins(block: pa.Table) -> pa.Table:
-        return _local_joins(block.sort_by("node"), width, settings.degree)
+    def local_joins(parcels: pa.Table) -> pa.Table:
+        return _addressed(*_local_joins(unpack(parcels), width, settings.degree), blocks)
 
-    return delivered.groupBy("block").applyInArrow(local_joins, f"node long, {_LISTS}")
+    return delivered.groupBy("block").applyInArrow(local_joins, _PROPOSALS)
 
 
-def _local_joins(block: pa.Table, width: int, degree: int) -> pa.Table:
+def _local_joins(block: pa.Table, width: int, degree: int) -> tuple[np.ndarray, ...]:
     """Compare the new neighbours of each owner in a block with all its other neighbours."""
     ids, floors = block["node"].to_numpy(), block["floor"].to_numpy()
     vectors, known = _matrix(block["vector"], width), _rows_by_owner(block["known_to"])
@@ -224,8 +217,16 @@ def _local_joins(block: pa.Table, width: int, degree: int) -> pa.Table:
             held = len(found[0][0])
             limit = max(limit, 2 * held)
     owners, others, scores = _best_others(found, degree)
-    lists = _lists(len(ids), owners, found=ids[others], scores=scores)
-    return pa.table({"node": ids, **lists}).take(owners[run_starts(owners)])
+    return ids[owners], ids[others], scores
+
+
+def _addressed(nodes: np.ndarray, found: np.ndarray, scores: np.ndarray, blocks: int) -> pa.Table:
+    """Parcels of proposals, which come grouped by node, for the blocks of those nodes."""
+    order = np.argsort(blocks_of(nodes, blocks), kind="stable")
+    firsts = np.flatnonzero(run_starts(nodes[order]))
+    nodes, bounds = nodes[order[firsts]], np.append(firsts, len(order))
+    lists = {"found": as_lists(bounds, found[order]), "scores": as_lists(bounds, scores[order])}
+    return pa.table(pack(blocks_of(nodes, blocks), {"node": nodes, **lists}))
 
 
 def _best_others(found: list[tuple[np.ndarray, ...]], degree: int) -> tuple[np.ndarray, ...]:
@@ -242,14 +243,20 @@ def _merged(graph: DataFrame, proposals: DataFrame, blocks: int, settings: Desce
         scores = flat(offered["scores"])[1].to_numpy()
         return _improved(lists, owners, found.to_numpy(), scores, settings.degree)
 
-    return _by_block(graph, proposals.withColumn("block", _block("node", blocks)), blocks, merge)
+    return _by_block(graph, proposals, blocks, merge)
 
 
-def _by_block(lists: DataFrame, news: DataFrame, blocks: int, update) -> DataFrame:
-    """Update each block of lists with its news. Renaming keeps the two sides' lineages apart."""
-    blocked = lists.withColumn("block", _block("node", blocks)).groupBy("block")
-    both = blocked.cogroup(news.toDF(*news.columns).groupBy("block"))
-    return both.applyInArrow(lambda left, right: update(left, right), lists.schema.simpleString())
+def _by_block(
+    lists: DataFrame,
+    parcels: DataFrame,
+    blocks: int,
+    update: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Update each block of lists from the rows that were sent to it."""
+    blocked = lists.withColumn("block", block_column("node", blocks)).groupBy("block")
+    return blocked.cogroup(parcels.groupBy("block")).applyInArrow(
+        lambda block, sent: update(block, unpack(sent)), lists.schema.simpleString()
+    )
 
 
 def _improved(
@@ -264,9 +271,9 @@ def _improved(
     found = np.append(listed.to_numpy()[scored], found)
     scores = np.append(listed_scores[scored], scores)
     kept = _best(rows, found, scores, length)
-    columns = _lists(
-        len(lists), rows[kept], found=found[kept], scores=scores[kept], fresh=kept >= scored.sum()
-    )
+    bounds = np.searchsorted(rows[kept], np.arange(len(lists) + 1))
+    entries = {"found": found[kept], "scores": scores[kept], "fresh": kept >= scored.sum()}
+    columns = {name: as_lists(bounds, values) for name, values in entries.items()}
     return pa.table({"node": lists["node"], "vector": lists["vector"], **columns})
 
 
@@ -302,12 +309,11 @@ def _advanced(state: DataFrame, graph: NeighbourGraph, blocks: int, beam: int) -
         .select("owner", F.explode(F.concat(unscored, F.coalesce("adjacent", F.array()))))
         .toDF("owner", "node")
     )
-    delivered = _delivered(wishes, graph.nodes.drop("hash"), blocks, wanted_by=F.col("owner"))
+    delivered = deliver(wishes, graph.nodes.drop("hash"), blocks, wanted_by=F.col("owner"))
     return _by_block(state, delivered, blocks, partial(_advance, width=graph.width, beam=beam))
 
 
 def _advance(beams: pa.Table, block: pa.Table, width: int, beam: int) -> pa.Table:
-    block = block.sort_by("node")
     ids, vectors = block["node"].to_numpy(), _matrix(block["vector"], width)
     queries = dict(zip(beams["node"].to_pylist(), _matrix(beams["vector"], width).astype(float)))
     offers = [(ids[:0], ids[:0], np.empty(0))]
@@ -359,9 +365,3 @@ def _rows_by_owner(owner_lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
     codes, rows = np.divmod(cells[run_starts(cells)], len(bounds))
     cuts = np.searchsorted(codes, np.arange(len(names) + 1))
     return {name: rows[start:end] for name, (start, end) in zip(names.tolist(), pairwise(cuts))}
-
-
-def _lists(count: int, rows: np.ndarray, **values: np.ndarray) -> dict[str, pa.ListArray]:
-    """List columns of ``count`` rows from values that are in the order of their ``rows``."""
-    bounds = np.searchsorted(rows, np.arange(count + 1))
-    return {name: as_lists(bounds, column) for name, column in values.items()}
