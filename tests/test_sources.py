@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, bag, frame, stop_at_call, values
 from tillbook.sources.delimited import read_delimited, write_delimited
+from tillbook.sources.folders import Folder
 from tillbook.sources.publication import Draft, NothingPublishedError
 from tillbook.sources.schemas import SCHEMAS, SchemaError
-from tillbook.sources.scratch import materialise, shared_folder
+from tillbook.sources.scratch import materialise, shared_folder, without_leftovers
 from tillbook.sources.snapshot import SourceSnapshot
 from tillbook.sources.tables import Sources
 
@@ -77,3 +78,17 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_result_of_a_tidy_function_stays_stored(spark):
+    @without_leftovers
+    def doubled(times):
+        rows = doubled(times - 1) if times > 1 else materialise(spark.range(3), "start")
+        return materialise(rows.selectExpr(f"2 * id / {times} * {times} AS id"), "step")
+
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        doubled(0)
+    assert sorted(values(doubled(2), "id")) == [0, 4, 8]
+    assert len(set(shared.names()) - before) == 1

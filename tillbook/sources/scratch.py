@@ -2,6 +2,11 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +14,10 @@ from tillbook.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -38,4 +47,33 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage as a checkpoint does. In addition later readers can prune columns,
     and the planner knows the true size when it chooses how to join.
     """
-    return scratch_folder(rows.sparkSession, purpose).store(rows, "rows")
+    folder = scratch_folder(rows.sparkSession, purpose)
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(folder)
+    return folder.store(rows, "rows")
+
+
+def without_leftovers(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store its result and free all that it had to ``materialise`` on the way."""
+
+    @wraps(build)
+    def stored(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with _freeing_tables() as tables:
+            result = materialise(build(*args, **kwargs), build.__name__)
+            kept = tables.pop()
+        if (outer := _short_lived.get()) is not None:
+            outer.append(kept)
+        return result
+
+    return stored
+
+
+@contextmanager
+def _freeing_tables() -> Iterator[list[OwnFolder]]:
+    token = _short_lived.set(tables := [])
+    try:
+        yield tables
+    finally:
+        _short_lived.reset(token)
+        for table in tables:
+            table.remove()
