@@ -120,6 +120,15 @@ def test_estimates_beat_the_fallback_without_seeing_later_bills(spark, extract):
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in found])
 
 
+def test_a_vendor_that_bills_triple_is_learned_and_a_slipped_point_is_not(shop):
+    for vendor, prices in {1: [6.0] * 40 + [600.0], 2: [18.0] * 30 + [0.18]}.items():
+        for bills in [*([(2, price)] for price in prices), []]:
+            order = shop.special_sale("P")
+            shop.purchase(order, shop.line(order), *bills, vendor_id=vendor)
+    estimates = values(cost_estimates(shop.sources(), date(2025, 6, 1)), "estimated_price")
+    assert sorted(estimates) == pytest.approx([6, 18], rel=0.05)
+
+
 def test_segments_are_tight_clusters_of_the_true_measures(spark, extract):
     measures = exact(
         extract,
@@ -204,6 +213,16 @@ def test_customers_who_own_most_parts_get_all_that_is_left(spark, shop, tmp_path
     assert [len(suggested[customer]) for customer in range(5)] == [0, 3, 10, 10, 10]
 
 
+def test_the_rest_of_a_large_family_comes_before_any_best_seller(spark, shop, tmp_path):
+    shop.tables["part_stock"] = [(n, n, None, 1, 1.0) for n in range(80)]
+    baskets = [range(30), *[range(40)] * 3, *[range(40, 80)] * 6]
+    for customer, basket in enumerate(baskets):
+        order = shop.sale(customer_id=customer)
+        for stock in basket:
+            shop.line(order, stock)
+    assert sorted(checked_suggestions(spark, shop.write(tmp_path))[0]) == list(range(30, 40))
+
+
 def test_abuse_scores_weigh_an_excess_by_its_evidence(shop):
     for customer in range(10, 30):
         for _ in range(8):

@@ -1,6 +1,5 @@
 """What vendors will bill for special orders that they haven't invoiced yet."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,31 +10,28 @@ from tillbook.functions.money import ratio
 from tillbook.functions.pricing import expected_purchase_price, is_quoted
 from tillbook.operators.joins import broadcast_if_small, skew_join
 from tillbook.plans.selections import PO_LINE_KEY, priced_shipments
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import materialise, without_leftovers
 from tillbook.sources.tables import Sources
 
 # A vendor's own record counts as much as that of all vendors once it has this many purchases.
 _PRIOR_PURCHASES = 1
 
-# A bill beyond double or half the expected price is taken for a typing error and counts as that.
-_MAX_LOG_MARKUP = math.log(2)
-
 
+@without_leftovers
 def cost_estimates(sources: Sources, cutoff: date) -> DataFrame:
     """Estimate the unit price of the special orders that were still unbilled before ``cutoff``.
 
     Vendors bill a steady factor above or below the report's ``fallback_price``. The model is the
-    mean logarithm of that factor, for quoted and unquoted lines, plus each vendor's deviation from
-    it, shrunk towards zero for vendors with few purchases. ``actual_price`` is what was billed in
-    the end, if anything.
+    median logarithm of that factor, for quoted and unquoted lines, plus each vendor's median
+    deviation from it, shrunk towards zero for vendors with few purchases. Medians make it blind to
+    the odd mistyped bill. ``actual_price`` is what was billed in the end, if anything.
     """
     purchases = materialise(_purchases(sources, cutoff), "purchases")
-    log_markup = F.log(F.col("known_price") / F.col("fallback_price"))
-    billed = purchases.where(F.col("known_price").isNotNull()).withColumn(
-        "markup", F.least(F.greatest(log_markup, F.lit(-_MAX_LOG_MARKUP)), F.lit(_MAX_LOG_MARKUP))
-    )
-    usual = _stored(billed.groupBy("quoted").agg(F.avg("markup").alias("usual")))
-    deviation = F.sum(F.col("markup") - F.col("usual")) / (F.count("*") + _PRIOR_PURCHASES)
+    markup = F.log(F.col("known_price") / F.col("fallback_price"))
+    billed = purchases.where(F.col("known_price").isNotNull())
+    usual = _stored(billed.groupBy("quoted").agg(F.percentile_approx(markup, 0.5).alias("usual")))
+    trust = F.count("*") / (F.count("*") + _PRIOR_PURCHASES)
+    deviation = trust * F.percentile_approx(markup - F.col("usual"), 0.5)
     by_vendor = _stored(
         billed.join(usual, "quoted").groupBy("vendor_id").agg(deviation.alias("deviation"))
     )

@@ -1,99 +1,96 @@
-"""Parts to suggest to each customer, learned from the order in which customers take up parts."""
+"""Parts to suggest to each customer, from families of parts that the same customers buy.
+
+Families are found by label propagation between customers and parts. Every purchase takes part in
+every step with a fixed amount of work, so no two purchases are ever paired, and a customer who has
+bought most of the catalogue costs no more than many small ones.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import skew_join, stack
 from tillbook.operators.running import group_sum, position, with_running
 from tillbook.plans.selections import sold_lines
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import materialise, without_leftovers
 from tillbook.sources.tables import Sources
 
-# Two parts are related if a customer first bought them at most this many new parts apart.
-_REACH = 4
+# Votes are divided by this power of a family's size, or the largest would swallow all others.
+_SIZE_DAMPING = 0.25
+
+# What everybody buys says as much about a customer as this many of their own purchases.
+_PRIOR_PURCHASES = 10
 
 
-def recommend_parts(sources: Sources, cutoff: date, places: int = 10) -> DataFrame:
+@without_leftovers
+def recommend_parts(sources: Sources, cutoff: date, places: int = 10, passes: int = 4) -> DataFrame:
     """For each customer with a purchase before ``cutoff``, the best parts they hadn't bought.
 
-    Every part bought votes for the parts most related to it, and overall popularity adds one
-    more vote, which also fills the places that would otherwise stay empty. Each step does a fixed
-    amount of work per purchase, so a customer who has bought most of the catalogue costs no more
-    than many small ones, and nobody is scored against all parts.
+    A part scores its share of its family's buyers, times how often the customer bought from that
+    family, plus a little for its share of all buyers. The result is the exact top by that score:
+    someone who owns n parts of a list finds their best new ones among its first n + ``places``.
     """
-    purchases = materialise(_purchases_in_order(sources, cutoff), "purchases")
-    parts = materialise(_parts_by_popularity(purchases), "popularity")
-    votes = [
-        purchases.join(_related_parts(purchases, parts, places), "part_id").select(
-            "customer_id", F.col("related_id").alias("part_id"), "score"
-        ),
-        _popular_candidates(purchases, parts, places),
+    purchases = materialise(_purchases(sources, cutoff), "purchases")
+    families = _families(purchases, passes)
+    parts = materialise(_ranked_parts(purchases, families), "parts")
+    owned = skew_join(purchases, families, "part_id")
+    popularity = _PRIOR_PURCHASES * F.col("buyers") / F.col("all_buyers")
+    affinity = F.col("times") * F.col("buyers") / F.col("family_buyers")
+
+    def leaders(of: list[str], rank: str, score: Column) -> DataFrame:
+        lists = owned.groupBy("customer_id", *of).agg(
+            F.count("*").alias("owned"), F.sum("times").alias("times")
+        )
+        ranks = lists.withColumn(rank, F.explode(F.sequence(F.lit(1), F.col("owned") + places)))
+        return ranks.join(parts, [*of, rank]).select("customer_id", "part_id", score.alias("score"))
+
+    candidates = [
+        leaders(["family"], "family_rank", affinity + popularity),
+        leaders([], "rank", popularity),
         purchases.select("customer_id", "part_id", F.lit(True).alias("bought")),
     ]
-    new_parts = (
-        stack(votes)
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "part_id")
+    return (
+        stack(candidates)
         .groupBy("customer_id", "part_id")
-        .agg(F.sum("score").alias("score"), F.count("bought").alias("bought"))
+        .agg(F.max("score").alias("score"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
+        .select("customer_id", F.row_number().over(by_score).alias("place"), "part_id")
+        .where(F.col("place") <= places)
     )
-    best = _best(new_parts, "customer_id", "part_id", places)
-    return best.select("customer_id", "place", "part_id")
-
-
-def _best(scored: DataFrame, owner: str, candidate: str, places: int) -> DataFrame:
-    by_score = Window.partitionBy(owner).orderBy(F.desc("score"), candidate)
-    return scored.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= places)
-
 
-def _score(share: Column) -> Column:
-    """A share as a whole number of billionths, so that sums don't depend on the order of adding."""
-    return (share * 1e9).cast("bigint").alias("score")
 
-
-def _purchases_in_order(sources: Sources, cutoff: date) -> DataFrame:
-    """Each customer's distinct parts, with the ``turn`` in which they first bought them."""
-    first_bought = (
+def _purchases(sources: Sources, cutoff: date) -> DataFrame:
+    """Each customer's distinct parts, and how many ``times`` they bought each."""
+    return (
         sold_lines(sources)
         .where(F.col("customer_id").isNotNull() & (F.to_date("invoice_date") < cutoff))
         .groupBy("customer_id", "part_id")
-        .agg(F.min("invoice_date").alias("at"))
+        .agg(F.count("*").alias("times"))
     )
-    order = ["at", F.xxhash64("customer_id", "part_id"), "part_id"]
-    return with_running(first_bought, ["customer_id"], order, turn=position()).drop("at")
 
 
-def _parts_by_popularity(purchases: DataFrame) -> DataFrame:
-    buyers = purchases.groupBy("part_id").agg(F.count("*").alias("buyers"))
-    order = [F.desc("buyers"), "part_id"]
-    return with_running(buyers, [], order, rank=position(), purchases=group_sum("buyers"))
+def _families(purchases: DataFrame, passes: int) -> DataFrame:
+    """Each part's ``family``. At first every part is its own."""
+    labels = purchases.select("part_id", F.col("part_id").alias("family")).distinct()
+    for _ in range(passes):
+        labels = _adopted(skew_join(purchases, labels, "part_id"), "customer_id")
+        labels = _adopted(skew_join(purchases, labels, "customer_id"), "part_id")
+    return labels
 
 
-def _related_parts(purchases: DataFrame, parts: DataFrame, places: int) -> DataFrame:
-    """For each part, those most often taken up around the same time, by share of such cases."""
-    steps = [step for step in range(-_REACH, _REACH + 1) if step != 0]
-    nearby = purchases.withColumn("step", F.explode(F.lit(steps))).select(
-        "customer_id",
-        (F.col("turn") + F.col("step")).alias("turn"),
-        F.col("part_id").alias("related_id"),
-    )
-    cases = (
-        nearby.join(purchases, ["customer_id", "turn"])
-        .groupBy("part_id", "related_id")
-        .agg(F.count("*").alias("score"))
-    )
-    share = F.col("score") / (len(steps) * F.col("buyers"))
-    closest = _best(cases, "part_id", "related_id", places).join(parts, "part_id")
-    return materialise(closest.select("part_id", "related_id", _score(share)), "related")
+def _adopted(labelled: DataFrame, voter: str) -> DataFrame:
+    """The family that most of each voter's purchases belong to."""
+    votes = labelled.groupBy(voter, "family").agg(F.sum("times").alias("votes"))
+    sizes = votes.groupBy("family").agg(F.sum("votes").alias("size"))
+    strength = F.struct(F.col("votes") / F.pow("size", _SIZE_DAMPING), F.xxhash64("family"))
+    chosen = skew_join(votes, sizes, "family").groupBy(voter)
+    return materialise(chosen.agg(F.max_by("family", strength).alias("family")), "families")
 
 
-def _popular_candidates(purchases: DataFrame, parts: DataFrame, places: int) -> DataFrame:
-    """For a customer with n parts the n + ``places`` most popular ones, so enough are new."""
-    last_rank = F.col("turn") + places
-    first_rank = F.when(F.col("turn") == 1, 1).otherwise(last_rank)
-    return (
-        purchases.select("customer_id", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
-        .join(parts, "rank")
-        .select("customer_id", "part_id", _score(F.col("buyers") / F.col("purchases")))
-    )
+def _ranked_parts(purchases: DataFrame, families: DataFrame) -> DataFrame:
+    parts = purchases.groupBy("part_id").agg(F.count("*").alias("buyers")).join(families, "part_id")
+    order, total = [F.desc("buyers"), "part_id"], group_sum("buyers")
+    parts = with_running(parts, [], order, rank=position(), all_buyers=total)
+    return with_running(parts, ["family"], order, family_rank=position(), family_buyers=total)
