@@ -5,6 +5,7 @@ import pytest
 from tests.shop import ON_THE_DAY, UNKNOWN
 from tests.support import values
 from tillbook.cli import main, ready_made_queries
+from tillbook.sources.published_table import PublishedTable
 
 
 def test_list_describes_every_query(capsys):
@@ -40,6 +41,17 @@ def test_a_night_from_migration_to_export(shop, warehouse, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 
+def test_unused_lists_every_publication_below_a_folder(spark, tmp_path, capsys):
+    replaced = []
+    for name in ("archive", "order_stream/orders"):
+        table = PublishedTable(spark, str(tmp_path / name))
+        table.replace(spark.range(1))
+        replaced.append(table.current_folder().path)
+        table.replace(spark.range(2))
+    main(["unused", "--warehouse", str(tmp_path), "--keep", "1"])
+    assert capsys.readouterr().out.splitlines() == replaced
+
+
 def test_a_mistyped_mode_is_refused_before_it_can_empty_the_report():
     with pytest.raises(SystemExit):
         main(["refresh", "--source", "a", "--warehouse", "b", "--mode", "y"])

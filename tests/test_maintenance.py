@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shop import UNKNOWN
 from tests.support import Stopped, bag, frame, stop_at_call, values
@@ -89,14 +90,24 @@ def test_export_has_a_folder_per_store_and_month_and_replaces_the_last(spark, tm
     report = frame(spark, REPORT_SCHEMA, rows)
     export = StoreExport(spark, str(tmp_path))
 
-    files = list(Path(export.write(report)).glob("store=*/month=*/*.csv"))
+    delivered = Path(export.write(report))
+    files = list(delivered.glob("store=*/month=*/*.csv"))
     assert len({str(path.parent).lower() for path in files}) == len(rows)
     with files[0].open(encoding="utf-8", newline="") as text:
         assert tuple(next(csv.reader(text))) == REPORT_COLUMNS
     assert bag(export.read()) == bag(report)
 
-    export.write(report.where("location_code = 'Ö'"))
+    assert Path(export.write(report.where("location_code = 'Ö'"))) == delivered
     assert bag(export.read(), "location_code") == {"Ö": 3}
+    assert len(list(delivered.rglob("*.csv"))) == 3
+    assert not any(path.exists() for path in files)
+    (superseded,) = export.unused_folders()
+    assert len(list(Path(superseded).rglob("*.csv"))) == len(rows)
+
+    with pytest.raises(Exception, match="out of paper"):
+        export.write(report.withColumn("part_no", F.raise_error("out of paper").cast("string")))
+    assert bag(export.read(), "location_code") == {"Ö": 3}
+    assert export.unused_folders() == [superseded]
 
 
 @pytest.mark.parametrize("max_filter_ids", [1_000, 1])

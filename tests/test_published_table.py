@@ -112,3 +112,14 @@ def test_versions_count_up_and_pass_their_notes_on(spark, tmp_path):
         publication.draft().publish(step=number)
         assert publication.current().number == number
     assert publication.current().notes == {"owner": "finance", "step": 18}
+
+
+def test_a_table_is_compacted_once_its_deleted_keys_outgrow_a_broadcast(table, rows, monkeypatch):
+    table.replace(rows((1, 1), (2, 2)))
+    table.upsert(rows((1, 5)))
+    table.compact_if_costly()
+    assert len(table.current().folders) == 2
+    monkeypatch.setattr(published_table, "BROADCAST_LIMIT_BYTES", 10)
+    table.compact_if_costly()
+    assert len(table.current().folders) == 1
+    assert sorted(values(table.read())) == [(1, 5), (2, 2)]

@@ -1,15 +1,20 @@
 from collections import Counter
 from datetime import UTC, date, datetime, time, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.shop import ON_THE_DAY, STATUS, UNKNOWN
 from tests.support import Stopped, bag, frame, stop_at_call, values
-from tillbook.jobs.backfill import backfill, missed_days
+from tillbook.functions.dates import days_from
+from tillbook.jobs.attempts import traced_attempt
+from tillbook.jobs.backfill import backfill, catch_up, days_due, missed_days
 from tillbook.jobs.migration import migrate
 from tillbook.jobs.queries import refresh_step_log
 from tillbook.jobs.refresh import FULL, INCREMENTAL, RefreshRun, refresh, refresh_counts, yesterday
 from tillbook.jobs.run_log import STEP_NAMES
+from tillbook.jobs.warehouse import Warehouse
+from tillbook.sources.publication import ConcurrentPublishError
 from tillbook.sources.published_table import TableChange
 from tillbook.sources.schemas import RUN_LOG_SCHEMA, SchemaError
 
@@ -107,21 +112,52 @@ def test_missing_source_column_stops_the_refresh(shop, warehouse):
     with pytest.raises(SchemaError, match="po_line: po_no should be string but is missing"):
         refresh(sources.replacing(po_line=sources["po_line"].drop("po_no")), warehouse, FULL)
     assert shown(warehouse) == Counter([(order, "stale")])
+    assert logged(warehouse) == {"Step 1": 1}
 
 
-def test_restart_removes_what_the_stopped_attempt_wrote(shop, warehouse):
-    order = stale_sale(shop, modified_date=ON_THE_DAY)
-    run = RefreshRun(migrated(shop, warehouse), warehouse, INCREMENTAL, [DAY])
+def test_a_restart_removes_what_the_stopped_attempt_wrote_and_nothing_else(spark, shop, tmp_path):
+    order, path = stale_sale(shop, modified_date=ON_THE_DAY), str(tmp_path / "warehouse")
+    sources = migrated(shop, Warehouse(spark, path))
+    stopped = RefreshRun(sources, Warehouse(spark, path), INCREMENTAL, [DAY])
     with pytest.raises(RuntimeError, match="nothing staged"):
-        run.publish()
-    run.stage()
-    assert len(warehouse.report.unused_folders()) == 1
+        stopped.publish()
+    stopped.stage()
+    warehouse = Warehouse(spark, path)
+    (staging,) = warehouse.report.unused_folders()
     assert shown(warehouse) == Counter([(order, "stale")])
 
-    assert run.complete().number == 2
-    assert warehouse.report.unused_folders() == []
+    of_another_process = Path(f"{staging.rpartition('-')[0]}-{'0' * 32}")
+    of_another_process.mkdir()
+    RefreshRun(sources, warehouse, INCREMENTAL, [DAY - timedelta(days=1)]).stage()
+    others = set(warehouse.report.unused_folders()) - {staging}
+    assert len(others) == 2
+
+    assert refresh(sources, warehouse, INCREMENTAL, DAY).number == 2
+    assert set(warehouse.report.unused_folders()) == others
     assert shown(warehouse) == Counter([(order, "P-1")])
     assert logged(warehouse)["Step end"] == 1
+    with pytest.raises(ConcurrentPublishError):
+        stopped.publish()
+
+    refresh(sources, warehouse, INCREMENTAL, DAY)
+    for number in (1, 2, 3):
+        assert warehouse.report.read(warehouse.report.version(number)).count() == 1
+
+
+def test_a_trace_counts_each_kind_of_row_at_its_step(shop, warehouse):
+    sale = shop.special_sale("I", modified_date=ON_THE_DAY, deliveries=("FD", "PD"))
+    shop.transfer(sale, shop.line(sale))
+    shop.line(shop.return_of(stale_sale(shop), modified_date=ON_THE_DAY))
+    sources = migrated(shop, warehouse)
+
+    def traced(publish):
+        run = RefreshRun(sources, warehouse, INCREMENTAL, [DAY])
+        steps = traced_attempt(run, warehouse, publish).orderBy("step")
+        return values(steps, "step_rows"), set(values(steps, "report_rows", "staging_left"))
+
+    per_kind = [0, 2, 0, 0, 0, 1]
+    assert traced(publish=False) == (per_kind, {(1, True)})
+    assert traced(publish=True) == ([*per_kind, *per_kind, None], {(4, False)})
 
 
 def test_refresh_appends_its_thirteen_steps_to_the_log(spark, shop, tmp_path):
@@ -150,6 +186,38 @@ def test_a_day_is_missed_unless_a_run_ended_on_the_next(spark):
     assert days == [date(2025, 1, 2), date(2025, 1, 3)]
 
 
+def test_a_catch_up_merges_and_is_credited_with_just_the_missed_days(spark, shop, warehouse):
+    before, missed, served, last = (
+        stale_sale(shop, modified_date=ON_THE_DAY - timedelta(days=back)) for back in (3, 2, 1, 0)
+    )
+    twice_affected = shop.return_of(missed, modified_date=ON_THE_DAY)
+    shop.line(twice_affected)
+    sources, first = migrated(shop, warehouse), DAY - timedelta(days=2)
+    one_night = [(0, ON_THE_DAY, "EOD Event", "Step end")]
+    warehouse.run_log.append(frame(spark, RUN_LOG_SCHEMA, one_night))
+    assert days_due(warehouse, first, DAY) == [first, DAY]
+
+    version = catch_up(sources, warehouse, first, DAY)
+    fresh = [(order, "P-1") for order in (missed, last, twice_affected)]
+    assert shown(warehouse) == Counter([*fresh, (before, "stale"), (served, "stale")])
+    assert days_due(warehouse, first, DAY) == []
+    assert catch_up(sources, warehouse, first, DAY).number == version.number
+    recent = days_from(yesterday(spark) - timedelta(days=1), yesterday(spark) + timedelta(days=1))
+    assert days_due(warehouse, recent[0], recent[-1]) == recent
+    assert missed_days(warehouse.run_log.read(), recent[0], recent[-1]) == recent
+
+
+def test_a_run_counts_for_the_ended_days_that_it_served(spark, shop, warehouse):
+    sources = migrated(shop, warehouse)
+    recent = days_from(yesterday(spark) - timedelta(days=1), yesterday(spark) + timedelta(days=1))
+    RefreshRun(sources, warehouse, INCREMENTAL, [DAY, recent[-1]]).complete()
+    warehouse.report.compact()
+    assert days_due(warehouse, DAY, DAY) == []
+    assert days_due(warehouse, recent[0], recent[-1]) == recent
+    refresh(sources, warehouse, FULL)
+    assert days_due(warehouse, DAY, recent[-1]) == recent[-1:]
+
+
 def test_backfill_resumes_at_the_first_unfinished_day(shop, warehouse, monkeypatch):
     day_before = DAY - timedelta(days=1)
     orders = [stale_sale(shop, modified_date=ON_THE_DAY - timedelta(days=back)) for back in (0, 1)]

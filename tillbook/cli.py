@@ -16,6 +16,8 @@ from tillbook.jobs.lookups import ReportIndex
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.session import build_session
 from tillbook.sources.database import OrderDatabase
+from tillbook.sources.folders import Folder
+from tillbook.sources.publication import publications_in
 from tillbook.sources.snapshot import SourceSnapshot
 from tillbook.sources.tables import Sources
 from tillbook.streaming.feed import Feed
@@ -83,6 +85,7 @@ def _refresh(source: str, warehouse: str, mode: str, day: date | None) -> None:
     target = _warehouse(warehouse)
     version = refresh.refresh(_sources(source), target, mode, day)
     refresh.refresh_counts(target.report, version).show()
+    target.report.compact_if_costly()
 
 
 def _sync(url: str, login: Path | None, warehouse: str, mode: str, day: date | None) -> None:
@@ -101,7 +104,7 @@ def _follow(source: str, feed: str, warehouse: str, every: str | None) -> None:
 
 
 def _catch_up(source: str, warehouse: str, first: date, last: date) -> None:
-    """Refresh, in one merge, the days of a period that the run log shows as missed."""
+    """Refresh, in one merge, the days of a period that no run has served."""
     backfill.catch_up(_sources(source), _warehouse(warehouse), first, last)
 
 
@@ -141,8 +144,12 @@ def _compact(warehouse: str) -> None:
 
 
 def _unused(warehouse: str, keep: int | None) -> None:
-    """Print the report's data folders that the versions to keep don't need."""
-    for path in _warehouse(warehouse).report.unused_folders(keep):
+    """Print the folders that the versions to keep don't need, in a warehouse or any target."""
+    spark = build_session()
+    unused = StoreExport(spark, warehouse).unused_folders()
+    for publication in publications_in(Folder(spark, warehouse)):
+        unused += publication.unused_folders(keep)
+    for path in unused:
         print(path)
 
 

@@ -7,25 +7,40 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_from
 from tillbook.jobs.refresh import INCREMENTAL, RefreshRun
-from tillbook.jobs.run_log import refreshed_days
+from tillbook.jobs.run_log import CATCH_UP_CODE, refreshed_days
+from tillbook.jobs.served_days import ServedDays
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.sources.publication import Version
 from tillbook.sources.tables import Sources
 
 
-def missed_days(log: DataFrame, first: date, last: date) -> list[date]:
-    """The business days of a period whose nightly run was skipped or never ended."""
-    missed = refreshed_days(log, first, last).where(~F.col("refreshed"))
-    return sorted(row.business_date for row in missed.collect())
+def missed_days(
+    log: DataFrame, first: date, last: date, served: ServedDays = ServedDays()
+) -> list[date]:
+    """The business days of a period whose nightly run was skipped or never ended.
+
+    The log speaks for the time before ``served`` began to be noted.
+    """
+    before_notes = F.col("modified_date") < F.lit(served.since.isoformat()).cast("timestamp_ntz")
+    missed = refreshed_days(log.where(before_notes), first, last).where(~F.col("refreshed"))
+    return sorted(row.business_date for row in missed.collect() if row.business_date not in served)
+
+
+def days_due(warehouse: Warehouse, first: date, last: date) -> list[date]:
+    """The days of a period for which a warehouse's report has yet to be refreshed."""
+    served = ServedDays.noted_in(warehouse.report.latest())
+    return missed_days(warehouse.run_log.read(), first, last, served)
 
 
 def catch_up(sources: Sources, warehouse: Warehouse, first: date, last: date) -> Version:
-    """Refresh all ``missed_days`` of a period in one merge.
+    """Refresh all ``days_due`` of a period in one merge, if there are any.
 
     The result is that of refreshing them one after another, for one pass over the sources.
     """
-    days = missed_days(warehouse.run_log.read(), first, last)
-    return RefreshRun(sources, warehouse, INCREMENTAL, days).complete()
+    days = days_due(warehouse, first, last)
+    if not days:
+        return warehouse.report.current()
+    return RefreshRun(sources, warehouse, INCREMENTAL, days, CATCH_UP_CODE).complete()
 
 
 def backfill(

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.audits.restatements import restated_days
 from tillbook.functions.codes import is_return
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.jobs.archive import archive_purged, archived_rows
@@ -93,9 +94,8 @@ def refresh_step_log(
     sources = Sources.from_folder(spark, folder)
     warehouse = _migrated_warehouse(sources)
     warehouse.run_log.append(sources["run_log"])
-    earlier_files = [path.rpartition("/")[2] for path in warehouse.run_log.read().inputFiles()]
+    is_new = warehouse.run_log.later_than_now()
     refresh(sources, warehouse, INCREMENTAL, business_date)
-    is_new = ~F.col("_metadata.file_name").isin(earlier_files)
     return warehouse.run_log.read().withColumn("is_new", is_new)
 
 
@@ -105,11 +105,10 @@ def refresh_restart(
     """Totals per order as readers see them after a nightly run stopped, and after its restart."""
     sources = Sources.from_folder(spark, folder)
     warehouse = _migrated_warehouse(sources)
-    with RefreshRun(sources, warehouse, INCREMENTAL, [business_date]) as run:
-        run.stage()
-        seen = {"stopped": warehouse.report.read()}
-        run.complete()
-        seen["restarted"] = warehouse.report.read()
+    RefreshRun(sources, warehouse, INCREMENTAL, [business_date]).stage()
+    seen = {"stopped": warehouse.report.read()}
+    refresh(sources, warehouse, INCREMENTAL, business_date)
+    seen["restarted"] = warehouse.report.read()
     return (
         stack_labelled("phase", seen)
         .groupBy("phase", "customer_order_id")
@@ -156,6 +155,29 @@ def refresh_day_by_day(
     )
 
 
+def report_compaction(
+    spark: SparkSession,
+    folder: str,
+    first: date = BUSINESS_DATE - timedelta(days=4),
+    last: date = BUSINESS_DATE,
+) -> DataFrame:
+    """The stored report after a period's nightly merges have been folded into its files."""
+    sources = Sources.from_folder(spark, folder)
+    warehouse = _migrated_warehouse(sources)
+    backfill(sources, warehouse, first, last)
+    return warehouse.report.read(warehouse.report.compact())
+
+
+def closed_day_restatements(
+    spark: SparkSession, folder: str, business_date: date = BUSINESS_DATE
+) -> DataFrame:
+    """The stores' earlier days whose revenue or cost the nightly merge changes."""
+    sources = Sources.from_folder(spark, folder)
+    warehouse = _migrated_warehouse(sources)
+    report, version = warehouse.report, refresh(sources, warehouse, INCREMENTAL, business_date)
+    return restated_days(report.read_before(version), report.read(version), business_date)
+
+
 def refresh_late_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report after recosting the orders whose invoices came too late for the merge."""
     sources = Sources.from_folder(spark, folder)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day
@@ -16,6 +16,14 @@ STEP_NAMES = (*(f"Step {number}" for number in range(1, 13)), "Step end")
 END_STEP = len(STEP_NAMES)
 DEFAULT_ID = 0
 
+# A catch-up isn't last night's run, so its rows must not look like those of one.
+CATCH_UP_CODE = "EOD Catch-up"
+
+
+def utc_now() -> datetime:
+    """The time as the log keeps it: UTC, in whole seconds."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
 
 class RunLog:
     """A folder of Parquet files that only ever gains files."""
@@ -33,21 +41,24 @@ class RunLog:
         """The rows logged up to now."""
         return self._spark.read.schema(RUN_LOG_SCHEMA).parquet(self._folder.path)
 
+    def later_than_now(self) -> Column:
+        """A test, for the rows of a later ``read``, of whether they were logged after this call."""
+        return ~F.col("_metadata.file_name").isin(self._folder.names())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in the log's layout, such as an older log's. A null id takes the default."""
         rows = rows.select(*RUN_LOG_SCHEMA.names).fillna(DEFAULT_ID, "id")
         rows.write.mode("append").parquet(self._folder.path)
 
-    def record(self, steps: Iterable[int]) -> None:
+    def record(self, steps: Iterable[int], code: str = EVENT_CODE) -> None:
         """Log that the steps with these numbers, 1 to ``END_STEP``, have been reached just now."""
-        self.append(self._step_rows(steps))
+        self.append(self._step_rows(steps, code))
 
-    def _step_rows(self, steps: Iterable[int]) -> DataFrame:
-        now = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+    def _step_rows(self, steps: Iterable[int], code: str) -> DataFrame:
         return self._spark.range(1, numPartitions=1).select(
             F.lit(DEFAULT_ID).cast(ID).alias("id"),
-            F.lit(now).cast("timestamp_ntz").alias("modified_date"),
-            F.lit(EVENT_CODE).alias("code"),
+            F.lit(utc_now().isoformat()).cast("timestamp_ntz").alias("modified_date"),
+            F.lit(code).alias("code"),
             F.explode(F.lit([STEP_NAMES[step - 1] for step in steps])).alias("description"),
         )
 

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Part of the name of every folder that this run of the program makes, and of no other.
+_RUN_MARK = uuid4().hex[:16]
+
 
 class Folder:
     """A folder that can be listed and added to, but not removed."""
@@ -64,7 +67,24 @@ class Folder:
 
     def make_child(self, prefix: str) -> OwnFolder:
         """Create a folder inside this one, under a name that nobody else has."""
-        return OwnFolder(self, prefix)
+        child = OwnFolder(self.spark, f"{self.path}/{prefix}-{_RUN_MARK}{uuid4().hex[:16]}")
+        child.create()
+        return child
+
+    def own_children(self, label: str) -> list[OwnFolder]:
+        """The folders that this run made in here with a prefix that ends in ``label``."""
+        names = [name for name in self.names() if f"{label}-{_RUN_MARK}" in name]
+        return [OwnFolder(self.spark, f"{self.path}/{name}") for name in names]
+
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move an entry into ``target`` in one step; raise if the name is taken there."""
+        entry = self / name
+        destination = target / entry.name
+        target.create()
+        if destination.exists():
+            raise FileExistsError(destination.path)
+        if not self._files.rename(entry._location, destination._location):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
 
 class OwnFolder(Folder):
@@ -73,10 +93,6 @@ class OwnFolder(Folder):
     As a context manager it is removed on leaving.
     """
 
-    def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self.create()
-
     def __enter__(self) -> Self:
         return self
 
@@ -94,16 +110,6 @@ class OwnFolder(Folder):
         with closing(self._files.create((self / name)._location, False)) as stream:
             stream.write(text.encode())
 
-    def hand_over(self, name: str, target: Folder) -> None:
-        """Move an entry into ``target`` in one step; raise if the name is taken there."""
-        entry = self / name
-        destination = target / entry.name
-        target.create()
-        if destination.exists():
-            raise FileExistsError(destination.path)
-        if not self._files.rename(entry._location, destination._location):
-            raise OSError(f"could not move {name} from {self.path} to {target.path}")
-
     def remove(self) -> None:
         """Remove the folder and what it holds."""
         self._files.delete(self._location, True)

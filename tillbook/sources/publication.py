@@ -5,13 +5,13 @@ that names the folders to read, so readers see the old version or the new one an
 between. Published files never change, and earlier versions stay readable.
 
     <path>/versions/0000000003.json
-    <path>/data/v3-<unique>/...
+    <path>/data/v3-<label>-<unique>/...
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -86,6 +86,17 @@ class Publication:
         """Begin the next version."""
         return Draft(self)
 
+    def drafts(self, label: str) -> list[str]:
+        """The names of the unpublished data folders that were begun under a label, by anyone."""
+        named = [name for name in self.data.names() if f"-{label}-" in name]
+        return [name for name in named if not self._is_published(name)]
+
+    def discard_own_drafts(self, label: str) -> None:
+        """Remove those of the ``drafts`` that this run of the program began."""
+        for folder in self.data.own_children(f"-{label}"):
+            if not self._is_published(folder.name):
+                folder.remove()
+
     def unused_folders(self, keep_versions: int | None = None) -> list[str]:
         """Paths of data folders that none of the newest ``keep_versions`` versions reads.
 
@@ -97,6 +108,10 @@ class Publication:
         used = {name for number in range(first, last + 1) for name in self.version(number).folders}
         return [f"{self.data.path}/{name}" for name in self.data.names() if name not in used]
 
+    def _is_published(self, folder: str) -> bool:
+        number = int(folder.partition("-")[0].removeprefix("v"))
+        return self._has(number) and folder in self.version(number).folders
+
     def _has(self, number: int) -> bool:
         return (self.versions / _version_file(number)).exists()
 
@@ -111,16 +126,27 @@ class Publication:
         return present
 
 
+def publications_in(folder: Folder, depth: int = 3) -> Iterator[Publication]:
+    """The publications at or up to ``depth`` levels below a folder."""
+    publication = Publication(folder.spark, folder.path)
+    if publication.exists():
+        yield publication
+    elif depth:
+        for name in folder.names():
+            if folder.file_stamp(name) is None:
+                yield from publications_in(folder / name, depth - 1)
+
+
 class Draft:
     """A version in the making.
 
     Unless it was published, it is discarded when its ``with`` block or the application ends.
     """
 
-    def __init__(self, publication: Publication):
+    def __init__(self, publication: Publication, label: str = "change"):
         self._publication = publication
         self.base = publication.latest()
-        self.folder = publication.data.make_child(f"v{self.base.number + 1}")
+        self.folder = publication.data.make_child(f"v{self.base.number + 1}-{label}")
         self.folder.remove_at_exit()
         self._may_be_published = False
 
@@ -148,6 +174,8 @@ class Draft:
             self.folder.remove()
 
     def _publish(self, on_top_of: Sequence[str], notes: Mapping[str, Any]) -> Version:
+        if not self.folder.exists():
+            raise ConcurrentPublishError(f"{self.folder.path} was discarded by a later attempt")
         version = Version(
             self.base.number + 1, (*on_top_of, self.folder.name), {**self.base.notes, **notes}
         )

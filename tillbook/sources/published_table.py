@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import all_of, stack
+from tillbook.operators.joins import BROADCAST_LIMIT_BYTES, all_of, stack
 from tillbook.sources.publication import Draft, Publication, Version
 from tillbook.sources.schemas import SchemaError, no_rows, same_layout
 
@@ -66,12 +66,12 @@ class PublishedTable(Publication):
         keys = self._deleted(version.folders[-1], _schema(version))
         return before.limit(0) if keys is None else self._join_keys(before, keys, "semi")
 
-    def change(self) -> TableChange:
-        """Begin a change that deletes and inserts rows."""
+    def change(self, label: str = "change") -> TableChange:
+        """Begin a change that deletes and inserts rows. The label goes into its folder's name."""
         folders = self.latest().folders
         if len(folders) > MAX_CHANGES:
             self._fold(self._first_worth_folding(folders))
-        return TableChange(self)
+        return TableChange(self, label)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Publish ``rows`` in place of all earlier ones. The layout may change."""
@@ -96,6 +96,12 @@ class PublishedTable(Publication):
         """Rewrite the table as plain Parquet files, so that reading it needs no join."""
         return self._fold(0)
 
+    def compact_if_costly(self) -> None:
+        """Compact once the deleted keys outgrow a broadcast, as every read would then shuffle."""
+        stored = (self.data / f"{folder}/{_DELETED}" for folder in self.current().folders[1:])
+        if sum(keys.size() for keys in stored if keys.exists()) > BROADCAST_LIMIT_BYTES:
+            self.compact()
+
     def keys_of(self, rows: DataFrame) -> DataFrame:
         """The key of each of the rows."""
         return rows.select(*(value.alias(name) for name, value in self.key.items()))
@@ -156,8 +162,8 @@ class PublishedTable(Publication):
 class TableChange(Draft):
     """Deletes and inserts that become visible together. Deletes don't affect its own inserts."""
 
-    def __init__(self, table: PublishedTable, keep: int | None = None):
-        super().__init__(table)
+    def __init__(self, table: PublishedTable, label: str = "change", keep: int | None = None):
+        super().__init__(table, label)
         self._table = table
         self._kept = self.base.folders[:keep]
         self._schema: StructType | None = None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,11 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_checked(name)
 
+    def check(self, names: Iterable[str]) -> None:
+        """Open these tables now, so that a wrong layout raises before a job has begun its work."""
+        for name in names:
+            self._open_checked(name)
+
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with other rows for the named tables."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
