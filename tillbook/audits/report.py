@@ -7,8 +7,8 @@ from tillbook.functions import codes
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, money_sum
 from tillbook.operators.joins import flag_matches, stack_labelled
-from tillbook.plans.costing import with_costs, without_paperwork
-from tillbook.plans.lines import known_deliveries, reported_lines
+from tillbook.plans.costing import costed_lines, without_paperwork
+from tillbook.plans.lines import known_deliveries
 from tillbook.plans.report import report_rows_with_cost_basis
 from tillbook.plans.selections import catalogued_stock
 from tillbook.sources.schemas import AMOUNT, OLD_REPORT_SCHEMA
@@ -53,7 +53,7 @@ def excluded_lines(sources: Sources) -> DataFrame:
     """
     lines = sources["order_detail"]
     delivered = known_deliveries(sources).select("origin_order_id").distinct()
-    reported = with_costs(reported_lines(sources, delivered), without_paperwork(sources))
+    reported = costed_lines(without_paperwork(sources), delivered)
     line_id, stock_id = "customer_order_detail_id", "location_part_stock_id"
     sold = lines.select(F.col("customer_order_id").alias("origin_order_id"), stock_id).distinct()
     reason = F.coalesce(

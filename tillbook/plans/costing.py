@@ -1,15 +1,18 @@
 """What reported lines cost, by the way in which their goods were sourced."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import PURCHASE, STOCK, TRANSFER
 from tillbook.functions.pricing import expected_purchase_price, is_quoted
-from tillbook.operators.joins import stack_labelled
-from tillbook.plans.lines import EVERYTHING, Scope
+from tillbook.operators.joins import stack, stack_labelled
+from tillbook.plans.lines import EVERYTHING, Scope, reported_lines
 from tillbook.plans.traces import purchase_trace, transfer_trace
 from tillbook.sources.tables import Sources
 
+_ORIGIN = {"origin_order_id": "customer_order_id", "origin_line_id": "customer_order_detail_id"}
 _SUPPLY_TYPES = {
     "supply_price": "double",
     "priced": "boolean",
@@ -18,17 +21,23 @@ _SUPPLY_TYPES = {
     "vendor_name": "string",
     "vendor_id": "bigint",
 }
-_BLANKS_PER_PARTITION = 32
 
 
-def with_costs(lines: DataFrame, sources: Sources, scope: Scope = EVERYTHING) -> DataFrame:
-    """Give ``reported_lines`` their ``unit_cost``, ``cost_basis`` and purchasing paperwork.
+def costed_lines(sources: Sources, deliveries: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """``reported_lines`` with their ``unit_cost``, ``cost_basis`` and purchasing paperwork.
 
     A special-order line appears once for each shipment or transfer that supplied its origin, and
-    not at all if nothing was requested for it. A stock line appears once.
+    not at all if nothing was requested for it. A stock line appears once, and as it needs no
+    supply it is kept out of that join.
     """
-    if scope.sourcings != (STOCK,):
-        lines = _with_supplies(lines, sources, scope)
+    special = tuple(way for way in scope.sourcings if way != STOCK)
+    kinds = []
+    if STOCK in scope.sourcings:
+        kinds.append(reported_lines(sources, deliveries, replace(scope, sourcings=(STOCK,))))
+    if special:
+        ordered = reported_lines(sources, deliveries, replace(scope, sourcings=special))
+        kinds.append(ordered.join(_supplies(sources, scope), ["sourcing", *_ORIGIN]))
+    lines = stack(kinds)
     absent = {
         name: F.lit(None).cast(kind)
         for name, kind in _SUPPLY_TYPES.items()
@@ -47,32 +56,18 @@ def without_paperwork(sources: Sources) -> Sources:
     return sources.replacing(po_line=sources["po_line"].limit(0))
 
 
-def _with_supplies(lines: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
-    """Join the lines to all kinds of supply at once, so that they are computed only once.
-
-    Each stock line is paired with one of many blank supplies, chosen by hash. That keeps the join
-    an inner one, in which Spark can split a hot key on either side.
-    """
-    blanks = _BLANKS_PER_PARTITION * int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
-    supplies = {STOCK: sources.spark.range(blanks, numPartitions=1).select(*_key("id", "id"))}
+def _supplies(sources: Sources, scope: Scope) -> DataFrame:
+    """All kinds of supply in one table, so that the lines are joined to them at once."""
+    supplies = {}
     if PURCHASE in scope.sourcings:
         supplies[PURCHASE] = _purchases(sources)
     if TRANSFER in scope.sourcings:
         supplies[TRANSFER] = _transfers(sources, scope)
-    salt = F.pmod(F.xxhash64("customer_order_detail_id"), blanks)
-    blank = F.when(F.col("sourcing") == STOCK, salt)
-    keyed = lines.withColumns(
-        {
-            "supplied_order": F.coalesce(blank, "origin_order_id"),
-            "supplied_line": F.coalesce(blank, "origin_line_id"),
-        }
-    )
-    key = ["sourcing", "supplied_order", "supplied_line"]
-    return keyed.join(stack_labelled("sourcing", supplies), key)
+    return stack_labelled("sourcing", supplies)
 
 
-def _key(order: str = "customer_order_id", line: str = "customer_order_detail_id") -> list[Column]:
-    return [F.col(order).alias("supplied_order"), F.col(line).alias("supplied_line")]
+def _key() -> list[Column]:
+    return [F.col(column).alias(name) for name, column in _ORIGIN.items()]
 
 
 def _purchases(sources: Sources) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import codes
-from tillbook.operators.joins import any_of, skew_join, stack
+from tillbook.operators.joins import all_of, any_of, skew_join, stack
 from tillbook.plans.selections import catalogued_stock, reportable_orders
 from tillbook.sources.tables import Sources
 
@@ -32,6 +32,12 @@ _ORIGIN_COLUMNS = (
     "customer_lvl",
     "order_status_code",
 )
+_NEEDED_BY_SOME = (
+    "customer_order_detail_id",
+    "location_part_stock_id",
+    "lpo_price",
+    "base_sale_price_of_part",
+)
 
 
 @dataclass(frozen=True)
@@ -85,19 +91,35 @@ def reported_lines(sources: Sources, deliveries: DataFrame, scope: Scope = EVERY
         kinds.append(_sale_lines(sources, orders, deliveries, scope))
     if scope.returns:
         kinds.append(_return_lines(sources, orders, deliveries, scope))
-    lines = stack(kinds).join(catalogued_stock(sources), "location_part_stock_id")
-    # The origin's list price is picked only here. Up to this point sales and returns then need
-    # the same columns of the order lines, so Spark scans and shuffles them once for both.
-    list_price = F.when(F.col("is_return"), F.col("parent_list_price")).otherwise(
-        F.col("base_sale_price_of_part")
-    )
-    return lines.withColumn("base_sale_price_of_part", list_price)
+    return stack(kinds)
+
+
+def _order_lines(sources: Sources) -> DataFrame:
+    """The lines that can be reported. Spark would infer these filters, but not alike everywhere."""
+    ids = ("customer_order_detail_id", "customer_order_id", "location_part_stock_id")
+    return sources["order_detail"].where(all_of(F.col(name).isNotNull() for name in ids))
+
+
+def _lines_of(orders: DataFrame, sources: Sources) -> DataFrame:
+    """The lines of some orders, with their part, which is looked up while they are still narrow."""
+    lines = _order_lines(sources).join(catalogued_stock(sources), "location_part_stock_id")
+    return _needing(lines.join(orders, "customer_order_id"), "origin_order_id", *_NEEDED_BY_SOME)
+
+
+def _needing(joined: DataFrame, never_null: str, *columns: str) -> DataFrame:
+    """The same rows, with ``columns`` of one side of the join safe from being pruned below it.
+
+    Spark shuffles the lines once for all kinds of row only if all need the same columns of them.
+    With a ``never_null`` column of the other side, this condition is true but can't be pushed down.
+    """
+    return joined.where(F.coalesce(never_null, *columns).isNotNull())
 
 
 def _origin_columns(scope: Scope) -> list[Column | str]:
+    only, *others = scope.sourcings
     return [
         F.col("customer_order_id").alias("origin_order_id"),
-        codes.sourcing(scope.spelling).alias("sourcing"),
+        (codes.sourcing(scope.spelling) if others else F.lit(only)).alias("sourcing"),
         *_ORIGIN_COLUMNS,
     ]
 
@@ -109,13 +131,10 @@ def _sale_lines(
         *_OWN_COLUMNS, *_origin_columns(scope)
     )
     delivered = skew_join(sales, deliveries, "origin_order_id")
-    lines = sources["order_detail"].join(delivered, "customer_order_id")
-    return lines.withColumns(
+    return _lines_of(delivered, sources).withColumns(
         {
-            "origin_order_id": F.col("customer_order_id"),
             "origin_line_id": F.col("customer_order_detail_id"),
             "return_order_status": F.lit(None).cast("string"),
-            "parent_list_price": F.lit(None).cast("double"),
             "is_return": F.lit(False),
         }
     )
@@ -139,12 +158,14 @@ def _return_lines(
         .select(*_origin_columns(scope), special_flag)
     )
     matched = returns.join(parents, ["origin_order_id", "special_flag"]).drop("special_flag")
-    lines = sources["order_detail"]
-    parent_lines = lines.select(
+    parent_lines = _order_lines(sources).select(
         F.col("customer_order_id").alias("origin_order_id"),
         F.col("customer_order_detail_id").alias("origin_line_id"),
         "location_part_stock_id",
-        F.col("base_sale_price_of_part").alias("parent_list_price"),
+        "base_sale_price_of_part",
+    )
+    returned = _lines_of(skew_join(matched, deliveries, "origin_order_id"), sources)
+    paired = returned.drop("base_sale_price_of_part").join(
+        parent_lines, ["origin_order_id", "location_part_stock_id"]
     )
-    returned = lines.join(skew_join(matched, deliveries, "origin_order_id"), "customer_order_id")
-    return returned.join(parent_lines, ["origin_order_id", "location_part_stock_id"])
+    return _needing(paired, "customer_order_id", "origin_line_id")

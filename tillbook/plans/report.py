@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.codes import STOCK
 from tillbook.functions.money import money
 from tillbook.functions.pricing import negated_if, sale_amount
-from tillbook.plans.costing import with_costs, without_paperwork
-from tillbook.plans.lines import EVERYTHING, Scope, known_deliveries, reported_lines
+from tillbook.operators.joins import stack
+from tillbook.plans.costing import costed_lines, without_paperwork
+from tillbook.plans.lines import EVERYTHING, Scope, known_deliveries
 from tillbook.sources.schemas import REPORT_COLUMNS
 from tillbook.sources.tables import Sources
 
@@ -23,7 +25,7 @@ def report_rows(sources: Sources, scope: Scope = EVERYTHING) -> DataFrame:
 
 def report_rows_with_cost_basis(sources: Sources, scope: Scope = EVERYTHING) -> DataFrame:
     """``report_rows``, with ``cost_basis`` naming the price that ``buy_price`` rests on."""
-    lines = with_costs(reported_lines(sources, known_deliveries(sources), scope), sources, scope)
+    lines = costed_lines(sources, known_deliveries(sources), scope)
     return lines.withColumns(
         {
             "discount": negated_if(F.col("is_return"), F.col("discount")),
@@ -38,10 +40,11 @@ def line_facts(sources: Sources) -> DataFrame:
 
     ``copies`` is the number of report rows that the line gives, and ``cost`` the highest among
     them. ``origin_order_id`` is the order itself or, for a return, its parent. Deliveries only
-    repeat rows, so they are counted per order instead of being joined.
+    repeat rows, so they are counted per order instead of being joined. That leaves stock sales,
+    the bulk of the lines, with nothing to merge.
     """
     deliveries = known_deliveries(sources).groupBy("origin_order_id").count()
-    lines = with_costs(reported_lines(sources, deliveries), without_paperwork(sources))
+    lines = costed_lines(without_paperwork(sources), deliveries)
     described_by = (
         "customer_order_detail_id",
         "customer_order_id",
@@ -53,18 +56,19 @@ def line_facts(sources: Sources) -> DataFrame:
         "sourcing",
         "origin_order_id",
     )
-    returned = F.col("is_return")
-    return (
-        lines.groupBy(*described_by, "quantity", sale_amount().alias("revenue"))
-        .agg(
-            F.max(F.col("unit_cost") * F.col("quantity")).alias("cost"),
-            F.sum("count").alias("copies"),
-        )
-        .select(
-            *described_by,
-            negated_if(returned, F.col("quantity").cast("bigint")).alias("units"),
-            money(negated_if(returned, F.col("revenue"))).alias("revenue"),
-            money(negated_if(returned, F.col("cost"))).alias("cost"),
-            "copies",
-        )
+    returned, cost = F.col("is_return"), F.col("unit_cost") * F.col("quantity")
+    line = [*described_by, "quantity", sale_amount().alias("revenue")]
+    can_repeat = returned | (F.col("sourcing") != STOCK)
+    single = lines.where(~can_repeat).select(*line, cost.alias("cost"), "count")
+    merged = (
+        lines.where(can_repeat)
+        .groupBy(*line)
+        .agg(F.max(cost).alias("cost"), F.sum("count").alias("count"))
+    )
+    return stack([single, merged]).select(
+        *described_by,
+        negated_if(returned, F.col("quantity").cast("bigint")).alias("units"),
+        money(negated_if(returned, F.col("revenue"))).alias("revenue"),
+        money(negated_if(returned, F.col("cost"))).alias("cost"),
+        F.col("count").alias("copies"),
     )
