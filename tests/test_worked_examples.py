@@ -1,18 +1,24 @@
 """Audits and analyses on made-up cases whose answers were worked out by hand."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from random import Random
 
-from tests.shop import EARLIER, ON_THE_DAY, UNKNOWN
-from tests.support import bag, frame, values
-from tillbook.analytics import customers, prices
-from tillbook.audits import report, returns, runs
+import pytest
+
+from tests.shop import EARLIER, LOCATION, ON_THE_DAY, STATUS, UNKNOWN
+from tests.support import assert_equals_twin, bag, frame, values
+from tillbook.analytics import customers, prices, purchasing
+from tillbook.audits import report, runs
+from tillbook.audits.lost_parents import proposed_parents
+from tillbook.audits.restatements import restated_days
 from tillbook.functions.dates import hour_of, week_of
 from tillbook.functions.money import money
 from tillbook.jobs.migration import migrate
-from tillbook.jobs.repair import repair_drift
+from tillbook.jobs.repair import recost_late_invoices, repair_drift
 from tillbook.plans.report import report_rows
-from tillbook.sources.schemas import RUN_LOG_SCHEMA, SCHEMAS
+from tillbook.sources.schemas import REPORT_SCHEMA, RUN_LOG_SCHEMA, SCHEMAS
 
 
 def test_halves_of_a_cent_go_away_from_zero(spark):
@@ -82,11 +88,12 @@ def test_the_sale_sharing_most_within_the_period_is_proposed(shop):
     for record in (1, 2, 3):
         shop.line(orphan, record)
     without_lines = shop.return_of(None)
-    proposed = sorted(values(returns.proposed_parents(shop.sources())))
+    proposed = sorted(values(proposed_parents(shop.sources())))
     assert proposed == [(orphan, best, 2, 3), (without_lines, None, 0, 0)]
 
 
-def test_returns_of_one_staple_are_not_paired_with_all_its_sales(spark, shop):
+@pytest.mark.parametrize("staples", [1, 2, 3, 8])
+def test_returns_of_staples_are_not_paired_with_all_their_sales(spark, shop, staples):
     # 50,000 sales and as many returns would make 2.5 billion pairs.
     ids = spark.range(100_000)
     orders = ids.selectExpr(
@@ -95,13 +102,114 @@ def test_returns_of_one_staple_are_not_paired_with_all_its_sales(spark, shop):
         "if(id < 50000, 'N', 'Y') AS return_order_ind",
         "TIMESTAMP_NTZ '2025-03-01' + make_dt_interval(0, 0, int(id)) AS invoice_date",
     )
-    lines = ids.selectExpr("id AS customer_order_id", "1L AS location_part_stock_id")
+    # Every other sale also has a record of its own, which one return shares.
+    stock = f"explode(array_append(sequence(-1L, -{staples}), if(id % 2 = 0, id % 50000, null)))"
+    lines = ids.selectExpr("id AS customer_order_id", f"{stock} AS location_part_stock_id")
     sources = shop.sources().replacing(
         customer_order=orders.to(SCHEMAS["customer_order"]),
         order_detail=lines.to(SCHEMAS["order_detail"]),
     )
-    found = bag(returns.proposed_parents(sources), "proposed_parent_id", "candidates")
-    assert found == {(49_999, 50_000): 50_000}
+    found = bag(proposed_parents(sources), "proposed_parent_id", "shared_stock", "candidates")
+    own = {(sale, staples + 1, 50_000): 1 for sale in range(0, 50_000, 2)}
+    assert found == own | {(49_999, staples, 50_000): 25_000}
+
+
+@pytest.mark.parametrize("busy_from", [1, 12, 1000])
+def test_proposals_do_not_depend_on_which_records_count_as_busy(shop, tmp_path, busy_from):
+    dice = Random(0)
+    for number in range(300):
+        at = EARLIER + timedelta(days=dice.randrange(0, 200, 10))
+        flag = "NY"[number % 2]
+        order = shop.sale(customer_id=number % 3, invoice_date=at, return_order_ind=flag)
+        for _ in range(dice.randrange(6)):
+            shop.line(order, int(dice.expovariate(0.25)))
+    proposed = proposed_parents(shop.sources(), busy_from=busy_from)
+    assert assert_equals_twin(proposed, "orphan_return_parents", shop.write(tmp_path)) == 150
+
+
+def test_only_sales_billed_after_their_last_edit_are_recosted(shop, warehouse):
+    late = shop.special_sale("P", modified_date=EARLIER - timedelta(days=5))
+    timely = shop.special_sale("P", modified_date=EARLIER + timedelta(days=5))
+    for order in (late, timely):
+        shop.purchase(order, shop.line(order), (2, 7.0))
+        shop.stored_row(order, buy_price=12.0)
+    back = shop.return_of(late, is_special_order="Y")
+    shop.line(back, quantity=1)
+    sources = shop.sources()
+    migrate(warehouse, sources["stored_report"])
+    recost_late_invoices(sources, warehouse.report)
+    costs = sorted(values(warehouse.report.read(), "customer_order_id", "buy_price"))
+    assert costs == [(late, 14.0), (timely, 12.0), (back, 7.0)]
+
+
+def test_received_transfers_are_netted_once_per_line(shop):
+    north, south = LOCATION["NORTH"], LOCATION["SOUTH"]
+    shop.tables["part_stock"] = [(1, 10, "P-1", north, 3.0), (2, 10, "P-1", south, 4.0)]
+
+    def fetch(to, from_stock, *order_lines, quantity=2):
+        order = shop.special_sale("I", location_id=to)
+        line = shop.line(order, quantity=quantity)
+        shop.transfer(order, line, *order_lines, from_stock=from_stock)
+
+    fetch(south, 1, ("T-1", "Y", 5.0), ("T-2", "Y", 5.5))
+    fetch(south, 1, ("T-3", "Y", None), quantity=1)
+    fetch(north, 2, ("T-4", "Y", 2.0))
+    fetch(north, 2, ("on its way", "N", 99.0))
+    fetch(north, 1, ("within one store", "Y", 99.0))
+    fetch(north, 2, ("nothing wanted", "Y", 99.0), quantity=0)
+    settled = purchasing.interstore_settlement(shop.sources())
+    assert values(settled) == [(north, south, 3, 14, 4, 10)]
+
+
+def test_a_sale_gets_the_highest_of_the_latest_prices_known_by_then(shop):
+    bought = shop.special_sale("P")
+    shop.purchase(bought, shop.line(bought), (1, 7.0), (1, 8.0), (0, 99.0), (1, 5.0))
+    shop.tables["po_invoice_detail"][-1]["posted_date"] = ON_THE_DAY
+    instant, unknown = timedelta(microseconds=1), (None, None)
+    cases = {
+        EARLIER - instant: unknown,
+        EARLIER: (8.0, EARLIER),
+        ON_THE_DAY - instant: (8.0, EARLIER),
+        ON_THE_DAY: (5.0, ON_THE_DAY),
+        None: unknown,
+    }
+    expected = [(shop.line(shop.sale(invoice_date=at)), 10, *price) for at, price in cases.items()]
+    expected.append((shop.line(shop.sale(), stock=2), 20, *unknown))
+    assert sorted(values(purchasing.last_purchase_price(shop.sources()))) == expected
+
+
+def test_a_missing_line_gets_the_first_reason_that_applies(shop):
+    reported = shop.sale()
+    shop.line(reported)
+    lines = {
+        "order": shop.line(UNKNOWN, stock=UNKNOWN),
+        "status": shop.line(shop.sale(order_status_id=STATUS["OP"], return_order_ind=None)),
+        "flags": shop.line(shop.sale(is_special_order="n", deliveries=())),
+        "parent": shop.line(shop.return_of(UNKNOWN)),
+        "parent_flag": shop.line(shop.return_of(reported, is_special_order="Y")),
+        "action_type": shop.line(shop.special_sale("S")),
+        "parent_line": shop.line(shop.return_of(reported), stock=2),
+        "delivery": shop.line(shop.sale(deliveries=("unlisted",)), stock=UNKNOWN),
+        "part": shop.line(shop.sale(location_id=UNKNOWN), stock=UNKNOWN),
+        "location": shop.line(shop.sale(location_id=UNKNOWN)),
+        "sourcing": shop.line(shop.special_sale("P")),
+    }
+    excluded = report.excluded_lines(shop.sources())
+    assert bag(excluded, "reason", "customer_order_detail_id") == Counter(lines.items())
+
+
+def test_a_day_is_restated_even_if_its_orders_changes_cancel_out(spark):
+    def rows(*listed):
+        names = ("location_code", "customer_order_id", "sale_price", "return_order_ind")
+        dated = [dict(zip(names, row), invoice_date=EARLIER, buy_price=1.0) for row in listed]
+        return frame(spark, REPORT_SCHEMA, dated)
+
+    before = rows(("A", 1, 10), ("A", 2, 4, "Y"), ("A", 3, 5), ("B", 4, 1), ("B", None, 1))
+    after = rows(("A", 1, 12), ("A", 2, 6, "Y"), ("A", 3, 5.004), ("B", 4, 1), (None, 5, None))
+    assert bag(restated_days(before, after, ON_THE_DAY.date())) == Counter(
+        [("A", EARLIER.date(), 2, 11, 11, 1, 1), (None, EARLIER.date(), 1, 0, 0, 0, 1)]
+    )
+    assert restated_days(before, after, EARLIER.date()).isEmpty()
 
 
 def test_a_repair_leaves_only_purged_orders_drifting(shop, warehouse):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.audits import amounts, links, report, returns, runs
+from tillbook.audits.lost_parents import proposed_parents
 from tillbook.audits.sample import audit_sample
 from tillbook.audits.validation import ScreenedOrders
 from tillbook.period import BUSINESS_DATE, FIRST_DAY
@@ -95,4 +96,4 @@ def over_returned_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_return_parents(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest sale behind each return that has lost its parent."""
-    return returns.proposed_parents(Sources.from_folder(spark, folder))
+    return proposed_parents(Sources.from_folder(spark, folder))

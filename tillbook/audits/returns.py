@@ -1,21 +1,14 @@
-"""Returns that don't fit the sale they claim to undo, or name none."""
+"""Returns that don't fit the sale they claim to undo."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import is_return, is_sale
-from tillbook.functions.money import or_zero
-from tillbook.operators.joins import flag_matches, skew_join, stack, stack_labelled
-from tillbook.operators.running import max_so_far, sum_so_far, with_running
+from tillbook.operators.joins import skew_join
+from tillbook.operators.running import sum_so_far, with_running
 from tillbook.plans.selections import returns_with_parent
-from tillbook.sources.scratch import materialise
 from tillbook.sources.tables import Sources
 
 _STOCK = "location_part_stock_id"
-_CUSTOMER_STOCK = ["customer_id", _STOCK]
-
-# The order of events at the same moment, which makes both ends of a search period inclusive.
-_PERIOD_OPENS, _SALE, _PERIOD_CLOSES = range(3)
 
 
 def over_returned_lines(sources: Sources) -> DataFrame:
@@ -49,110 +42,3 @@ def over_returned_lines(sources: Sources) -> DataFrame:
             F.least(excess, "quantity").alias("excess_units"),
         )
     )
-
-
-def proposed_parents(sources: Sources, search_days: int = 90) -> DataFrame:
-    """For each return without a known parent, the sale it most likely belongs to.
-
-    Candidates are the customer's sales of the last ``search_days`` that share a stock record with
-    the return. The one sharing most wins, then the latest, then the highest id.
-
-    The walk-in account buys the same consumable all day, so pairing each of its returns with each
-    such sale would be quadratic. A running count gives, for every returned stock record, the
-    number of sales in the period and the latest of them. That settles the return's most sold
-    record, its *staple*, without any pairs. Only the sales that share one of its rarer records are
-    looked at singly.
-    """
-    orders = sources["customer_order"]
-    parent = "parent_customer_order_id"
-    orphans = orders.where(is_return()).join(
-        orders.select(F.col("customer_order_id").alias(parent)), parent, "anti"
-    )
-    opens = F.col("invoice_date") - F.make_dt_interval(F.lit(search_days))
-    returned = materialise(
-        _stock_of(orphans, sources).select(
-            F.col("customer_order_id").alias("return_id"),
-            *_CUSTOMER_STOCK,
-            opens.alias("opens"),
-            F.col("invoice_date").alias("closes"),
-        ),
-        "returned",
-    )
-    sold = materialise(
-        _stock_of(orders.where(is_sale()), sources)
-        .transform(skew_join, returned.select(*_CUSTOMER_STOCK).distinct(), _CUSTOMER_STOCK, "semi")
-        .withColumnsRenamed({"customer_order_id": "sale_id", "invoice_date": "at"}),
-        "sold",
-    )
-    staples = materialise(_staples(returned, sold), "staples")
-    by_staple = staples.where(F.col("sales") > 0).select(
-        "return_id", F.lit(1).alias("shared"), "latest.*", F.col("sales").alias("candidates")
-    )
-    best = F.max(F.struct("shared", "at", "sale_id"))
-    proposals = (
-        stack([by_staple, _sales_beyond_staple(returned, sold, staples)])
-        .groupBy(F.col("return_id").alias("customer_order_id"))
-        .agg(best.alias("best"), F.sum("candidates").alias("candidates"))
-    )
-    return orphans.join(proposals, "customer_order_id", "left").select(
-        "customer_order_id",
-        F.col("best.sale_id").alias("proposed_parent_id"),
-        or_zero("best.shared").alias("shared_stock"),
-        or_zero("candidates").alias("candidates"),
-    )
-
-
-def _stock_of(orders: DataFrame, sources: Sources) -> DataFrame:
-    """The distinct stock records on those of the orders that have a customer and a date."""
-    return (
-        skew_join(sources["order_detail"], orders, "customer_order_id")
-        .select("customer_order_id", *_CUSTOMER_STOCK, "invoice_date")
-        .dropna()
-        .distinct()
-    )
-
-
-def _staples(returned: DataFrame, sold: DataFrame) -> DataFrame:
-    """Per return, its stock record with the most ``sales`` in the period, and their ``latest``."""
-    events = {
-        _PERIOD_OPENS: returned.select("return_id", *_CUSTOMER_STOCK, F.col("opens").alias("at")),
-        _SALE: sold,
-        _PERIOD_CLOSES: returned.select("return_id", *_CUSTOMER_STOCK, F.col("closes").alias("at")),
-    }
-    event = F.col("event")
-    timeline = with_running(
-        stack_labelled("event", events),
-        by=_CUSTOMER_STOCK,
-        order=["at", "event", "sale_id", "return_id"],
-        sales=sum_so_far((event == _SALE).cast("int")),
-        latest=max_so_far(F.when(event == _SALE, F.struct("at", "sale_id"))),
-    )
-    return (
-        timeline.where(event != _SALE)
-        .groupBy("return_id", F.col(_STOCK).alias("staple"))
-        .agg((F.max("sales") - F.min("sales")).alias("sales"), F.max("latest").alias("latest"))
-        .groupBy("return_id")
-        .agg(F.max(F.struct("sales", "staple", "latest")).alias("most"))
-        .select("return_id", "most.*")
-    )
-
-
-def _sales_beyond_staple(returned: DataFrame, sold: DataFrame, staples: DataFrame) -> DataFrame:
-    """The sales sharing a record other than the staple; those without it are new candidates."""
-    pairs = (
-        returned.join(staples.select("return_id", "staple"), "return_id")
-        .where(F.col(_STOCK) != F.col("staple"))
-        .join(sold, _CUSTOMER_STOCK)
-        .where(F.col("at").between(F.col("opens"), F.col("closes")))
-        .groupBy("return_id", "staple", "sale_id", "at")
-        .count()
-    )
-    with_staple = sold.withColumnRenamed(_STOCK, "staple")
-    has_staple = F.col("has_staple").cast("int")
-    return flag_matches(pairs, with_staple, ["sale_id", "staple"], "has_staple").select(
-        "return_id",
-        (F.col("count") + has_staple).alias("shared"),
-        "at",
-        "sale_id",
-        (1 - has_staple).alias("candidates"),
-    )
