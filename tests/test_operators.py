@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, values
-from tillbook.operators import graphs, joins, running
+from tillbook.operators import graphs, joins, lookup, running
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import flag_matches, null_safe_join, skew_join
 from tillbook.session import changed_settings
@@ -139,9 +139,7 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     assert bag(skew_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
-def test_unmatched_rows_complete_an_inner_join_to_a_left_join(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+def test_unmatched_rows_complete_an_inner_join_to_a_left_join(spark):
     left = frame(spark, "a bigint, b bigint", [(1, 1), (1, 2), (1, 2), (1, None), (None, None)])
     right = frame(spark, "a bigint, b bigint, c int", [(1, 1, 5), (1, 1, 5), (1, None, 6)])
     both = joins.stack([left.join(right, ["a", "b"]), joins.unmatched(left, right, ["a", "b"])])
@@ -154,3 +152,15 @@ def test_null_matches_null_only_in_a_null_safe_join(spark):
     assert bag(null_safe_join(left, right, ["key"]), "key") == {1: 1, None: 1}
     flagged = dict(values(flag_matches(left, right, ["key"], "found")))
     assert flagged == {1: True, 2: False, None: False}
+
+
+@pytest.mark.parametrize("limit", [None, "MAX_BROADCAST_IDS", "_MAX_BLOCKS", "_MAX_RANGES"])
+def test_a_lookup_is_a_semi_join_whichever_of_its_limits_is_passed(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(lookup, limit, 1)
+    dice, spread = Random(0), [None, -(2**63), 2**63 - 1, *(n**4 for n in range(60))]
+    rows = [(dice.choice([None, 1, 2]), dice.choice(spread)) for _ in range(500)]
+    table, ids = (frame(spark, "b bigint, a bigint", some) for some in (rows, rows[:90]))
+    found = lookup.IdLookup(ids.select("a", "b")).rows_of(table)
+    assert bag(found) == Counter(row for row in rows if row in rows[:90] and None not in row)
+    assert lookup.IdLookup(ids.limit(0)).rows_of(table).isEmpty()

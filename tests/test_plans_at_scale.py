@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_equals_twin, final_plan
 from tillbook.analytics.margins import top_parts
+from tillbook.cli import ready_made_queries
 from tillbook.jobs.queries import report_daily_refresh
-from tillbook.operators import joins
+from tillbook.operators import joins, lookup
 from tillbook.plans.changes import modified_on
 from tillbook.plans.lines import Scope
-from tillbook.plans.narrowing import narrowed_sources
+from tillbook.plans.narrowing import ALWAYS_NARROW_SETTING, narrowed_sources
 from tillbook.plans.report import line_facts, report_rows
 from tillbook.session import changed_settings
 from tillbook.sources.schemas import SOURCE_SCHEMAS
@@ -86,11 +87,17 @@ def test_a_table_is_broadcast_only_while_it_is_below_the_limit(spark, extract, m
         assert "Broadcast" not in planned(report_rows(Sources.from_folder(spark, extract)))
 
 
-@pytest.mark.parametrize("broadcast_limit", [SMALLER_THAN_GROWING_TABLES, 0])
+@pytest.fixture
+def narrowing(spark):
+    with changed_settings(spark, {ALWAYS_NARROW_SETTING: "true"}):
+        yield
+
+
+@pytest.mark.parametrize("broadcast_limit", [lookup.MAX_BROADCAST_IDS, 0])
 def test_a_night_of_large_sources_is_rebuilt_from_a_small_part_of_each(
-    spark, sources, extract, monkeypatch, broadcast_limit
+    spark, sources, extract, monkeypatch, narrowing, broadcast_limit
 ):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", broadcast_limit)
     edited = modified_on(sources["customer_order"], [date(2025, 6, 30)])
     with scratch_folder(spark, "test") as work:
         narrowed = narrowed_sources(sources, work.store(edited, "edited"), work)
@@ -99,9 +106,36 @@ def test_a_night_of_large_sources_is_rebuilt_from_a_small_part_of_each(
     assert_equals_twin(report_daily_refresh(spark, extract), "report_daily_refresh", extract)
 
 
-def test_narrowing_keeps_what_odd_rows_need(spark, tangled, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    assert_equals_twin(report_daily_refresh(spark, tangled), "report_daily_refresh", tangled)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "report_daily_refresh",
+        "refresh_catch_up",
+        "refresh_late_costs",
+        "refresh_drifted_orders",
+        "stream_report_upsert",
+        "stream_cost_corrections",
+    ],
+)
+def test_narrowing_keeps_what_odd_rows_need(spark, tangled, narrowing, name):
+    assert_equals_twin(ready_made_queries()[name](spark, tangled), name, tangled)
+
+
+def test_millions_of_repeats_in_a_small_file_are_not_broadcast(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("id % 3 AS key").write.parquet(str(tmp_path / "repeats"))
+    repeats = spark.read.parquet(str(tmp_path / "repeats"))
+    assert joins.is_small(repeats)
+    with changed_settings(spark, NO_AUTOMATIC_BROADCAST):
+        keys = spark.range(5).toDF("key")
+        assert "Broadcast" not in final_plan(joins.unmatched(keys, repeats, ["key"]))
+        assert "Broadcast" not in final_plan(lookup.IdLookup(repeats).rows_of(keys))
+
+
+def test_stock_rows_skip_the_supply_join(spark, sources):
+    with changed_settings(spark, NO_AUTOMATIC_BROADCAST | FULL_SCAN_DETAILS):
+        stock, supplied = re.split(r"SortMergeJoin \[sourcing#", planned(report_rows(sources)))
+    assert "EqualTo(is_special_order,N)" in stock
+    assert "EqualTo(is_special_order,N)" not in supplied
 
 
 def test_the_business_days_reach_the_scan_as_a_range(spark, sources):
@@ -119,6 +153,7 @@ def test_sales_and_returns_share_their_shuffles_of_lines_and_deliveries(spark, s
     assert scanned.count("order_delivery") == 1
     # The second scan takes four columns, for the lines of parent orders.
     assert scanned.count("order_detail") == 2
+    assert scanned.count("special_order") == 3
 
 
 def test_stock_sales_read_only_the_tables_they_need(sources):

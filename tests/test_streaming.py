@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.shop import EARLIER, ON_THE_DAY
 from tests.support import arrow_table, bag, stop_at_call, values
+from tillbook.jobs.refresh import FULL, refresh
+from tillbook.plans.report import report_rows
 from tillbook.plans.selections import PO_LINE_KEY
 from tillbook.sources.published_table import PublishedTable, TableChange
 from tillbook.sources.schemas import SCHEMAS
@@ -61,7 +63,7 @@ def test_orders_may_arrive_in_any_order_and_again(shop, warehouse, feed, state,
     back = shop.return_of(sale)
     shop.line(sale)
     shop.line(back)
-    sale_row, return_row = shop.tables["customer_order"]
+    sale_row, return_row = shop.tables.pop("customer_order")
     before_the_edit = sale_row | {"modified_date": EARLIER, "customer_lvl": "TRADE"}
 
     def caught_up():
@@ -82,11 +84,51 @@ def test_orders_may_arrive_in_any_order_and_again(shop, warehouse, feed, state,
     assert caught_up() == both
 
 
+def test_orders_from_before_the_stream_count_as_relatives(shop, warehouse, feed, state, land):
+    sale, other = shop.sale(), shop.sale(customer_lvl="RETAIL")
+    back = shop.return_of(sale)
+    for order in (sale, other, back):
+        shop.line(order)
+    sale_row, _, return_row = shop.tables["customer_order"]
+    refresh(shop.sources(), warehouse, FULL)
+    refreshed = bag(warehouse.report.read())
+
+    def levels_after(row):
+        land("customer_order", row)
+        upsert_orders(shop.sources(), feed, warehouse.report, state).awaitTermination()
+        return sorted(values(warehouse.report.read(), "customer_order_id", "customer_lvl"))
+
+    levels_after(return_row)
+    assert bag(warehouse.report.read()) == refreshed
+    edited = sale_row | {"modified_date": ON_THE_DAY, "customer_lvl": "FLEET"}
+    assert levels_after(edited) == [(sale, "FLEET"), (other, "RETAIL"), (back, "FLEET")]
+    moved = return_row | {"parent_customer_order_id": other}
+    assert levels_after(moved) == [(sale, "FLEET"), (other, "RETAIL"), (back, "RETAIL")]
+
+
+def test_invoices_leave_the_rest_of_a_full_report_alone(shop, warehouse, feed, state, land):
+    bought, stocked, fetched = shop.special_sale("P"), shop.sale(), shop.special_sale("I")
+    returned = shop.return_of(fetched, is_special_order="Y", action_type="P")
+    shop.purchase(bought, shop.line(bought, stock=2), (2, 3.0))
+    shop.transfer(fetched, shop.line(fetched))
+    for order in (bought, stocked, fetched, returned):
+        shop.purchase(order, shop.line(order), (2, 7.0))
+    expected = bag(report_rows(shop.sources()))
+    earlier, *arriving = shop.tables["po_invoice_detail"]
+    shop.tables["po_invoice_detail"] = [earlier]
+    refresh(shop.sources(), warehouse, FULL)
+
+    land("po_invoice_detail", *arriving)
+    correct_costs(shop.sources(), feed, warehouse.report, state).awaitTermination()
+    assert bag(warehouse.report.read()) == expected
+    assert expected.total() == 5
+
+
 def test_invoices_replace_fallback_costs(shop, warehouse, feed, state, land, forget_last_commit):
     sale = shop.special_sale("P")
     shop.purchase(sale, shop.line(sale), (2, 7.0))
     shop.line(shop.return_of(sale, is_special_order="Y"), quantity=1)
-    (bill,) = shop.tables["po_invoice_detail"]
+    (bill,) = shop.tables.pop("po_invoice_detail")
 
     def caught_up():
         correct_costs(shop.sources(), feed, warehouse.report, state).awaitTermination()
@@ -100,9 +142,8 @@ def test_invoices_replace_fallback_costs(shop, warehouse, feed, state, land, for
     assert caught_up() == {(14.0, "PO-1"): 2, (7.0, "PO-1"): 2}
 
 
-@pytest.mark.parametrize("failing_publish", [2, 3])
 def test_lines_are_priced_once_whichever_side_comes_first(
-    spark, shop, tmp_path, feed, state, land, monkeypatch, failing_publish
+    spark, shop, tmp_path, feed, state, land, monkeypatch, forget_last_commit
 ):
     early, late = shop.line(shop.sale()), shop.line(shop.sale())
     early_header, late_header = shop.tables["customer_order"]
@@ -117,11 +158,15 @@ def test_lines_are_priced_once_whichever_side_comes_first(
     assert caught_up() == {early: 1}
 
     land("customer_order", late_header, early_header)
-    stop_at_call(monkeypatch, TableChange, "publish", failing_publish)
+    stop_at_call(monkeypatch, TableChange, "publish")
     with pytest.raises(StreamingQueryException):
         caught_up()
     assert caught_up() == {early: 1, late: 1}
-    assert PublishedTable(spark, f"{state}/waiting").read().isEmpty()
+
+    forget_last_commit()
+    latest = shop.line(late_header["customer_order_id"])
+    land("order_detail", shop.tables["order_detail"][-1])
+    assert caught_up() == {early: 1, late: 1, latest: 1}
 
 
 def test_takings_count_a_very_late_order_while_the_stream_runs(

@@ -12,7 +12,7 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether rows fit a broadcast, going by the size of the files they are read from.
+    """Whether the files that rows are read from are small.
 
     Rows of unknown size, such as those of a database table, don't count as small.
     """
@@ -21,7 +21,10 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if they are small; otherwise joins shuffle them as usual."""
+    """Mark a stored table for broadcast if it is small; otherwise joins shuffle it as usual.
+
+    The table must have a key. Repeated rows compress so well that file sizes say nothing of them.
+    """
     return F.broadcast(rows) if is_small(rows) else rows
 
 
@@ -51,11 +54,7 @@ def unmatched(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     Spark can split a hot key only on the left side of a left join. Where the right side may have
     one, stack these rows with those of an inner join instead.
     """
-    keys = right.select(*on)
-    if is_small(right):
-        return left.join(F.broadcast(keys), list(on), "anti")
-    keyed = all_of(F.col(key).isNotNull() for key in on)
-    return stack([skew_join(left.where(keyed), keys.distinct(), on, "anti"), left.where(~keyed)])
+    return skew_join(left, right.select(*on).distinct(), on, "anti")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cutting the sources down to the rows that some orders lead to.
 
 The report's plan reads the big tables several times and shuffles them by several keys. For one
-night's orders it is far cheaper to scan each table once, keep the few rows that matter, and run
-the plan on those.
+night's orders it is far cheaper to look up the few rows that matter in each table, and to run the
+plan on those.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small, is_small, skew_join
+from tillbook.operators.joins import is_small
+from tillbook.operators.lookup import IdLookup
 from tillbook.operators.parallel import side_by_side
 from tillbook.plans.selections import PO_LINE_KEY
 from tillbook.sources.folders import OwnFolder
 from tillbook.sources.tables import Sources
 
+ALWAYS_NARROW_SETTING = "spark.tillbook.alwaysNarrow"
+"""Set to ``true`` to treat small tables like large ones. The rows are the same either way."""
+
 _TABLES_BY_ORDER = ("customer_order", "order_detail", "order_delivery", "special_order")
 
 
@@ -24,37 +28,41 @@ def narrowed_sources(sources: Sources, orders: DataFrame, work: OwnFolder) -> So
 
     The cut-down tables are stored in ``work``. Tables that are small anyway are left as they are.
     """
-    own = _rows_with(sources["customer_order"], orders.select("customer_order_id"))
-    if not is_small(sources["customer_order"]):
-        own = work.store(own.select("customer_order_id", "parent_customer_order_id"), "own")
-    with_parents = F.explode(F.array("customer_order_id", "parent_customer_order_id"))
-    family = own.select(with_parents.alias("customer_order_id"))
-    sources = _cut(sources, dict.fromkeys(_TABLES_BY_ORDER, family), work)
+    headers, ids = sources["customer_order"], orders.select("customer_order_id")
+    with_parent = F.explode(F.array("customer_order_id", "parent_customer_order_id"))
+    with_parent = with_parent.alias("customer_order_id")
+    if _is_large(headers):
+        family = work.store(IdLookup(ids).rows_of(headers).select(with_parent), "family")
+    else:
+        family = headers.join(ids, "customer_order_id", "semi").select(with_parent)
+    sources = _cut(sources, {_TABLES_BY_ORDER: family}, work)
 
     requests = sources["special_order"]
     by_request = {
-        "po_line": requests.select(*PO_LINE_KEY),
-        "po_invoice_detail": requests.select(*PO_LINE_KEY),
-        "store_transfer": requests.select("so_special_order_id"),
+        ("po_line", "po_invoice_detail"): requests.select(*PO_LINE_KEY),
+        ("store_transfer",): requests.select("so_special_order_id"),
     }
     sources = _cut(sources, by_request, work)
 
     transfers = sources["store_transfer"]
     sold_stock = sources["order_detail"].select("location_part_stock_id")
     by_transfer = {
-        "ipo_line": transfers.select("part_interstore_transfer_id"),
-        "part_stock": sold_stock.union(transfers.select("from_location_part_stock_id")),
+        ("ipo_line",): transfers.select("part_interstore_transfer_id"),
+        ("part_stock",): sold_stock.union(transfers.select("from_location_part_stock_id")),
     }
     return _cut(sources, by_transfer, work)
 
 
-def _rows_with(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """While the ids come from a small stored table, they filter the scan without any shuffle."""
-    return skew_join(table, broadcast_if_small(ids.distinct()), ids.columns, "semi")
+def _is_large(table: DataFrame) -> bool:
+    forced = table.sparkSession.conf.get(ALWAYS_NARROW_SETTING, "false") == "true"
+    return forced or not is_small(table)
 
 
-def _cut(sources: Sources, ids: Mapping[str, DataFrame], work: OwnFolder) -> Sources:
-    large = [name for name in ids if not is_small(sources[name])]
-    kept = {name: _rows_with(sources[name], ids[name]) for name in large}
+def _cut(sources: Sources, ids: Mapping[tuple[str, ...], DataFrame], work: OwnFolder) -> Sources:
+    kept = {}
+    for names, wanted in ids.items():
+        if large := [name for name in names if _is_large(sources[name])]:
+            lookup = IdLookup(wanted)
+            kept |= {name: lookup.rows_of(sources[name]) for name in large}
     stored = side_by_side(sources.spark, lambda name: work.store(kept[name], name), kept)
     return sources.replacing(**stored)

@@ -1,17 +1,21 @@
 """Applying micro-batches to published tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import changed_settings
 from tillbook.sources.published_table import PublishedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = Lock()
 
 
@@ -68,17 +72,23 @@ def keep_totals(
     """Start keeping a streaming aggregate's groups in a table with the same key.
 
     A batch holds the full totals of the groups it changed, so applying it twice does no harm.
-
-    State without a watermark only grows, so it is kept in RocksDB instead of on the heap, unless
-    the session names a store. Each of its ``partitions`` costs a commit per batch. By default
-    there is one per core; the first start fixes the number for good.
     """
-    spark = totals.sparkSession
     table.create(totals.schema)
-    settings = {
-        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
-        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
-    }
+    with lasting_state(totals.sparkSession, partitions):
+        return for_each_batch(totals, lambda new: table.upsert(new.rows), state, every, "update")
+
+
+@contextmanager
+def lasting_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """The settings under which to start a stream whose state has no watermark.
+
+    Such state only grows, so it is kept in RocksDB instead of on the heap, unless the session names
+    a store, and a batch saves only its changes. The first start fixes the number of ``partitions``
+    for good; by default it is the session's number of shuffle partitions.
+    """
+    settings = {name: spark.conf.get(name, usual) for name, usual in _STATE_SETTINGS.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     # A stream copies the session's settings when it starts, so they are needed only that long.
     with _starting, changed_settings(spark, settings):
-        return for_each_batch(totals, lambda new: table.upsert(new.rows), state, every, "update")
+        yield

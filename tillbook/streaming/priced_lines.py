@@ -1,9 +1,7 @@
 """Pricing order lines as soon as both they and their header have arrived.
 
-Either may come first, by any delay. A stream-stream join would then have to keep every line it
-has ever seen in its state, with all lines of an order in one partition. But a line has only one
-header and is finished once it has met it. So this stream keeps the headers and just the lines
-still waiting, in tables, where the usual handling of skewed joins applies.
+Either may come first, by any delay, so this is a stream-stream join without a watermark. Spark's
+state store keeps both sides, and a batch looks up only its own orders there.
 """
 
 from pyspark.sql import DataFrame
@@ -12,19 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.codes import is_return
 from tillbook.functions.pricing import negated_if, sale_amount
-from tillbook.operators.joins import stack_labelled
 from tillbook.sources.published_table import PublishedTable
-from tillbook.streaming.batches import Batch, for_each_batch
+from tillbook.streaming.batches import Batch, for_each_batch, lasting_state
 from tillbook.streaming.feed import Feed
 
-_ORDER_ID = "customer_order_id"
+_ORDER_ID, _LINE_ID = "customer_order_id", "customer_order_detail_id"
 _HEADER_VALUES = ("invoice_date", "return_order_ind")
 
 
-def priced_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines whose order is known, with their sale amount, stock cost and signed discount."""
-    return lines.join(orders, _ORDER_ID).select(
-        "customer_order_detail_id",
+def priced_lines(orders: DataFrame, lines: DataFrame, spread: int) -> DataFrame:
+    """The lines whose order is known, with their sale amount, stock cost and signed discount.
+
+    The first header of an order counts. Streams have no adaptive execution to split a huge order,
+    so each order's lines are dealt over ``spread`` keys, and its header is copied to all of them.
+    """
+    headers = (
+        orders.select(_ORDER_ID, *_HEADER_VALUES)
+        .dropDuplicates([_ORDER_ID])
+        .withColumn("salt", F.explode(F.lit(list(range(spread)))))
+    )
+    salted = lines.withColumn("salt", F.pmod(F.hash(_LINE_ID), F.lit(spread)))
+    return salted.join(headers, [_ORDER_ID, "salt"]).select(
+        _LINE_ID,
         _ORDER_ID,
         *_HEADER_VALUES,
         sale_amount().alias("sale_amount"),
@@ -34,41 +41,23 @@ def priced_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def price_lines(
-    feed: Feed, priced: PublishedTable, state: str, every: str | None = None
+    feed: Feed,
+    priced: PublishedTable,
+    state: str,
+    every: str | None = None,
+    partitions: int | None = None,
+    spread: int = 4,
 ) -> StreamingQuery:
-    """Append each arriving line to ``priced`` once. The first header of an order counts."""
-    spark = feed.spark
-    streams = {
-        True: feed.stream("customer_order").select(_ORDER_ID, *_HEADER_VALUES),
-        False: feed.stream("order_detail"),
-    }
-    headers = PublishedTable(spark, f"{state}/headers")
-    waiting = PublishedTable(spark, f"{state}/waiting")
-    headers.create(streams[True].schema)
-    waiting.create(streams[False].schema)
-    priced.create(priced_lines(headers.read(), waiting.read()).schema)
+    """Append each arriving line to ``priced`` once. ``spread`` must stay the same for a state."""
+    joined = priced_lines(feed.stream("customer_order"), feed.stream("order_detail"), spread)
+    priced.create(joined.schema)
 
     def apply(batch: Batch) -> None:
-        # The waiting lines change last, so a batch that is repeated finds them as it did at first.
-        if not batch.is_new_to(waiting):
-            return
-        if batch.is_new_to(headers):
-            headers.append(_first_headers(batch.rows.where("is_header"), headers), **batch.mark)
-        earlier = waiting.read()
-        lines = earlier.unionByName(batch.rows.where(~F.col("is_header")).select(*earlier.columns))
         if batch.is_new_to(priced):
-            priced.append(priced_lines(headers.read(), lines), **batch.mark)
-        just_priced = priced.inserted_by(priced.current())
-        waiting.replace(lines.join(just_priced, "customer_order_detail_id", "anti"), **batch.mark)
-
-    return for_each_batch(stack_labelled("is_header", streams), apply, state, every)
+            priced.append(batch.rows, **batch.mark)
+        else:
+            # The join saves its state only for a batch that is read to its end.
+            batch.rows.write.format("noop").mode("append").save()
 
-
-def _first_headers(arrived: DataFrame, headers: PublishedTable) -> DataFrame:
-    repeats = headers.read().join(arrived, _ORDER_ID, "semi")
-    return (
-        arrived.groupBy(_ORDER_ID)
-        .agg(F.max(F.struct(*_HEADER_VALUES)).alias("values"))
-        .join(repeats, _ORDER_ID, "anti")
-        .select(_ORDER_ID, "values.*")
-    )
+    with lasting_state(feed.spark, partitions):
+        return for_each_batch(joined, apply, state, every)

@@ -4,6 +4,8 @@ Each is stopped and resumed between deliveries, works in a scratch folder, and r
 that it has published by the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.migration import migrate
@@ -25,14 +27,24 @@ def _scratch_stream(spark: SparkSession) -> tuple[Feed, str, str]:
     return Feed(spark, f"{path}/feed"), f"{path}/state", f"{path}/output"
 
 
+def _before_any(sources: Sources, table: str) -> Sources:
+    """The sources as they are while no row of a table has arrived."""
+    return sources.replacing(**{table: sources[table].limit(0)})
+
+
+def _cores(spark: SparkSession) -> int:
+    """A replay's state ends with it, so it needs no more partitions than can work at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report after every order has arrived and replaced its rows."""
     sources = Sources.from_folder(spark, folder)
     feed, state, output = _scratch_stream(spark)
     warehouse = Warehouse(spark, output)
     migrate(warehouse, sources["stored_report"])
-    report = warehouse.report
-    replay(sources, ["customer_order"], feed, lambda: upsert_orders(sources, feed, report, state))
+    report, static = warehouse.report, _before_any(sources, "customer_order")
+    replay(sources, ["customer_order"], feed, partial(upsert_orders, static, feed, report, state))
     return report.read()
 
 
@@ -41,7 +53,8 @@ def stream_cost_corrections(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.from_folder(spark, folder)
     feed, state, output = _scratch_stream(spark)
     table = report_table(spark, output)
-    replay(sources, ["po_invoice_detail"], feed, lambda: correct_costs(sources, feed, table, state))
+    start = partial(correct_costs, _before_any(sources, "po_invoice_detail"), feed, table, state)
+    replay(sources, ["po_invoice_detail"], feed, start)
     return table.read()
 
 
@@ -51,7 +64,8 @@ def stream_hourly_takings(spark: SparkSession, folder: str) -> DataFrame:
     feed, state, output = _scratch_stream(spark)
     table = PublishedTable(spark, output, TAKINGS_KEY)
     totals = hourly_takings(sources.replacing(customer_order=feed.stream("customer_order")))
-    replay(sources, ["customer_order"], feed, lambda: keep_totals(totals, table, state))
+    start = partial(keep_totals, totals, table, state, partitions=_cores(spark))
+    replay(sources, ["customer_order"], feed, start)
     return table.read()
 
 
@@ -61,7 +75,8 @@ def stream_po_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     feed, state, output = _scratch_stream(spark)
     table = PublishedTable(spark, output, PO_LINE_KEY)
     totals = po_fulfilment(feed.stream("po_invoice_detail"))
-    replay(sources, ["po_invoice_detail"], feed, lambda: keep_totals(totals, table, state))
+    start = partial(keep_totals, totals, table, state, partitions=_cores(spark))
+    replay(sources, ["po_invoice_detail"], feed, start)
     return table.read()
 
 
@@ -70,6 +85,6 @@ def stream_priced_lines(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.from_folder(spark, folder)
     feed, state, output = _scratch_stream(spark)
     table = PublishedTable(spark, output)
-    arriving = ["customer_order", "order_detail"]
-    replay(sources, arriving, feed, lambda: price_lines(feed, table, state))
+    start = partial(price_lines, feed, table, state, partitions=_cores(spark))
+    replay(sources, ["customer_order", "order_detail"], feed, start)
     return table.read()

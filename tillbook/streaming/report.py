@@ -1,98 +1,110 @@
 """Keeping report rows current between nightly refreshes.
 
-Both streams keep what has arrived in a table of their own, put that table in the place of the
-source it stands for, and rebuild the affected orders with the plan of the nightly merge.
+Both streams append what arrives to a history of their own and rebuild the affected orders with the
+plan of the nightly merge. Histories are stored in the order of their ids and only ever read through
+lookups, so a batch reads the parts of them, and of the sources, that its own ids lie in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.codes import PURCHASE, holds
+from tillbook.functions.codes import PURCHASE, is_return, is_sale, is_sourced_by
 from tillbook.jobs.refresh import replace_orders
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import stack, stack_labelled
+from tillbook.operators.lookup import IdLookup, clustered
 from tillbook.plans.changes import affected_orders
 from tillbook.plans.lines import Scope
 from tillbook.plans.report import report_rows
 from tillbook.plans.selections import PO_LINE_KEY, shipments
+from tillbook.sources.folders import OwnFolder
 from tillbook.sources.published_table import PublishedTable
-from tillbook.sources.schemas import no_rows
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 from tillbook.streaming.batches import Batch, for_each_batch
 from tillbook.streaming.feed import Feed
 
+_ORDER_ID, _PARENT_ID = "customer_order_id", "parent_customer_order_id"
+
 
 def upsert_orders(
     sources: Sources, feed: Feed, report: PublishedTable, state: str, every: str | None = None
 ) -> StreamingQuery:
     """Replace the report rows of each arriving order, and those of its returns.
 
-    A return that comes before its parent gets its rows when the parent arrives. An order may
-    arrive again after an edit; the version with the latest ``modified_date`` counts.
+    Parents and returns may be among the orders of ``sources`` or arrive themselves, in any order.
+    Of an order's versions the one with the latest ``modified_date`` counts, and on a tie one that
+    arrived.
     """
-    received = PublishedTable(sources.spark, f"{state}/orders", ["customer_order_id"])
+    received = PublishedTable(sources.spark, f"{state}/orders", [_ORDER_ID])
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(received):
-            received.upsert(_newest_versions(batch.rows, received), **batch.mark)
-        if batch.is_new_to(report):
-            version = received.current()
-            orders = received.read(version)
-            affected = affected_orders(orders, received.inserted_by(version))
-            with report.change() as change:
-                replace_orders(change, sources.replacing(customer_order=orders), affected)
-                change.publish(**batch.mark)
+            received.append(clustered(batch.rows, _ORDER_ID), **batch.mark)
+        if not batch.is_new_to(report):
+            return
+        arrived = received.inserted_by(received.current()).select(_ORDER_ID)
+        history = {False: sources["customer_order"], True: received.read()}
+        with scratch_folder(sources.spark, "orders") as work, report.change() as change:
+            orders = _with_relatives(arrived, stack_labelled("streamed", history), work)
+            current = sources.replacing(customer_order=orders)
+            replace_orders(change, current, affected_orders(orders, arrived))
+            change.publish(**batch.mark)
 
     return for_each_batch(feed.stream("customer_order"), apply, state, every)
 
 
-def _newest_versions(arrived: DataFrame, received: PublishedTable) -> DataFrame:
-    """The latest version of each order that arrived, unless a later one was received before."""
-    others = [name for name in arrived.columns if name != "modified_date"]
-    newest = (
-        arrived.groupBy("customer_order_id")
-        .agg(F.max(F.struct("modified_date", *others)).alias("version"))
-        .select("version.*")
-    )
-    if received.exists():
-        known = received.read().select("customer_order_id", F.col("modified_date").alias("known"))
-        is_older = F.col("known").isNotNull() & ~holds(F.col("modified_date") >= F.col("known"))
-        # An inner join lets Spark broadcast a small batch instead of shuffling all earlier orders.
-        overtaken = newest.join(known, "customer_order_id").where(is_older)
-        newest = newest.join(overtaken, "customer_order_id", "anti")
-    return newest.select(*arrived.columns)
+def _with_relatives(ids: DataFrame, versions: DataFrame, work: OwnFolder) -> DataFrame:
+    """The current versions of some orders, of their returns, and of the parents of all those."""
+    returns = _returns_of(ids, versions).select(_ORDER_ID)
+    parents = IdLookup(ids).rows_of(versions).select(_PARENT_ID)
+    family = IdLookup(work.store(ids.union(returns).union(parents), "family"))
+    precedence = ["modified_date", "streamed"]
+    others = [name for name in versions.columns if name not in precedence]
+    newest = F.max(F.struct(*precedence, *others)).alias("version")
+    current = family.rows_of(versions).groupBy(_ORDER_ID).agg(newest).select("version.*")
+    return work.store(current, "orders")
+
+
+def _returns_of(parents: DataFrame, orders: DataFrame) -> DataFrame:
+    return IdLookup(parents.select(_ORDER_ID).toDF(_PARENT_ID)).rows_of(orders.where(is_return()))
 
 
 def correct_costs(
-    sources: Sources, feed: Feed, purchases: PublishedTable, state: str, every: str | None = None
+    sources: Sources, feed: Feed, report: PublishedTable, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the report's purchase rows costed from the invoices as they arrive.
+    """Keep the purchase rows of a report costed from the invoices as they arrive.
 
-    The table starts with fallback costs. A shipment rebuilds the orders that asked for its
-    purchase-order line, and their returns.
+    The invoices that ``sources`` has at the first start count as having arrived before. A report
+    that doesn't exist starts as the purchase rows that those give. A shipment rebuilds the orders
+    that asked for its purchase-order line, and their returns; rows of other kinds are not touched.
     """
-    stream = feed.stream("po_invoice_detail")
     received = PublishedTable(sources.spark, f"{state}/shipments")
-    if not purchases.exists():
-        unbilled = sources.replacing(po_invoice_detail=no_rows(sources.spark, stream.schema))
-        purchases.replace(report_rows(unbilled, Scope(sourcings=(PURCHASE,))))
+    if not received.exists():
+        received.replace(clustered(shipments(sources["po_invoice_detail"]), PO_LINE_KEY[0]))
+    if not report.exists():
+        report.replace(report_rows(sources, Scope(sourcings=(PURCHASE,))))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(received):
-            received.append(batch.rows, **batch.mark)
-        if batch.is_new_to(purchases):
-            version = received.current()
-            billed = _orders_supplied_by(received.inserted_by(version), sources)
-            affected = affected_orders(sources["customer_order"], billed)
-            current = sources.replacing(po_invoice_detail=received.read(version))
-            with purchases.change() as change:
-                replace_orders(change, current, affected, (PURCHASE,))
-                change.publish(**batch.mark)
-
-    return for_each_batch(shipments(stream), apply, state, every)
-
-
-def _orders_supplied_by(shipped: DataFrame, sources: Sources) -> DataFrame:
-    po_lines = shipped.select(*PO_LINE_KEY).distinct()
-    requests = sources["special_order"].where(F.col("customer_order_id").isNotNull())
-    return skew_join(requests, po_lines, PO_LINE_KEY).select("customer_order_id").distinct()
+            received.append(clustered(batch.rows, PO_LINE_KEY[0]), **batch.mark)
+        if not batch.is_new_to(report):
+            return
+        arrived = received.inserted_by(received.current())
+        current = sources.replacing(po_invoice_detail=received.read())
+        with scratch_folder(sources.spark, "orders") as work, report.change() as change:
+            replace_orders(change, current, _costed_by(arrived, sources, work), (PURCHASE,))
+            change.publish(**batch.mark)
+
+    return for_each_batch(shipments(feed.stream("po_invoice_detail")), apply, state, every)
+
+
+def _costed_by(shipped: DataFrame, sources: Sources, work: OwnFolder) -> DataFrame:
+    """The orders that can have purchase rows costed from these shipments, and no other rows."""
+    orders = sources["customer_order"]
+    requests = IdLookup(shipped.select(*PO_LINE_KEY)).rows_of(sources["special_order"])
+    asking = IdLookup(work.store(requests.select(_ORDER_ID), "asking"))
+    supplied = asking.rows_of(orders.where(is_sourced_by(PURCHASE)))
+    supplied = work.store(supplied.select(_ORDER_ID, "return_order_ind"), "supplied")
+    costed = stack([supplied.where(is_sale()), _returns_of(supplied, orders)])
+    return costed.select(_ORDER_ID, is_sale().alias("own_change"))
