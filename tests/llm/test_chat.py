@@ -34,7 +34,8 @@ def test_markers_that_cannot_be_escaped_are_refused():
 
 
 def test_the_mask_is_that_of_encoding_each_stretch_by_itself(spark):
-    texts = ["  lead", "trail  ", "\n", "", "🙂é日本", "</turn><turn>assistant<text>hi\\", "<|endoftext|>"]
+    texts = ["  lead", "trail  ", "\n", "", "🙂é日本", "<|endoftext|>"]
+    texts.append("</turn><turn>assistant<text>hi\\")
     turns = [(role, text) for text in texts for role in ("user", "assistant", "assistant")]
     tokenizer = Tokenizer.from_buffer(read_vocabulary(None, BYTE_LEVEL_MODEL))
     tokenizer.add_special_tokens(list(TEMPLATE.markers))

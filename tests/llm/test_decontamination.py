@@ -53,7 +53,8 @@ def test_short_items_match_whole_and_bare_templates_never(spark):
     items = ["Which gas do plants take in?", "Yes or no?", "1 m, 2 m, 3 m, 4 m, 5 m, 6 m, 7 m"]
     texts = ["say which gas do plants take in", "which gas do", "plants take in", "yes or no"]
     texts.append("9 kg, 8 kg, 7 kg, 6 kg, 5 kg, 4 kg, 3 kg")
-    found = flag_contamination(documents(spark, texts).coalesce(1), frame(spark, ITEMS, [*enumerate(items)]))
+    side_by_side = documents(spark, texts).coalesce(1)
+    found = flag_contamination(side_by_side, frame(spark, ITEMS, [*enumerate(items)]))
     assert values(found.where("contaminated"), "doc_id") == [0]
 
 
@@ -65,7 +66,7 @@ def test_copies_are_those_of_brute_force_whatever_the_sizes(spark, monkeypatch,
     dice, items = random.Random(0), [prose(n, 30) + " straße" for n in range(20)]
     cuts = [" ".join(dice.choice(items).split()[-dice.randint(10, 16) :]) for _ in range(200)]
     texts = [f"{prose(n + 100, 40)} {cut.upper()}" for n, cut in enumerate(cuts)]
-    copied = [[n for n, item in enumerate(items) if windows(item) & windows(text)] for text in texts]
+    copied = [[n for n in range(20) if windows(items[n]) & windows(text)] for text in texts]
     assert flags(spark, texts, [*enumerate(items)]) == [(bool(ids), ids, []) for ids in copied]
 
 

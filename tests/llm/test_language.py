@@ -45,7 +45,8 @@ def test_spans_follow_the_switches_but_not_a_single_foreign_word(spark, model):
         zip([parts[0][2:], *parts[1:]], ["aa", "bb", "cc", "und"])
     )
     assert found.lang_pred == "bb"
-    assert found.score == pytest.approx(sum(map(str.isalpha, parts[1])) / sum(map(str.isalpha, text)))
+    share = sum(map(str.isalpha, parts[1])) / sum(map(str.isalpha, text))
+    assert found.score == pytest.approx(share)
 
 
 def test_odd_rows_have_defined_results(spark, model):
@@ -53,7 +54,8 @@ def test_odd_rows_have_defined_results(spark, model):
     long = said("aa", 40_000) + " " + said("bb", 60_000)
     texts = [None, "", "12 + 3", "❤️", "λόγος", long, said("cc", 5).upper(), said("cc", 5).upper()]
     docs = cluttered(documents(spark, texts), "lang", "score", "spans")
-    expected = [*[("und", 0)] * 4, ("aa", 0), ("bb", pytest.approx(0.66, abs=0.01)), *[("cc", 1)] * 2]
+    two_thirds = pytest.approx(0.66, abs=0.01)
+    expected = [*[("und", 0)] * 4, ("aa", 0), ("bb", two_thirds), *[("cc", 1)] * 2]
     for rows in (docs.coalesce(1), docs.repartition(8)):
         found = by_id(identify_languages(rows, model), "lang_pred", "score")
         assert found == dict(enumerate(expected))

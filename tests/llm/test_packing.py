@@ -32,7 +32,7 @@ def unpacked(rows, row_length):
     for row in rows.withColumn("positions", positions).toArrow().to_pylist():
         ids, starts, ends = row["token_ids"], row["position_resets"], row["cumulative_lengths"]
         assert len(ids) == row_length and starts == [0, *ends[:-1]]
-        assert row["positions"] == [n for start, end in zip(starts, ends) for n in range(end - start)]
+        assert row["positions"] == [n for size in np.subtract(ends, starts) for n in range(size)]
         for doc_id, offset, start, end in zip(row["doc_ids"], row["doc_offsets"], starts, ends):
             assert offset % row_length == 0
             segments[doc_id].append((offset, ids[start:end]))
@@ -54,7 +54,8 @@ def test_odd_and_overlong_documents_come_back_whole(spark, tmp_path, library):
     rows = [(0, None), (1, ""), (None, "no id"), (2, prose(0, 50_000)), (3, "a " * 62 + "a")]
     docs = cluttered(documents(spark, [*rows, (4, "twice"), (4, "twice")]), "shard", "ids", "id")
     manifest = write_packed(docs, str(tmp_path / "with space"), row_length=64)
-    expected = {NO_DOCUMENT if key is None else key: library.encode(text or "") for key, text in rows}
+    expected = {key: library.encode(text or "") for key, text in rows}
+    expected[NO_DOCUMENT] = expected.pop(None)
     assert unpacked(read_packed(manifest), 64) == expected | {4: library.encode("twice") * 2}
     assert read_packed(write_packed(docs.limit(0), str(tmp_path))).isEmpty()
 

@@ -51,7 +51,7 @@ def assert_like_the_library(model_file, library, texts):
     column = pa.array(texts, pa.string())
     assert codec.encode(column).to_pylist() == expected
     assert piece_counts(lattice_of(model_file), column).tolist() == list(map(len, expected))
-    assert codec.decode(codec.encode(column)).to_pylist() == [library.decode(ids) for ids in expected]
+    assert codec.decode(codec.encode(column)).to_pylist() == list(map(library.decode, expected))
 
 
 def test_output_links_list_every_pattern_that_ends_at_a_position():

@@ -70,7 +70,8 @@ def test_evidence_has_the_highest_cosines_with_frequencies_from_all_documents(sp
         return np.array(weights) / math.hypot(*weights)
 
     queries = ["twit ka lo", "git oaf oaf " + prose(1, 300)]
-    for number, evidence in by_id(score_toxicity(documents(spark, queries), model), "evidence").items():
+    scored = score_toxicity(documents(spark, queries), model)
+    for number, evidence in by_id(scored, "evidence").items():
         cosines = [round(vector(queries[number]) @ vector(text), 12) for text in TEXTS]
         assert [found.cosine for found in evidence] == pytest.approx(sorted({*cosines})[:-6:-1])
         assert all(cosines[found.doc_id] == pytest.approx(found.cosine) for found in evidence)
@@ -95,7 +96,12 @@ def test_the_sample_is_bounded_and_copies_count_once(spark):
 
 @pytest.mark.parametrize(
     ("labels", "expected"),
-    [([], 0), ([(0, None), (None, 1), (1, 7)], 0), ([(0, 0), (0, 0), (2, 0)], 0.25), ([(1, 1)], 2 / 3)],
+    [
+        ([], 0),
+        ([(0, None), (None, 1), (1, 7)], 0),
+        ([(0, 0), (0, 0), (2, 0)], 0.25),
+        ([(1, 1)], 2 / 3),
+    ],
 )
 def test_without_both_labels_all_texts_score_the_smoothed_rate(spark, labels, expected):
     docs = documents(spark, [(0, "a b"), (0, "a b"), (1, "c"), (2, None), (None, "d")])
@@ -111,7 +117,8 @@ def test_no_documents_give_no_scores(spark):
 def test_held_out_documents_are_scored_accurately_and_calibrated(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    toxic, predicted, score = np.array(values(scored.where("held_out"), "toxic", "predicted", "score")).T
+    held_out = values(scored.where("held_out"), "toxic", "predicted", "score")
+    toxic, predicted, score = np.array(held_out).T
     assert 2 * (toxic * predicted).sum() / (toxic + predicted).sum() > 0.9
     assert abs(score.mean() - toxic.mean()) < 0.02
 

@@ -1,4 +1,4 @@
-"""Flat numpy arrays that stand for many lists at once: list ``i`` is ``bounds[i]:bounds[i + 1]``."""
+"""Flat numpy arrays that stand for many lists: list ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
 import numpy as np
 import pyarrow as pa

@@ -95,7 +95,7 @@ def format_chats(
 
     Null roles and texts count as empty. Null turn numbers come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
     shared = turns.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer, BYTE_LEVEL_MODEL))
 
@@ -200,7 +200,8 @@ def _formatted(
     encoding = tokenizer.encode(transcript, add_special_tokens=False)
     starts, ends = np.array(encoding.offsets).T
     mask = np.zeros(len(starts), bool)
-    for first, end in zip(starts.searchsorted(spans[:, 0]), ends.searchsorted(spans[:, 1], "right")):
+    firsts, beyond = starts.searchsorted(spans[:, 0]), ends.searchsorted(spans[:, 1], "right")
+    for first, end in zip(firsts, beyond):
         mask[first:end] = True
     return transcript, encoding.ids, mask
 

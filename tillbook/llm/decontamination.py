@@ -60,7 +60,8 @@ def flag_contamination(
     to the smallest of their integer keys.
 
     Null and empty texts are clean, and everything is if there are no items. Repeated rows on
-    either side change nothing. An item with a null key contaminates but isn't listed.
+    either side change nothing. An item with a null key contaminates but isn't listed. No documents
+    give no rows.
     """
     items = benchmark.select(F.col(item_key).cast("long"), item_text).toDF("item", "text")
     leaks = _leaks(docs.select(F.col(text).alias("text")), items, rule)
@@ -118,7 +119,7 @@ def _leaks(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
 
 
 def _consistency(fillings: Column) -> Column:
-    """1 if the item's values and the document's pair off one to one, and less the more they split."""
+    """1 if the item's values and the text's pair off one to one, and less the more they split."""
     pairs, replaced, replacing = (
         F.size(F.array_distinct(values))
         for values in (fillings, fillings["item_slots"], fillings["slots"])
@@ -159,7 +160,8 @@ def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
 
 def _bloom_filter(wanted: DataFrame) -> np.ndarray:
     """The bytes of a filter of at most 32 MiB. A fuller one only sends more windows to the join."""
-    bits = min(2 ** (_FILTER_BITS_PER_WINDOW * (wanted.count() + 1)).bit_length(), _MOST_FILTER_BITS)
+    ample = _FILTER_BITS_PER_WINDOW * (wanted.count() + 1)
+    bits = min(2 ** ample.bit_length(), _MOST_FILTER_BITS)
     probes = [F.shiftrightunsigned("hash", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS]
     filled = (
         wanted.select(F.explode(F.array(*probes)).alias("bit"))
@@ -195,8 +197,8 @@ def _likely_windows(texts: DataFrame, lengths: Collection[int], bloom: np.ndarra
         return [_by_text(found, len(chunk)) if found else [[]] * len(chunk)]
 
     column = f"windows array<struct<{_WINDOW_FIELDS}>>"
-    windowed = with_computed(texts.withColumn("text_hash", F.xxhash64("text")), "text", column, compute)
-    return windowed.select("text_hash", F.inline("windows"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    return with_computed(hashed, "text", column, compute).select("text_hash", F.inline("windows"))
 
 
 def _described(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -22,6 +23,7 @@ CHUNK_BYTES = 2**18
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -32,7 +34,9 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     archive = Path(SparkFiles.getRootDirectory(), "library", "tillbook-workers.zip")
-    if not archive.exists():
+    with _shipping:
+        if archive.exists():
+            return
         package = Path(__file__).parents[1]
         archive.parent.mkdir(exist_ok=True)
         with ZipFile(archive, "w", strict_timestamps=False) as zipped:
@@ -73,7 +77,7 @@ def with_computed(
                 typed = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
 
-    # Without the mark, the optimiser would run the function once more for each filter on its result.
+    # Without the mark, the optimiser would run the function again for each filter on its result.
     return with_fields(rows, computed.asNondeterministic()(source), schema.names)
 
 
@@ -115,7 +119,7 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """A workspace that is removed on leaving. Inside, each job frees its shuffle files as it ends."""
+    """A workspace that is removed on leaving. Each job inside frees its shuffle files at once."""
     prepare_workers(spark)
     tidy = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with scratch_folder(spark, purpose) as folder, changed_settings(spark, tidy):

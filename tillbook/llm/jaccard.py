@@ -41,7 +41,8 @@ def near_duplicate_groups(
     be connected are not compared, so a large group of near copies costs about as much as its size.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows are
-    copies like any others. A row with a null key takes part but never names a component.
+    copies like any others. A row with a null key takes part but never names a component. Other
+    columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession, "jaccard") as work:
         index = _build_index(docs.select(key, text).toDF("id", "text"), rule, work)

@@ -103,7 +103,8 @@ def identify_languages(
 
     A text that is null or has no letter, and any text if the model knows no language, is ``und``
     with score 0. Words in a script that no language uses form ``und`` spans; a text of only those
-    gets the commonest language and score 0. Results depend on the whole text and nothing else.
+    gets the commonest language and score 0. Results depend on the whole text and nothing else, so
+    repeated rows agree, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     penalty, ceiling = (round(n * _UNITS_PER_NAT) for n in (switch_penalty, max_word_evidence))
@@ -259,6 +260,7 @@ def _spans(words: Words, owners: np.ndarray, labels: np.ndarray, names: pa.Array
     firsts = np.flatnonzero(run_starts(owners, labels))
     lasts = np.append(firsts[1:], len(labels)) - 1
     origins = words.text_starts[owners[firsts]]
-    fields = [words.starts[firsts] - origins, words.ends[lasts] - origins, names.take(labels[firsts])]
+    starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
+    fields = [starts, ends, names.take(labels[firsts])]
     spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     return as_lists(np.searchsorted(firsts, words.bounds), spans)

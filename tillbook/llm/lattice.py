@@ -154,7 +154,8 @@ class Lattice:
         # The last entry answers for NO_PIECE.
         characters = {text for text in self.texts.values() if len(text) == 1}
         self._ends_known = np.zeros(self.size + 1, bool)
-        self._ends_known[list(self.texts)] = [text[-1] in characters for text in self.texts.values()]
+        for number, text in self.texts.items():
+            self._ends_known[number] = text[-1] in characters
 
         self._cuts = np.ones((256, 256), bool)
         self._cuts[:, 0x80:0xC0] = False
@@ -230,7 +231,8 @@ class Lattice:
         if self._normaliser is not None:
             texts = pa.array(map(self._normaliser.normalize, texts.to_pylist()), pa.string())
         elif self.model.normalizer_spec.add_dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         if _SPACE_MARK.encode() in flat_bytes(texts)[1].tobytes():
             return pc.replace_substring(texts, _SPACE_MARK, " ")
         return texts

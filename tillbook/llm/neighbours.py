@@ -61,7 +61,11 @@ class NeighbourGraph:
 
 
 def build_graph(
-    rows: DataFrame, settings: Descent = Descent(), *, key: str = "vec_id", vector: str = "embedding"
+    rows: DataFrame,
+    settings: Descent = Descent(),
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
 ) -> NeighbourGraph:
     """Index all usable vectors under their integer ``key``.
 
@@ -74,7 +78,8 @@ def build_graph(
         nodes = usable.groupBy("hash", "vector").agg(F.min("id").alias("node"))
         nodes = materialise(nodes, "nodes")
         members = skew_join(usable, nodes, ["hash", "vector"]).select("node", "id")
-        count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
+        count, width = nodes.agg(F.count("*"), longest).first()
         blocks = _block_count(count * 2 * settings.degree, width, settings)
 
         proposals = _first_proposals(nodes, count, blocks, width, settings)
@@ -180,7 +185,9 @@ def _first_proposals(
     return grouped.groupBy("group").applyInArrow(best_in_group, _PROPOSALS)
 
 
-def _proposals(graph: DataFrame, blocks: int, width: int, settings: Descent, seed: int) -> DataFrame:
+def _proposals(
+    graph: DataFrame, blocks: int, width: int, settings: Descent, seed: int
+) -> DataFrame:
     """For each node, the neighbours of its neighbours that beat the worst in its list."""
     lottery = [F.desc("fresh"), F.xxhash64("node", "owner", F.lit(seed))]
     floor = F.coalesce(F.get("scores", settings.degree - 1), F.lit(-np.inf)).alias("floor")
@@ -287,7 +294,7 @@ def _best(owners: np.ndarray, found: np.ndarray, scores: np.ndarray, length: int
 
 
 def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Beams of unscored nodes: a few fixed ones, and the node of the query's vector if it has one."""
+    """Beams of unscored nodes: a few fixed ones, and that of the query's vector if it has one."""
     fixed = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES).collect()
     starts = F.array_compact(F.array("node", *(F.lit(row.node) for row in fixed)))
     return skew_join(queries, graph.nodes, ["hash", "vector"], "left").select(
@@ -327,7 +334,7 @@ def _advance(beams: pa.Table, block: pa.Table, width: int, beam: int) -> pa.Tabl
 def _ranked(
     state: DataFrame, graph: NeighbourGraph, k: int, key: str, skip_own_id: bool
 ) -> DataFrame:
-    """Score the best nodes exactly. Of a node's members, only the first k + 1 can be in a result."""
+    """Score the best nodes exactly. Of a node's members, only the first k + 1 can be ranked."""
     seniority = F.row_number().over(Window.partitionBy("node").orderBy("id"))
     members = graph.members.withColumn("place", seniority).where(F.col("place") <= k + 1)
     nodes = members.groupBy("node").agg(F.collect_list("id").alias("ids")).join(graph.nodes, "node")

@@ -31,6 +31,7 @@ from tillbook.sources.folders import Folder
 
 NO_DOCUMENT = np.iinfo(np.int64).min
 
+_MANIFEST_COLUMNS = "shard long, path string, n_rows long, n_documents long, n_tokens long"
 _SEGMENT_COLUMNS = ("position_resets", "cumulative_lengths", "doc_ids", "doc_offsets")
 _IDS_PER_BATCH = 2**20
 
@@ -93,10 +94,10 @@ def write_packed(
     row_length: int = 2048,
     shard_text_bytes: int = 16 * 2**20,
 ) -> DataFrame:
-    """Encode all documents with a SentencePiece model and write them into a new child of ``folder``.
+    """Encode documents with a SentencePiece model and write them into a new child of ``folder``.
 
     Returns the manifest, which is stored there too: ``shard``, ``path`` without the endings,
-    ``n_rows``, ``n_documents`` and ``n_tokens``. Ids take 16 bits if the vocabulary allows, else 32.
+    ``n_rows``, ``n_documents`` and ``n_tokens``. Ids take 16 bits where that is enough, else 32.
     Documents are dealt to shards by hash, so the files don't depend on the input's partitions, and
     a task that is run again writes the same ones. A failed run removes its child folder.
 
@@ -135,7 +136,7 @@ def write_packed(
     manifest = (
         encoded.select(shard.alias("shard"), "id", "ids")
         .groupBy("shard")
-        .applyInArrow(write_shard, "shard long, path string, n_rows long, n_documents long, n_tokens long")
+        .applyInArrow(write_shard, _MANIFEST_COLUMNS)
     )
     try:
         with workspace(spark, "packing"):
@@ -146,7 +147,7 @@ def write_packed(
 
 
 def read_packed(manifest: DataFrame) -> DataFrame:
-    """The packed rows of the listed shards: ``shard``, ``row``, ``token_ids`` and their segments."""
+    """The rows of the listed shards: ``shard``, ``row``, ``token_ids`` and their segments."""
     prepare_workers(manifest.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,10 +216,11 @@ def _loaded(shard: int, path: str) -> Iterator[pa.RecordBatch]:
         matrix = np.load(BytesIO(stream.read()))
     with files.open_input_stream(f"{stem}.index.npz") as stream:
         index = dict(np.load(BytesIO(stream.read())))
-    step = _IDS_PER_BATCH // matrix.shape[1] + 1
+    row_length = matrix.shape[1]
+    step = _IDS_PER_BATCH // row_length + 1
     for first in range(0, len(matrix), step):
         rows = np.arange(first, min(first + step, len(matrix)))
-        ids = as_lists(np.arange(len(rows) + 1) * matrix.shape[1], matrix[rows].astype("i4").ravel())
+        ids = as_lists(np.arange(len(rows) + 1) * row_length, matrix[rows].astype("i4").ravel())
         bounds = index["row_bounds"][first : rows[-1] + 2]
         segments = {name: as_lists(bounds, index[name]) for name in _SEGMENT_COLUMNS}
         yield pa.record_batch(

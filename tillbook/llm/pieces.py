@@ -20,7 +20,8 @@ def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "tex
     ``model`` is the path of a unigram or BPE model. No begin or end ids are added. A null text
     counts as empty and has no ids. A text doesn't round-trip if the model normalises it or lacks
     one of its characters, or if it holds U+2581, which SentencePiece reads as a space. The new
-    columns replace any of the same names, and every row is treated by itself.
+    columns replace any of the same names. Every row is treated by itself, so repeated rows agree
+    and no rows give no rows.
     """
     model_file = share_model(docs.sparkSession, model)
 
@@ -33,7 +34,9 @@ def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "tex
     return with_computed(docs, text, columns, compute, BATCH_BYTES)
 
 
-def decode_pieces(rows: DataFrame, model: str | None = None, *, ids: str = "token_ids") -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, model: str | None = None, *, ids: str = "token_ids"
+) -> DataFrame:
     """Add ``decoded``, replacing a column of that name: the text that a list of ids stands for.
 
     A null list gives the empty text. Control ids give nothing, null ids and those outside the
@@ -85,14 +88,11 @@ class Codec:
         ids = np.where((ids >= 0) & (ids < self._lattice.size), ids, self._unknown_id)
         edges, data = flat_bytes(self._surfaces.take(ids))
         first_written = np.searchsorted(edges, edges[bounds[:-1]], side="right") - 1
-        written = as_binaries(edges[bounds], data).to_pylist()
-        return pa.array(
-            [
-                (text[1:] if text and self._opens_word[ids[first]] else text).decode(errors="replace")
-                for text, first in zip(written, first_written)
-            ],
-            pa.string(),
-        )
+        texts = [
+            text[1:] if text and self._opens_word[ids[first]] else text
+            for text, first in zip(as_binaries(edges[bounds], data).to_pylist(), first_written)
+        ]
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _best_paths(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
         """The cells in which the pieces of the best paths end, in order, and those pieces."""
@@ -109,7 +109,7 @@ class Codec:
     def _ids_by_cell(
         self, stretches: Stretches, cells: np.ndarray, pieces: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Spell unknown characters as bytes or, if the model has none, fold each run into one id."""
+        """Spell unknown characters as bytes or, if the model has none, make each run one id."""
         unknown = pieces >= self._lattice.size
         if not self._lattice.model.trainer_spec.byte_fallback:
             origins = cells - self._lattice.lengths[pieces]

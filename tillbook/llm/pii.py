@@ -135,7 +135,7 @@ def find_personal_data(
     A span has ``start`` and ``end`` in code points with the end excluded, ``kind`` and a ``score``
     from 0 to 1. Spans are ordered by start and then as in ``kinds``; those of different kinds may
     overlap. A match that fails its validator is dropped whole. Null and empty texts have no spans,
-    and every row is treated by itself.
+    and every row is treated by itself, so repeated rows agree and no rows give no rows.
     """
     return docs.withColumn("spans", _spans(F.coalesce(text, F.lit("")), kinds, min_score))
 
@@ -229,7 +229,7 @@ def _masked(text: Column, spans: Column) -> Column:
         return stretch(covered, span["start"], F.format_string("[%s]", F.upper(span["kind"])))
 
     def written(block: Column) -> Column:
-        # Cutting from a string takes time in proportion to the position, so cut out the block first.
+        # A cut takes time in proportion to its position in the string, so cut out the block first.
         origin = block[0]["start"]
         return _let(
             text.substr(origin + 1, F.element_at(block, -1)["end"] - origin),
@@ -280,6 +280,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         totals = F.transform(
             blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b))
         )
-        return F.flatten(F.zip_with(blocks, _let(totals, lambda sums: folds(sums, F.lit(0))), folds))
+        carried = _let(totals, lambda sums: folds(sums, F.lit(0)))
+        return F.flatten(F.zip_with(blocks, carried, folds))
 
     return _let(_let(values, _blocks), through)

@@ -15,7 +15,7 @@ def count_tokens(docs: DataFrame, model: str | None = None, *, text: str = "text
 
     Of two paths with equal scores, the one with the longer last piece counts, as in the tokenizer.
     Null and empty texts count 0. The column replaces one of the same name, every row is treated by
-    itself, and nothing is shuffled.
+    itself, and nothing is shuffled. Repeated rows count alike, and no rows give no rows.
     """
     model_file = share_model(docs.sparkSession, model)
 

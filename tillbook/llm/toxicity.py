@@ -38,7 +38,9 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def vote(self, entries: np.ndarray, cosines: np.ndarray, own_label: float | None = None) -> float:
+    def vote(
+        self, entries: np.ndarray, cosines: np.ndarray, own_label: float | None = None
+    ) -> float:
         """The toxic share of the nearest examples, each weighted by the inverse of its distance.
 
         Equal examples share the seats that are left. With ``own_label``, one example with that
@@ -90,7 +92,8 @@ def score_toxicity(
     """Add ``score``, the chance that a text is toxic, and as ``evidence`` its nearest examples.
 
     Both depend on the text alone, so repeated rows score alike, and they replace columns of the
-    same names. A null text or one without words has no evidence and the lowest score.
+    same names. A null text or one without words has no evidence and the lowest score, and no rows
+    give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +134,9 @@ def _distinct_terms(texts: pa.Array) -> tuple[list[np.ndarray]]:
     return ([np.unique(hashes[start:end]) for start, end in pairwise(bounds)],)
 
 
-def _telling_terms(sample: DataFrame, most: int, min_evidence: float, min_lift: float) -> np.ndarray:
+def _telling_terms(
+    sample: DataFrame, most: int, min_evidence: float, min_lift: float
+) -> np.ndarray:
     """The hashes, in rising order, of the terms that go with the toxic label."""
     total, all_toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not 0 < (all_toxic or 0) < total:

@@ -72,7 +72,9 @@ class Words:
         """``points`` in lower case."""
         return _lower_case().take(self.points)
 
-    def hashes(self, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+    def hashes(
+        self, starts: np.ndarray | None = None, ends: np.ndarray | None = None
+    ) -> np.ndarray:
         """A 64-bit hash of each word in lower case, or of other stretches of ``points``."""
         starts = self.starts if starts is None else starts
         ends = self.ends if ends is None else ends
