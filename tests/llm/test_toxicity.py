@@ -87,6 +87,12 @@ def test_odd_rows_get_scores_that_depend_on_the_whole_text_alone(spark, model):
     assert by_id(scored, "evidence")[0] == []
 
 
+def test_a_handful_of_examples_is_enough_to_learn_from(spark):
+    docs = documents(spark, TEXTS[:16])
+    scores = by_id(score_toxicity(docs, fit_toxicity(docs, labels_of(spark, TEXTS))), "score")
+    assert sorted(number for number, score in scores.items() if score >= 0.3) == [0, 4, 8, 12]
+
+
 def test_the_sample_is_bounded_and_copies_count_once(spark):
     texts = ["the same"] * 100 + TEXTS
     assert fit_toxicity(documents(spark, texts), labels_of(spark, texts)).examples.sum() == 161

@@ -72,8 +72,9 @@ def fit_toxicity(
 
     The examples are a hash sample of at most ``max_examples`` distinct labelled texts; copies
     count once, with their mean label. The terms are the ``max_terms`` with the highest G statistic,
-    of those that reach ``min_evidence`` and are ``min_lift`` times as common in toxic examples.
-    These two limits bound the model. Document frequencies come from all of ``docs``.
+    of those that are ``min_lift`` times as common in toxic examples and reach ``min_evidence`` or,
+    where examples are too few for that, two thirds of the best term's. The two limits bound the
+    model, which is broadcast. Document frequencies come from all of ``docs``.
 
     Null ids and labels other than 0 and 1 are ignored. A model without examples scores all 0.
     """
@@ -155,11 +156,14 @@ def _telling_terms(
             (2 * (apart - likelihood(toxic + clean, total))).alias("evidence"),
             ((toxic + 0.5) / (clean + 0.5) * (all_clean / all_toxic)).alias("lift"),
         )
-        .where((F.col("evidence") >= min_evidence) & (F.col("lift") >= min_lift))
+        .where(F.col("lift") >= min_lift)
         .orderBy(F.desc("evidence"), "term")
         .limit(most)
+        .collect()
     )
-    return np.sort(np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64))
+    enough = min(min_evidence, chosen[0].evidence * 2 / 3) if chosen else min_evidence
+    terms = [row.term for row in chosen if row.evidence >= enough]
+    return np.sort(np.array(terms, np.int64).view(np.uint64))
 
 
 def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
