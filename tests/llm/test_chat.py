@@ -69,16 +69,16 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark):
 
 def test_an_overlong_conversation_is_spread_over_parts_that_add_up_to_the_whole(spark):
     rows = [(1, n * n, ("user", "assistant")[n % 2], prose(n, 9)) for n in range(300)]
-    rows.append((1, None, "assistant", "the end"))
+    rows += [(1, None, "assistant", "the end")] * 200
     turns = frame(spark, TURNS, rows)
     whole, parts = format_chats(turns), format_chats(turns, part_characters=2000)
     ordered = parts.orderBy("part").collect()
-    assert len(ordered) > 10
+    assert max(len(part.formatted) for part in ordered) < 2200
     for column in ("formatted", "token_ids", "loss_mask"):
         assert [item for part in ordered for item in part[column]] == list(whole.first()[column])
 
     said = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
     loss = "".join(text for _, _, role, text in rows if role == "assistant")
     said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
-    totals = (1, 301, said_digest, len(loss), loss_digest, len(whole.first().formatted))
+    totals = (1, 500, said_digest, len(loss), loss_digest, len(whole.first().formatted))
     assert values(chat_digests(parts)) == values(chat_digests(whole)) == [totals]

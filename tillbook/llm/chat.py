@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.frames import broadcast_if_few, with_computed
 from tillbook.llm.vocabularies import BYTE_LEVEL_MODEL, read_vocabulary
+from tillbook.operators.running import sum_so_far, with_running
 from tillbook.sources.scratch import materialise
 
 _CHARACTERS_PER_TURN = 32
@@ -90,8 +91,8 @@ def format_chats(
 
     It has ``conv_id``, ``part``, ``formatted``, ``token_ids`` and ``loss_mask``, which is true for
     just the tokens of the texts of ``learned_roles``. ``tokenizer`` is the path of a byte-level
-    ``tokenizers`` file. A conversation of more than ``part_characters`` is spread by ranges of
-    ``turn`` over several rows, which laid end to end by ``part`` are exactly the whole.
+    ``tokenizers`` file. A conversation of more than ``part_characters`` is spread, between
+    turns, over several rows, which laid end to end by ``part`` are exactly the whole.
 
     Null roles and texts count as empty. Null turn numbers come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without ``conv_id`` form one conversation.
@@ -178,18 +179,19 @@ def _digest(conv_id: object, parts: Iterable[dict]) -> dict:
 
 
 def _with_parts(turns: DataFrame, part_characters: int) -> DataFrame:
-    """Add ``part``: 0, or in an overlong conversation the number of an equal range of turns."""
-    characters = F.sum(F.length("text") + _CHARACTERS_PER_TURN)
-    overlong = turns.groupBy(F.col("conv_id").alias("overlong")).agg(
-        F.ceil(characters / part_characters).alias("parts"),
-        F.min("turn").cast("double").alias("first"),
-        F.max("turn").cast("double").alias("last"),
-    )
-    overlong = broadcast_if_few(materialise(overlong.where("parts > 1"), "overlong"))
-    passed = (F.col("turn") - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(passed * F.col("parts")), "parts", F.lit(0))
-    sized = turns.join(overlong, F.col("conv_id").eqNullSafe(F.col("overlong")), "left")
-    return sized.select(*turns.columns, part.alias("part"))
+    """Add ``part``: 0, or in an overlong conversation how many full parts precede the turn."""
+    size = F.length("text") + _CHARACTERS_PER_TURN
+    totals = turns.groupBy(F.col("conv_id").alias("overlong")).agg(F.sum(size).alias("size"))
+    overlong = materialise(totals.where(F.col("size") > part_characters).drop("size"), "overlong")
+    if overlong.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    overlong, listed = broadcast_if_few(overlong), F.col("conv_id").eqNullSafe(F.col("overlong"))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    long = turns.join(overlong, listed, "semi")
+    long = with_running(long, ["conv_id"], order, end=sum_so_far(size))
+    part = F.floor((F.col("end") - size) / part_characters)
+    short = turns.join(overlong, listed, "anti").withColumn("part", F.lit(0))
+    return short.unionByName(long.withColumn("part", part).drop("end"))
 
 
 def _formatted(
