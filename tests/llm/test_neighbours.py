@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import cluttered
 from tests.support import frame, values
-from tillbook.llm.neighbours import Descent, build_graph, search_graph
+from tillbook.llm.neighbours import Descent, build_graph, measure_recall, search_graph
 from tillbook.llm.queries import nearest_neighbours, read_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -67,6 +67,17 @@ def test_vectors_of_any_length_and_a_third_of_copies(spark, jitter):
     assert recall(found, dict(enumerate(matrix)), range(0, 1500, 20), 20) >= 0.9
 
 
+def test_the_measured_recall_of_a_poor_search_is_that_of_brute_force(spark):
+    matrix = np.random.default_rng(2).normal(size=(1000, 16))
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    graph = build_graph(rows, Descent(degree=3, first_group=8, max_passes=1))
+    queries = rows.where("vec_id % 20 = 0")
+    found = search_graph(graph, queries, 5, beam=6)
+    expected = recall(found, dict(enumerate(matrix)), range(0, 1000, 20), 5)
+    assert measure_recall(graph, queries, found, 5) == pytest.approx(expected)
+    assert 0 < expected < 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, 1]), (3, [2, 1]), (4, [2]), (-6, [-1, 0])]
     odd = [None, [], [0.0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]

@@ -9,7 +9,7 @@ block is sent those vectors once. No task holds more than a block's worth, and e
 written to the shared folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -123,6 +123,41 @@ def search_graph(
         return materialise(_ranked(state, graph, k, key, skip_own_id), "neighbours")
 
 
+def measure_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int = 20,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    skip_own_id: bool = True,
+    sample: int = 256,
+) -> float | None:
+    """The share of the true ``k`` nearest that a search found; None if there are none.
+
+    A hash sample of at most ``sample`` queries is scored against every vector. Recall falls as a
+    graph grows, so measure it to choose the ``beam``.
+    """
+    chosen = _usable(queries, key, vector).orderBy(F.xxhash64("id")).limit(sample).toArrow()
+    ids, width = chosen["id"].to_numpy(), graph.width
+    matrix = _matrix(chosen["vector"], width).astype(float)
+
+    def best_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("node")
+            scores = matrix @ _matrix(batch["vector"], width).T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+            nodes, scores = batch["node"].take(best.ravel()), np.take_along_axis(scores, best, 1)
+            columns = [ids.repeat(best.shape[1]), nodes, scores.ravel()]
+            yield pa.record_batch(columns, ["query_id", "node", "score"])
+
+    scored = graph.nodes.mapInArrow(best_per_batch, "query_id long, node long, score double")
+    true = _top(scored.join(_first_members(graph, k), "node"), k, key, skip_own_id)
+    hits = found.select("query_id", key, F.lit(1).alias("hit"))
+    return true.join(hits, ["query_id", key], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return (
@@ -325,7 +360,7 @@ def _advance(beams: pa.Table, block: pa.Table, width: int, beam: int) -> pa.Tabl
     queries = dict(zip(beams["node"].to_pylist(), _matrix(beams["vector"], width).astype(float)))
     offers = [(ids[:0], ids[:0], np.empty(0))]
     for query, rows in _rows_by_owner(block["wanted_by"]).items():
-        scores = vectors[rows].astype(float) @ queries[query]
+        scores = np.nan_to_num(vectors[rows].astype(float) @ queries[query], nan=-np.inf)
         best = np.argsort(-scores, kind="stable")[:beam]
         offers.append((np.full(len(best), query), ids[rows[best]], scores[best]))
     return _improved(beams, *map(np.concatenate, zip(*offers)), beam)
@@ -334,18 +369,26 @@ def _advance(beams: pa.Table, block: pa.Table, width: int, beam: int) -> pa.Tabl
 def _ranked(
     state: DataFrame, graph: NeighbourGraph, k: int, key: str, skip_own_id: bool
 ) -> DataFrame:
-    """Score the best nodes exactly. Of a node's members, only the first k + 1 can be ranked."""
-    seniority = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    members = graph.members.withColumn("place", seniority).where(F.col("place") <= k + 1)
-    nodes = members.groupBy("node").agg(F.collect_list("id").alias("ids")).join(graph.nodes, "node")
+    """The members of each beam's best nodes, with exact scores."""
     products = F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double"))
     score = F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, x: total + x)
     best = state.select("node", "vector", F.explode(F.slice("found", 1, k + 1)))
+    nodes = _first_members(graph, k).join(graph.nodes, "node")
+    scored = skew_join(best.toDF("query_id", "query", "node"), nodes, "node")
+    return _top(scored.withColumn("score", score), k, key, skip_own_id)
+
+
+def _first_members(graph: NeighbourGraph, k: int) -> DataFrame:
+    """Each node's k + 1 smallest ``ids``. Ties go to those, so no other can be in a result."""
+    seniority = F.row_number().over(Window.partitionBy("node").orderBy("id"))
+    members = graph.members.withColumn("place", seniority).where(F.col("place") <= k + 1)
+    return members.groupBy("node").agg(F.collect_list("id").alias("ids"))
+
+
+def _top(scored: DataFrame, k: int, key: str, skip_own_id: bool) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
-        skew_join(best.toDF("query_id", "query", "node"), nodes, "node")
-        .withColumn("score", score)
-        .select("query_id", "score", F.explode("ids").alias("id"))
+        scored.select("query_id", "score", F.explode("ids").alias("id"))
         .where((F.col("id") != F.col("query_id")) | F.lit(not skip_own_id))
         .select("query_id", rank.alias("rank"), F.col("id").alias(key), "score")
         .where(F.col("rank") <= k)
