@@ -134,8 +134,9 @@ def test_millions_of_repeats_in_a_small_file_are_not_broadcast(spark, tmp_path):
 def test_stock_rows_skip_the_supply_join(spark, sources):
     with changed_settings(spark, NO_AUTOMATIC_BROADCAST | FULL_SCAN_DETAILS):
         stock, supplied = re.split(r"SortMergeJoin \[sourcing#", planned(report_rows(sources)))
-    assert "EqualTo(is_special_order,N)" in stock
-    assert "EqualTo(is_special_order,N)" not in supplied
+    only_stock, no_stock = ", EqualTo(is_special_order,N)", ", Not(EqualTo(is_special_order,N))"
+    assert stock.count(only_stock) == stock.count("customer_order.parquet") > 0
+    assert supplied.count(no_stock) == supplied.count("customer_order.parquet") > 0
 
 
 def test_the_business_days_reach_the_scan_as_a_range(spark, sources):

@@ -1,11 +1,9 @@
 """What reported lines cost, by the way in which their goods were sourced."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import PURCHASE, STOCK, TRANSFER
+from tillbook.functions.codes import PURCHASE, STOCK, TRANSFER, is_sourced_by
 from tillbook.functions.pricing import expected_purchase_price, is_quoted
 from tillbook.operators.joins import stack, stack_labelled
 from tillbook.plans.lines import EVERYTHING, Scope, reported_lines
@@ -28,15 +26,15 @@ def costed_lines(sources: Sources, deliveries: DataFrame, scope: Scope = EVERYTH
 
     A special-order line appears once for each shipment or transfer that supplied its origin, and
     not at all if nothing was requested for it. A stock line appears once, and as it needs no
-    supply it is kept out of that join.
+    supply it is kept out of that join. ``may_repeat`` is false where only deliveries repeat a line.
     """
-    special = tuple(way for way in scope.sourcings if way != STOCK)
-    kinds = []
+    lines, kinds = reported_lines(sources, deliveries, scope), []
+    from_stock = is_sourced_by(STOCK, scope.spelling)
     if STOCK in scope.sourcings:
-        kinds.append(reported_lines(sources, deliveries, replace(scope, sourcings=(STOCK,))))
-    if special:
-        ordered = reported_lines(sources, deliveries, replace(scope, sourcings=special))
-        kinds.append(ordered.join(_supplies(sources, scope), ["sourcing", *_ORIGIN]))
+        kinds.append(lines.where(from_stock).withColumn("may_repeat", F.col("is_return")))
+    if scope.sourcings != (STOCK,):
+        supplied = lines.where(~from_stock).join(_supplies(sources, scope), ["sourcing", *_ORIGIN])
+        kinds.append(supplied.withColumn("may_repeat", F.lit(True)))
     lines = stack(kinds)
     absent = {
         name: F.lit(None).cast(kind)

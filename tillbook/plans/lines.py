@@ -101,7 +101,7 @@ def _order_lines(sources: Sources) -> DataFrame:
 
 
 def _lines_of(orders: DataFrame, sources: Sources) -> DataFrame:
-    """The lines of some orders, with their part, which is looked up while they are still narrow."""
+    """The lines of some orders, with their part, which is looked up while they are narrow."""
     lines = _order_lines(sources).join(catalogued_stock(sources), "location_part_stock_id")
     return _needing(lines.join(orders, "customer_order_id"), "origin_order_id", *_NEEDED_BY_SOME)
 
@@ -116,10 +116,9 @@ def _needing(joined: DataFrame, never_null: str, *columns: str) -> DataFrame:
 
 
 def _origin_columns(scope: Scope) -> list[Column | str]:
-    only, *others = scope.sourcings
     return [
         F.col("customer_order_id").alias("origin_order_id"),
-        (codes.sourcing(scope.spelling) if others else F.lit(only)).alias("sourcing"),
+        codes.sourcing(scope.spelling).alias("sourcing"),
         *_ORIGIN_COLUMNS,
     ]
 

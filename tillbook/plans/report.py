@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import STOCK
 from tillbook.functions.money import money
 from tillbook.functions.pricing import negated_if, sale_amount
 from tillbook.operators.joins import stack
@@ -58,10 +57,9 @@ def line_facts(sources: Sources) -> DataFrame:
     )
     returned, cost = F.col("is_return"), F.col("unit_cost") * F.col("quantity")
     line = [*described_by, "quantity", sale_amount().alias("revenue")]
-    can_repeat = returned | (F.col("sourcing") != STOCK)
-    single = lines.where(~can_repeat).select(*line, cost.alias("cost"), "count")
+    single = lines.where(~F.col("may_repeat")).select(*line, cost.alias("cost"), "count")
     merged = (
-        lines.where(can_repeat)
+        lines.where("may_repeat")
         .groupBy(*line)
         .agg(F.max(cost).alias("cost"), F.sum("count").alias("count"))
     )
