@@ -120,6 +120,7 @@ def _build_index(texts: DataFrame, rule: Similarity, work: Workspace) -> _Index:
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     documents = work.store(_summaries(texts, rule), "documents")
     nodes = work.store(_screened_nodes(documents), "nodes")
+    documents = work.store(documents.select("id", *_FINGERPRINT, "size"), "documents")
     suspects = nodes.where("suspect").select("node", "row_id", "text_hash")
     suspects = broadcast_if_few(suspects.toDF("node", "row_id", "row_hash"))
     same_row = F.col("id").eqNullSafe(F.col("row_id")) & (F.col("text_hash") == F.col("row_hash"))
