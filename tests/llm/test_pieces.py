@@ -1,5 +1,6 @@
 """Encoding, decoding and counting, held against the ``sentencepiece`` library."""
 
+import math
 import random
 from itertools import product
 
@@ -12,6 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.corpus import by_id, cluttered, documents, prose
 from tests.support import frame, values
+from tillbook.llm import viterbi
 from tillbook.llm.lattice import NO_PIECE, Automaton, lattice_of
 from tillbook.llm.pieces import codec_of, decode_pieces, encode_pieces
 from tillbook.llm.queries import piece_encodings, read_table, token_counts
@@ -69,7 +71,11 @@ def test_output_links_list_every_pattern_that_ends_at_a_position():
 @pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("seed", range(4))
-def test_ties_and_unknown_characters_go_as_in_the_library(kind, byte_fallback, seed):
+@pytest.mark.parametrize("side_by_side_from", [1, 32, 10**6])
+def test_ties_and_unknown_characters_go_as_in_the_library(
+    monkeypatch, kind, byte_fallback, seed, side_by_side_from
+):
+    monkeypatch.setattr(viterbi, "_SIDE_BY_SIDE_FROM", side_by_side_from)
     model_file, dice = tiny_model(kind, byte_fallback, seed), random.Random(seed)
     texts = ["".join(dice.choices("aaabbbé  z🙂", k=dice.randrange(30))) for _ in range(500)]
     assert_like_the_library(model_file, SentencePieceProcessor(model_proto=model_file), texts)
@@ -82,7 +88,7 @@ def test_any_text_gets_the_ids_of_the_public_model(model_file, library, texts):
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, library):
-    texts = [*ODD_TEXTS, None, prose(0, 200_000)]
+    texts = [*ODD_TEXTS, None, prose(0, 200_000), "ab" * 150_000]
     docs = cluttered(documents(spark, texts), "token_ids", "decoded", "n_tokens")
     found = count_tokens(decode_pieces(encode_pieces(docs)))
     assert by_id(found, "token_ids", "n_tokens", "decoded", "round_trips") == {
@@ -117,3 +123,18 @@ def test_a_real_corpus_gets_the_ids_and_counts_of_the_library(spark, extract, li
     assert by_id(piece_encodings(spark, extract), "token_ids") == expected
     counts = by_id(token_counts(spark, extract), "n_tokens")
     assert counts == {doc_id: len(ids) for doc_id, ids in expected.items()}
+
+
+def test_a_real_corpus_gets_the_counts_of_the_library_under_a_large_unigram_model(
+    spark, extract, model_file, tmp_path
+):
+    model = ModelProto.FromString(model_file)
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    # Made-up log probabilities that fall with the rank.
+    for rank, piece in enumerate(model.pieces, 1):
+        piece.score = -2 - round(8 * math.log(rank)) / 8
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(path))
+    counted = count_tokens(read_table(spark, extract, "documents"), str(path))
+    assert all(len(library.encode(text)) == n for text, n in values(counted, "text", "n_tokens"))

@@ -1,21 +1,14 @@
-"""The Viterbi pass over a SentencePiece vocabulary that encoding and counting share.
-
-An Aho-Corasick automaton reads a text once. At each position its output links list the pieces
-that end there, longest first, and each one relaxes the best score of that position. A later piece
-must be strictly better, which is SentencePiece's rule for ties.
-
-A unigram model wants the path with the best score. The scores of a BPE model are merge ranks, so
-there a piece may follow another only if merging their joined text gives the same two back. That
-leaves one path, and it is the BPE encoding.
+"""A SentencePiece vocabulary as an Aho-Corasick automaton, and texts made ready for it.
 
 Texts are cut wherever no piece can reach across, and only the distinct stretches of a batch are
 worked out, side by side.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +24,7 @@ NO_PIECE = -1
 _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_LONGEST_CHARACTER = 4
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class Automaton:
@@ -76,6 +69,7 @@ class MergeRule:
         self._texts = texts
         self._ranks = {text: -float(scores[piece]) for piece, text in texts.items()}
         self._answers = np.zeros(2**self._SLOT_BITS, np.int64)
+        self.allows_one = lru_cache(maxsize=2**15)(self._survive)
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each right piece can follow its left one, which is ``NO_PIECE`` at the start."""
@@ -85,7 +79,7 @@ class MergeRule:
         if len(missing):
             new, copies = np.unique(pairs[missing], return_inverse=True)
             ends = zip(((new >> 31) - 2).tolist(), (new & 2**31 - 1).tolist())
-            worked_out = 2 * new + [self._survive(*pair) for pair in ends]
+            worked_out = 2 * new + [self.allows_one(*pair) for pair in ends]
             self._answers[self._slots(new)] = worked_out
             answers[missing] = worked_out[copies]
         return (answers & 1).astype(bool)
@@ -99,7 +93,7 @@ class MergeRule:
             return True
         wanted = [self._texts[piece] for piece in (left, right) if piece in self._texts]
         parts, rank, never = list("".join(wanted)), self._ranks.get, float("inf")
-        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
         while ranks and (first := min(ranks)) < never:
             at = ranks.index(first)
             parts[at] += parts.pop(at + 1)
@@ -136,7 +130,7 @@ class Lattice:
     def __init__(self, model_file: bytes):
         self.model = parse_model(model_file)
         pieces, training = self.model.pieces, self.model.trainer_spec
-        self.size = len(pieces)
+        self.size, self.spells_bytes = len(pieces), training.byte_fallback
         self.texts = {
             number: piece.piece.replace(_SPACE_MARK, " ")
             for number, piece in enumerate(pieces)
@@ -145,26 +139,22 @@ class Lattice:
         patterns = {number: text.encode() for number, text in self.texts.items()}
         unknown_score = min(pieces[number].score for number in patterns) - _UNKNOWN_PENALTY
         self.lengths = np.array([*(len(patterns.get(n, "")) for n in range(self.size)), 1, 2, 3, 4])
-        self._scores = np.array([piece.score for piece in pieces] + [unknown_score] * 4)
-        self._automaton = Automaton(patterns, len(self.lengths))
-        self._rule = None
+        self.scores = np.array([piece.score for piece in pieces] + [unknown_score] * 4)
+        self.id_counts = np.ones_like(self.lengths)
+        if self.spells_bytes:
+            self.id_counts[self.size :] = self.lengths[self.size :]
+        self.automaton = Automaton(patterns, len(self.lengths))
+        self.rule = None
         if training.model_type == TrainerSpec.BPE:
-            self._rule = MergeRule(self.texts, self._scores)
+            self.rule = MergeRule(self.texts, self.scores)
 
-        # The last entry answers for NO_PIECE.
+        # Whether a piece's last character is a piece itself. The extra entry answers for NO_PIECE.
         characters = {text for text in self.texts.values() if len(text) == 1}
-        self._ends_known = np.zeros(self.size + 1, bool)
+        self.ends_known = np.zeros(self.size + 1, bool)
         for number, text in self.texts.items():
-            self._ends_known[number] = text[-1] in characters
-
-        self._cuts = np.ones((256, 256), bool)
-        self._cuts[:, 0x80:0xC0] = False
-        if not training.byte_fallback:
-            # A run of unknown characters becomes one piece, so it has to stay in one stretch.
-            self._cuts[:, [byte >= 0x80 or chr(byte) not in characters for byte in range(256)]] = 0
-        for first, second in {pair for text in patterns.values() for pair in zip(text, text[1:])}:
-            self._cuts[first, second] = False
+            self.ends_known[number] = text[-1] in characters
 
+        self._cuts = _safe_cuts(patterns.values(), characters, self.spells_bytes)
         self._normaliser = None
         normalising = self.model.normalizer_spec
         if normalising.precompiled_charsmap or normalising.remove_extra_whitespaces:
@@ -188,45 +178,6 @@ class Lattice:
             ends=starts + np.diff(edges),
         )
 
-    def improvements(self, stretches: Stretches) -> Iterator[tuple[np.ndarray, ...]]:
-        """Run the pass. Yields cells that got a better path, the path's last piece and its origin.
-
-        An origin's own path is final by the time that it is named.
-        """
-        best = np.full(len(stretches.data), -np.inf)
-        best[stretches.starts] = 0
-        last = np.full(len(stretches.data), NO_PIECE)
-        for cells, pieces in self._longest_matches(stretches):
-            while len(matched := np.flatnonzero(pieces != NO_PIECE)):
-                cells, pieces = cells.take(matched), pieces.take(matched)
-                origins = cells - self.lengths.take(pieces)
-                scores = best.take(origins) + self._scores.take(pieces)
-                improves = scores > best.take(cells)
-                if self._rule:
-                    improves &= self._rule.allows(last.take(origins), pieces)
-                better = np.flatnonzero(improves)
-                found = cells.take(better), pieces.take(better), origins.take(better)
-                best[found[0]], last[found[0]] = scores.take(better), found[1]
-                yield found
-                pieces = self._automaton.shorter.take(pieces)
-                if self._rule:
-                    pieces[better] = NO_PIECE
-
-    def _longest_matches(self, stretches: Stretches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Byte by byte: the cells and their longest pieces, then those of unknown characters."""
-        lengths = stretches.ends - stretches.starts
-        cells = stretches.starts[np.argsort(-lengths, kind="stable")]
-        states, widths = np.zeros(len(cells), int), _character_widths(stretches.data)
-        moves = self._automaton.moves.reshape(-1)
-        for running in len(lengths) - np.cumsum(np.bincount(lengths))[:-1]:
-            cells = cells[:running] + 1
-            states = moves.take(states[:running] * 256 + stretches.data.take(cells)).astype(int)
-            pieces = self._automaton.longest.take(states)
-            yield cells, pieces
-            unknown = cells[~self._ends_known.take(pieces) & (widths.take(cells) > 0)]
-            if len(unknown):
-                yield unknown, widths[unknown].astype(int) + self.size - 1
-
     def _normalised(self, texts: pa.Array) -> pa.Array:
         if self._normaliser is not None:
             texts = pa.array(map(self._normaliser.normalize, texts.to_pylist()), pa.string())
@@ -238,6 +189,18 @@ class Lattice:
         return texts
 
 
+def _safe_cuts(patterns: Iterable[bytes], characters: set[str], spells_bytes: bool) -> np.ndarray:
+    """For each two bytes, whether the best path is sure to have a boundary between them."""
+    cuts = np.ones((256, 256), bool)
+    cuts[:, _CONTINUATION_BYTES] = False
+    if not spells_bytes:
+        # A run of unknown characters becomes one piece, so it has to stay in one stretch.
+        cuts[:, [byte >= 0x80 or chr(byte) not in characters for byte in range(256)]] = False
+    for first, second in {pair for pattern in patterns for pair in pairwise(pattern)}:
+        cuts[first, second] = False
+    return cuts
+
+
 def parse_model(model_file: bytes) -> ModelProto:
     """Read a model, and raise ``ValueError`` if it needs something that the pass doesn't do."""
     model = ModelProto.FromString(model_file)
@@ -248,6 +211,9 @@ def parse_model(model_file: bytes) -> ModelProto:
         raise ValueError("only models that mark white space at the start of pieces are supported")
     if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
         raise ValueError("user-defined and unused pieces are not supported")
+    texts = {piece.piece for piece in model.pieces if piece.type == _Piece.NORMAL}
+    if training.model_type == TrainerSpec.BPE and not set("".join(texts)) <= texts:
+        raise ValueError("every character of a BPE model's pieces must be a piece itself")
     return model
 
 
@@ -255,13 +221,3 @@ def parse_model(model_file: bytes) -> ModelProto:
 def lattice_of(model_file: bytes) -> Lattice:
     """The lattice of a model, built once in each worker."""
     return Lattice(model_file)
-
-
-def _character_widths(data: np.ndarray) -> np.ndarray:
-    """At the last byte of each UTF-8 character, its number of bytes; elsewhere 0."""
-    inside = data & 0xC0 == 0x80
-    widths = np.ones(len(data), np.uint8)
-    for _ in range(_LONGEST_CHARACTER - 1):
-        widths[1:] = widths[:-1] * inside[1:] + 1
-    widths[:-1] *= ~inside[1:]
-    return widths

@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.llm.arrays import as_binaries, as_lists, bounds_of, flat, flat_bytes, ranges
+from tillbook.llm.arrays import as_binaries, as_lists, flat, flat_bytes, ranges
 from tillbook.llm.frames import with_computed
 from tillbook.llm.lattice import BATCH_BYTES, NO_PIECE, Stretches, lattice_of, parse_model
+from tillbook.llm.viterbi import Viterbi
 from tillbook.llm.vocabularies import PIECE_MODEL, read_vocabulary
 
 
@@ -96,9 +97,7 @@ class Codec:
 
     def _best_paths(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
         """The cells in which the pieces of the best paths end, in order, and those pieces."""
-        last = np.full(len(stretches.data), NO_PIECE, np.int32)
-        for cells, pieces, _ in self._lattice.improvements(stretches):
-            last[cells] = pieces
+        last = Viterbi(self._lattice, stretches).last
         on_path, cells = np.zeros(len(last), bool), stretches.ends
         while len(cells := cells[last[cells] != NO_PIECE]):
             on_path[cells] = True
@@ -111,7 +110,7 @@ class Codec:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Spell unknown characters as bytes or, if the model has none, make each run one id."""
         unknown = pieces >= self._lattice.size
-        if not self._lattice.model.trainer_spec.byte_fallback:
+        if not self._lattice.spells_bytes:
             origins = cells - self._lattice.lengths[pieces]
             kept = ~(unknown & np.isin(origins, cells[unknown]))
             return cells[kept], np.where(unknown, self._unknown_id, pieces)[kept]

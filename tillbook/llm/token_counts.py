@@ -8,6 +8,7 @@ from tillbook.llm.arrays import bounds_of
 from tillbook.llm.frames import with_computed
 from tillbook.llm.lattice import BATCH_BYTES, Lattice, lattice_of
 from tillbook.llm.pieces import share_model
+from tillbook.llm.viterbi import Viterbi
 
 
 def count_tokens(docs: DataFrame, model: str | None = None, *, text: str = "text") -> DataFrame:
@@ -26,19 +27,8 @@ def count_tokens(docs: DataFrame, model: str | None = None, *, text: str = "text
 
 
 def piece_counts(lattice: Lattice, texts: pa.Array) -> np.ndarray:
-    """The length of each text's best path.
-
-    An unknown character counts once per byte or, if the model has no byte pieces, once per run.
-    """
-    stretches, spells_bytes = lattice.cut(texts), lattice.model.trainer_spec.byte_fallback
-    is_unknown = np.arange(len(lattice.lengths)) >= lattice.size
-    weights = np.where(is_unknown & spells_bytes, lattice.lengths, 1).astype(np.int32)
-    counts = np.zeros(len(stretches.data), np.int32)
-    in_run = np.zeros(len(stretches.data), bool)
-    for cells, pieces, origins in lattice.improvements(stretches):
-        counts[cells] = counts.take(origins) + weights.take(pieces)
-        if not spells_bytes:
-            in_run[cells] = is_unknown[pieces]
-            counts[cells] -= in_run[cells] & in_run[origins]
+    """The number of ids on each text's best path."""
+    stretches = lattice.cut(texts)
+    counts = Viterbi(lattice, stretches, counting=True).counts
     running = bounds_of(counts[stretches.ends].take(stretches.order))
     return np.diff(running[stretches.text_bounds])
