@@ -69,7 +69,7 @@ def test_linked_sets_share_a_signature_that_reaches_both(percent, combined):
     for owner, signature, reach in zip(*signatures(sizes, bounds_of(sizes), listed, rare, rule)):
         reaches[owner][signature] = reach
     for a, b in links(sets, percent):
-        common = reaches[a].keys() & reaches[b].keys()
+        common = (key for key in reaches[a] if key in reaches[b])
         assert any(reaches[a][key] >= sizes[b] and reaches[b][key] >= sizes[a] for key in common)
 
 
