@@ -11,6 +11,7 @@ from tillbook.analytics.margins import top_parts
 from tillbook.cli import ready_made_queries
 from tillbook.jobs.queries import report_daily_refresh
 from tillbook.operators import joins, lookup
+from tillbook.operators.parallel import side_by_side
 from tillbook.plans.changes import modified_on
 from tillbook.plans.lines import Scope
 from tillbook.plans.narrowing import ALWAYS_NARROW_SETTING, narrowed_sources
@@ -20,6 +21,14 @@ from tillbook.sources.schemas import SOURCE_SCHEMAS
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
+NARROWING_QUERIES = (
+    "report_daily_refresh",
+    "refresh_catch_up",
+    "refresh_late_costs",
+    "refresh_drifted_orders",
+    "stream_report_upsert",
+    "stream_cost_corrections",
+)
 SMALLER_THAN_GROWING_TABLES = 20_000
 FULL_SCAN_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -106,19 +115,11 @@ def test_a_night_of_large_sources_is_rebuilt_from_a_small_part_of_each(
     assert_equals_twin(report_daily_refresh(spark, extract), "report_daily_refresh", extract)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "report_daily_refresh",
-        "refresh_catch_up",
-        "refresh_late_costs",
-        "refresh_drifted_orders",
-        "stream_report_upsert",
-        "stream_cost_corrections",
-    ],
-)
-def test_narrowing_keeps_what_odd_rows_need(spark, tangled, narrowing, name):
-    assert_equals_twin(ready_made_queries()[name](spark, tangled), name, tangled)
+def test_narrowing_keeps_what_odd_rows_need(spark, tangled, narrowing):
+    def compare(name):
+        assert_equals_twin(ready_made_queries()[name](spark, tangled), name, tangled)
+
+    side_by_side(spark, compare, NARROWING_QUERIES)
 
 
 def test_millions_of_repeats_in_a_small_file_are_not_broadcast(spark, tmp_path):
