@@ -1,5 +1,7 @@
 """What the operators share on the Spark side: Arrow columns, working tables and small joins."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -76,11 +78,19 @@ def with_computed(
                 results = zip(compute(chunk), fields, strict=True)
                 typed = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+            pa.default_memory_pool().release_unused()
+        _trim_heap()
 
     # Without the mark, the optimiser would run the function again for each filter on its result.
     return with_fields(rows, computed.asNondeterministic()(source), schema.names)
 
 
+def _trim_heap() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and glibc would keep it."""
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Evaluate a struct once and add its fields, in place of any columns of the same names."""
     whole = unused_name()

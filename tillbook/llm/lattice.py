@@ -18,7 +18,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tillbook.llm.arrays import as_binaries, flat_bytes
 
-BATCH_BYTES = 5 * 2**20
+BATCH_BYTES = 5 * 2**19
 NO_PIECE = -1
 
 _Piece = ModelProto.SentencePiece
@@ -63,7 +63,7 @@ class Automaton:
 class MergeRule:
     """Which pieces of a BPE model can stand side by side. Answers go into a table of fixed size."""
 
-    _SLOT_BITS = 22
+    _SLOT_BITS = 21
 
     def __init__(self, texts: dict[int, str], scores: np.ndarray):
         self._texts = texts
