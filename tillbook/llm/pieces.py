@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.arrays import as_binaries, as_lists, flat, flat_bytes, ranges
 from tillbook.llm.frames import with_computed
-from tillbook.llm.lattice import BATCH_BYTES, NO_PIECE, Stretches, lattice_of, parse_model
+from tillbook.llm.lattice import NO_PIECE, Stretches, lattice_of, parse_model
 from tillbook.llm.viterbi import Viterbi
 from tillbook.llm.vocabularies import PIECE_MODEL, read_vocabulary
 
+# Encoding and decoding together take some thirty bytes of memory for each byte of text.
+_ROUND_TRIP_BYTES = 640 * 2**10
+
 
 def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text, and ``round_trips``: whether they decode to it again.
@@ -32,7 +35,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "tex
         return ids, pc.equal(codec.decode(ids), texts.fill_null(""))
 
     columns = "token_ids array<int>, round_trips boolean"
-    return with_computed(docs, text, columns, compute, BATCH_BYTES)
+    return with_computed(docs, text, columns, compute, _ROUND_TRIP_BYTES)
 
 
 def decode_pieces(
