@@ -5,7 +5,14 @@ import pytest
 
 from tests.llm.corpus import cluttered
 from tests.support import frame, values
-from tillbook.llm.neighbours import Descent, build_graph, measure_recall, search_graph
+from tillbook.llm.neighbours import (
+    Descent,
+    build_graph,
+    find_neighbours,
+    measure_recall,
+    search_exactly,
+    search_graph,
+)
 from tillbook.llm.queries import nearest_neighbours, read_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -78,6 +85,42 @@ def test_the_measured_recall_of_a_poor_search_is_that_of_brute_force(spark):
     assert 0 < expected < 0.9
 
 
+def test_the_query_keeps_its_recall_on_a_table_that_outgrew_the_graph(spark, tmp_path, monkeypatch):
+    matrix = np.random.default_rng(3).normal(size=(3000, 32))
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    # Two edges a node stand in for a table far larger than a test can hold.
+    thin = build_graph(rows, Descent(degree=2, max_passes=0))
+    monkeypatch.setattr("tillbook.llm.queries.build_graph", lambda _: thin)
+    found = nearest_neighbours(spark, str(tmp_path))
+    assert recall(found, dict(enumerate(matrix)), range(0, 3000, 20), 20) >= 0.9
+
+
+def test_a_beam_that_finds_too_little_is_widened_for_all_queries(spark, monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(600, 32))
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    graph, beams = build_graph(rows, Descent(degree=12, first_group=32, max_passes=0)), []
+
+    def noting_the_beam(*arguments, beam, **options):
+        beams.append(beam)
+        return search_graph(*arguments, beam=beam, **options)
+
+    monkeypatch.setattr("tillbook.llm.neighbours.search_graph", noting_the_beam)
+    queries = rows.where("vec_id % 5 = 0")
+    found = find_neighbours(graph, queries, 5, beam=32, sample=64, exact_from=20)
+    assert recall(found, dict(enumerate(matrix)), range(0, 600, 5), 5) >= 0.9
+    assert beams[0] < beams[-2] == beams[-1]
+
+
+def test_the_exact_search_is_brute_force_across_blocks_ties_and_copies(spark):
+    matrix = np.random.default_rng(5).choice([-2.0, -1.0, 1.0, 2.0], (600, 5))
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    graph = build_graph(rows, Descent(degree=2, max_passes=0, block_bytes=2**15))
+    found = search_exactly(graph, rows.where("vec_id % 5 = 0"), 7)
+    assert recall(found, dict(enumerate(matrix)), range(0, 600, 5), 7) == 1
+    assert search_exactly(graph, rows.limit(0)).isEmpty()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, 1]), (3, [2, 1]), (4, [2]), (-6, [-1, 0])]
     odd = [None, [], [0.0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
@@ -96,3 +139,4 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_a_query_without_candidates_has_no_rows(spark, rows):
     graph = build_graph(frame(spark, VECTORS, rows))
     assert search_graph(graph, frame(spark, VECTORS, [(0, [1.0])])).isEmpty()
+    assert find_neighbours(graph, frame(spark, VECTORS, [(0, [1.0])])).isEmpty()

@@ -7,10 +7,13 @@ nearer than before. A search follows edges from a query's best nodes until none
 Both repeat one join: nodes or queries, in blocks, name the nodes that they want to see, and each
 block is sent those vectors once. No task holds more than a block's worth, and every pass is
 written to the shared folder.
+
+A search of fixed width finds less as the graph grows. ``find_neighbours`` therefore measures the
+recall, widens the search as needed, and compares with every vector where that is the cheaper way.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -28,6 +31,8 @@ from tillbook.sources.scratch import materialise
 _PROPOSALS = parcel_schema("struct<node: long, found: array<long>, scores: array<double>>")
 _FIRST_MEETINGS = 3
 _ENTRY_NODES = 8
+_STANDARD_ERRORS = 3
+_SCORES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,46 @@ def build_graph(
         return NeighbourGraph(nodes, *stored, width, settings)
 
 
+def find_neighbours(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    beam: int = 128,
+    skip_own_id: bool = True,
+    min_recall: float = 0.9,
+    sample: int = 256,
+    exact_from: float = 0.01,
+) -> DataFrame:
+    """Like ``search_graph``, with a recall of at least ``min_recall`` at any size of graph.
+
+    The beam is tried on a hash ``sample`` of the queries, and doubled until their recall clears
+    ``min_recall`` by three standard errors. A beam has vectors shuffled to it, which costs far
+    more than scoring them. So if a wider one would look at a share ``exact_from`` of all vectors,
+    ``search_exactly`` answers instead.
+    """
+    options = {"key": key, "vector": vector, "skip_own_id": skip_own_id}
+    widest = exact_from * graph.nodes.count() / (2 * graph.settings.degree)
+    with workspace(queries.sparkSession, "trial") as work:
+        chosen = _usable(queries, key, vector).orderBy(F.xxhash64("id")).limit(sample)
+        chosen = work.store(chosen.select("id", "vector").toDF(key, vector), "queries")
+        sampled_all = chosen.count() < sample
+        while True:
+            found = search_graph(graph, chosen, k, beam=beam, **options)
+            recall = measure_recall(graph, chosen, found, k, sample=sample, **options)
+            if recall is not None:
+                # Shares with this mean can't vary more than coin tosses with it do.
+                error = 0 if sampled_all else np.sqrt(recall * (1 - recall) / sample)
+                if recall - _STANDARD_ERRORS * error >= min_recall:
+                    break
+            beam = 2 * max(beam, k + 1)
+            if beam >= widest:
+                return search_exactly(graph, queries, k, **options)
+    return found if sampled_all else search_graph(graph, queries, k, beam=beam, **options)
+
+
 def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -123,6 +168,39 @@ def search_graph(
         return materialise(_ranked(state, graph, k, key, skip_own_id), "neighbours")
 
 
+def search_exactly(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    skip_own_id: bool = True,
+) -> DataFrame:
+    """Like ``search_graph``, but the true nearest: each block of queries meets each of nodes.
+
+    The work grows with queries times nodes, and the memory of a task with neither.
+    """
+    # A task holds two blocks in double precision, and the lists of one of them.
+    settings = replace(graph.settings, degree=k + 1, block_bytes=graph.settings.block_bytes // 8)
+    width = graph.width
+    with workspace(queries.sparkSession, "exact") as work:
+        asking = _usable(queries, key, vector).withColumnRenamed("id", "node")
+        asking = work.store(asking, "queries")
+        query_blocks = _block_count(asking.count(), width + 4 * settings.degree, settings)
+        node_blocks = _block_count(graph.nodes.count(), width, settings)
+
+        def best_in_tile(some_queries: pa.Table, some_nodes: pa.Table) -> pa.Table:
+            return _addressed(*_nearest(some_queries, some_nodes, width, k + 1), query_blocks)
+
+        rows = _copied(asking, query_blocks, node_blocks).groupBy("block", "copy")
+        columns = _copied(graph.nodes, node_blocks, query_blocks).groupBy("copy", "block")
+        proposals = rows.cogroup(columns).applyInArrow(best_in_tile, _PROPOSALS)
+        state = _merged(_without_neighbours(asking), proposals, query_blocks, settings)
+        state = work.store(state, "nearest")
+        return materialise(_ranked(state, graph, k, key, skip_own_id), "neighbours")
+
+
 def measure_recall(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -366,6 +444,31 @@ def _advance(beams: pa.Table, block: pa.Table, width: int, beam: int) -> pa.Tabl
     return _improved(beams, *map(np.concatenate, zip(*offers)), beam)
 
 
+def _copied(nodes: DataFrame, blocks: int, copies: int) -> DataFrame:
+    """Each node with its ``block``, once for each number of a ``copy``."""
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias("copy")
+    return nodes.select("node", "vector", block_column("node", blocks), numbers)
+
+
+def _nearest(queries: pa.Table, nodes: pa.Table, width: int, length: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``length`` best of these nodes, as ids of queries, ids of nodes and scores."""
+    owners, ids = queries["node"].to_numpy(), nodes["node"].to_numpy()
+    asking, vectors = (_matrix(side["vector"], width).astype(float) for side in (queries, nodes))
+    offers = [(owners[:0], ids[:0], np.empty(0))]
+    if not len(ids):
+        return offers[0]
+    step, last = _SCORES_AT_ONCE // len(ids) + 1, max(len(ids) - length, 0)
+    for start in range(0, len(owners), step):
+        scores = asking[start : start + step] @ vectors.T
+        scores[np.isnan(scores)] = -np.inf
+        floors = np.partition(scores, last, axis=1)[:, last, None]
+        row, column = np.divmod(np.flatnonzero(scores >= floors), len(ids))
+        kept = _best(row, ids[column], scores[row, column], length)
+        row, column = row[kept], column[kept]
+        offers.append((owners[start + row], ids[column], scores[row, column]))
+    return tuple(map(np.concatenate, zip(*offers)))
+
+
 def _ranked(
     state: DataFrame, graph: NeighbourGraph, k: int, key: str, skip_own_id: bool
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.decontamination import flag_contamination
 from tillbook.llm.jaccard import near_duplicate_groups
 from tillbook.llm.language import fit_languages, identify_languages
-from tillbook.llm.neighbours import build_graph, search_graph
+from tillbook.llm.neighbours import build_graph, find_neighbours
 from tillbook.llm.packing import read_packed, write_packed
 from tillbook.llm.pieces import encode_pieces
 from tillbook.llm.pii import KINDS, find_personal_data
@@ -73,7 +73,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner products."""
     embeddings = read_table(spark, folder, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return search_graph(build_graph(embeddings), queries, NEIGHBOURS)
+    return find_neighbours(build_graph(embeddings), queries, NEIGHBOURS)
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
