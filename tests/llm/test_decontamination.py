@@ -58,6 +58,26 @@ def test_short_items_match_whole_and_bare_templates_never(spark):
     assert values(found.where("contaminated"), "doc_id") == [0]
 
 
+def test_items_with_more_slots_than_words_match_by_their_whole_template(spark):
+    def mean_of(numbers):
+        return f"What is the mean of {', '.join(map(str, numbers[:-1]))} and {numbers[-1]}?"
+
+    items = [(1, mean_of([12, 15, 18, 21, 24, 30, 33])), (2, mean_of(range(40)))]
+    items.append((3, "Find the largest: 1, 2, 3, 4, 5"))
+    texts = [
+        f"{prose(0, 30)} so {mean_of(range(50, 57))} so {prose(1, 30)}",
+        mean_of(range(100, 140)),
+        "find the largest: 9, 7, 8, 6, 10",
+        mean_of([5] * 7),
+        mean_of(range(100, 139)),
+        ", ".join(map(str, range(100, 200))),
+    ]
+    caught = [(True, [], [item]) for item in (1, 2, 3)]
+    assert flags(spark, texts, items) == [*caught, *[(False, [], [])] * 3]
+    kept = drop_contaminated(documents(spark, texts).coalesce(1), frame(spark, ITEMS, items))
+    assert sorted(values(kept, "doc_id")) == [3, 4, 5]
+
+
 @pytest.mark.parametrize("overfull", [False, True])
 def test_copies_are_those_of_brute_force_whatever_the_sizes(spark, monkeypatch, overfull):
     if overfull:

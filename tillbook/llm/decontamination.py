@@ -31,13 +31,16 @@ class Matching:
     """What counts as a leak.
 
     A window has ``window`` tokens. A shorter item is matched whole if it has ``shortest`` tokens;
-    fewer can't be told from chance. A template window needs as many words as slots. Slots are
-    consistent if values pair off one to one, up to a share of ``1 - min_consistency``.
+    fewer can't be told from chance. A template window needs as many words as slots. An item that
+    has no such window is matched by its whole template, however long, if that has ``fewest_words``
+    words; a barer one would fit any list of numbers or names. Slots are consistent if values pair
+    off one to one, up to a share of ``1 - min_consistency``.
     """
 
     window: int = 13
     shortest: int = 6
     min_consistency: float = 0.8
+    fewest_words: int = 3
 
     def __post_init__(self) -> None:
         if not 2 <= self.shortest <= self.window:
@@ -98,7 +101,7 @@ def _leaks(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
     with workspace(texts.sparkSession, "decontamination") as work:
         wanted = work.store(_item_windows(items, rule), "windows")
         lengths = {row.length for row in wanted.select("length").distinct().collect()}
-        offered = _likely_windows(texts, lengths, _bloom_filter(wanted))
+        offered = _likely_windows(texts, lengths, _bloom_filter(wanted), rule)
         passages = (
             skew_join(offered, wanted, "hash")
             .groupBy(
@@ -133,14 +136,23 @@ def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         found, lengths = [], range(rule.shortest, rule.window + 1)
         for tokens in canonical_forms(texts):
-            sizes = np.diff(tokens.bounds)
+            starts, sizes, shapes = tokens.bounds[:-1], np.diff(tokens.bounds), tokens.shapes()
+            whole = sizes >= rule.shortest
+            whole &= tokens.word_counts(starts, sizes) >= rule.fewest_words
             patterns = dict(window_hashes(tokens.repeats(), lengths))
             for length, hashes in tokens.windows(lengths):
                 fits = np.minimum(sizes, rule.window) == length
-                firsts = ranges(tokens.bounds[:-1][fits], sizes[fits] - length + 1)
+                firsts = ranges(starts[fits], sizes[fits] - length + 1)
+                firsts = firsts[_wordy(tokens, firsts, length)]
+                whole[tokens.owners(firsts)] = False
                 more = {"pattern": patterns[length][firsts].view(np.int64)}
                 more["length"] = np.full(len(firsts), length)
-                found.append(_described(tokens, firsts, length, hashes, **more))
+                found.append(_described(tokens, firsts, length, hashes[firsts], **more))
+            for length, firsts, hashes in tokens.windows_at(starts[whole], set(sizes[whole])):
+                owners = tokens.owners(firsts)
+                ended = sizes[owners] == length
+                more = {"pattern": shapes[owners[ended]], "length": sizes[owners[ended]]}
+                found.append(_described(tokens, firsts[ended], length, hashes[ended], **more))
         return [_by_text(found, len(texts))]
 
     column = f"windows array<struct<{_WINDOW_FIELDS}, pattern: long, length: long>>"
@@ -148,7 +160,6 @@ def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
     return (
         with_computed(items, "text", column, compute)
         .select("item", F.inline("windows"))
-        .where(2 * F.size("slots") <= F.col("length"))
         .groupBy("hash", "pattern", "length")
         .agg(
             first["item"].alias("item"),
@@ -158,6 +169,11 @@ def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
     )
 
 
+def _wordy(tokens: Tokens, firsts: np.ndarray, length: int) -> np.ndarray:
+    """True for the windows that have at least as many words as slots."""
+    return 2 * tokens.word_counts(firsts, length) >= length
+
+
 def _bloom_filter(wanted: DataFrame) -> np.ndarray:
     """The bytes of a filter of at most 32 MiB. A fuller one only sends more windows to the join."""
     ample = _FILTER_BITS_PER_WINDOW * (wanted.count() + 1)
@@ -184,16 +200,27 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _likely_windows(texts: DataFrame, lengths: Collection[int], bloom: np.ndarray) -> DataFrame:
+def _likely_windows(
+    texts: DataFrame, lengths: Collection[int], bloom: np.ndarray, rule: Matching
+) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bloom)
+    longer = {length for length in lengths if length > rule.window}
+    usual = set(lengths) - longer
 
     def compute(chunk: pa.Array) -> list[pa.Array]:
-        found = []
-        for tokens in canonical_forms(chunk):
-            for length, hashes in tokens.windows(lengths):
+        found, (literal, template) = [], canonical_forms(chunk)
+        for tokens in (literal, template):
+            for length, hashes in tokens.windows(usual):
                 firsts = _passing(shared.value, hashes)
                 firsts = firsts[firsts + length <= tokens.bounds[tokens.owners(firsts) + 1]]
-                found.append(_described(tokens, firsts, length, hashes))
+                found.append(_described(tokens, firsts, length, hashes[firsts]))
+        if longer:
+            # Only whole templates are longer, and those begin with more slots than words.
+            starts = np.arange(len(template.values) - rule.window)
+            starts = starts[~_wordy(template, starts, rule.window)]
+            for length, firsts, hashes in template.windows_at(starts, longer):
+                passed = _passing(shared.value, hashes)
+                found.append(_described(template, firsts[passed], length, hashes[passed]))
         return [_by_text(found, len(chunk)) if found else [[]] * len(chunk)]
 
     column = f"windows array<struct<{_WINDOW_FIELDS}>>"
@@ -207,7 +234,7 @@ def _described(
     """The texts and the fields of the windows that begin at these tokens."""
     owners = tokens.owners(firsts)
     fields = {
-        "hash": hashes[firsts].view(np.int64),
+        "hash": hashes.view(np.int64),
         "position": firsts - tokens.bounds[owners],
         "slots": tokens.slots(firsts, length),
         **more,

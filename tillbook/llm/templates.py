@@ -46,7 +46,37 @@ class Tokens:
 
     def windows(self, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
         """For each length, the hash of the window at each token; some reach into the next text."""
-        return window_hashes(np.where(self.types == WORD, self.values, self.types), lengths)
+        return window_hashes(self.codes(), lengths)
+
+    def windows_at(
+        self, firsts: np.ndarray, lengths: Collection[int]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, those of these tokens where such a window fits, and its hash at each."""
+        codes, ends = self.codes(), self.bounds[self.owners(firsts) + 1]
+        hashes = codes[firsts]
+        for length in range(2, max(lengths, default=0) + 1):
+            fits = firsts + length <= ends
+            if not fits.any():
+                return
+            firsts, ends = firsts[fits], ends[fits]
+            hashes = extend_hashes(hashes[fits], codes[firsts + length - 1])
+            if length in lengths:
+                yield length, firsts, scramble(hashes)
+
+    def codes(self) -> np.ndarray:
+        """Each word's value and each slot's type."""
+        return np.where(self.types == WORD, self.values, self.types)
+
+    def word_counts(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The number of words in the windows that begin at these tokens."""
+        before = bounds_of(self.types == WORD)
+        return before[firsts + lengths] - before[firsts]
+
+    def shapes(self) -> np.ndarray:
+        """For each text, a hash of its words, its slots and which of those have the same value."""
+        places = ranges(np.zeros_like(self.bounds[1:]), np.diff(self.bounds)).astype(np.uint64)
+        hashes = scramble(extend_hashes(extend_hashes(self.codes(), self.repeats()), places))
+        return np.diff(np.cumsum(np.append(np.uint64(0), hashes))[self.bounds]).view(np.int64)
 
     def owners(self, firsts: np.ndarray) -> np.ndarray:
         """The text that each of these tokens is in."""
