@@ -49,6 +49,20 @@ def test_items_with_one_template_keep_their_own_patterns(spark):
     assert flags(spark, [text], [(1, ORIGINAL), (2, all_different)]) == [(True, [], [2])]
 
 
+def test_items_that_repeat_or_lie_within_another_are_all_listed(spark):
+    passage = prose(0, 60).lower()
+    inner, ending = " ".join(passage.split()[10:30]), " ".join(passage.split()[-20:])
+    sibling = QUESTION.format("Al", "4 km", "Bo", "Al", "9 kg", "Bo")
+    items = [passage, passage, inner, ORIGINAL, ORIGINAL, ORIGINAL.split(" back")[0], sibling]
+    changed = QUESTION.format("Carol", "7 km", "Dan", "Carol", "5 kg", "Dan")
+    assert flags(spark, [passage, ending, ORIGINAL, changed], [*enumerate(items)]) == [
+        (True, [0, 1, 2], []),
+        (True, [0, 1], []),
+        (True, [3, 4, 5], [6]),
+        (True, [], [3, 4, 5, 6]),
+    ]
+
+
 def test_short_items_match_whole_and_bare_templates_never(spark):
     items = ["Which gas do plants take in?", "Yes or no?", "1 m, 2 m, 3 m, 4 m, 5 m, 6 m, 7 m"]
     texts = ["say which gas do plants take in", "which gas do", "plants take in", "yes or no"]

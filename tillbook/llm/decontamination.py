@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, ranges
 from tillbook.llm.frames import broadcast_if_few, unused_name, with_computed, workspace
-from tillbook.llm.templates import Tokens, canonical_forms, window_hashes
+from tillbook.llm.templates import Tokens, canonical_forms
 from tillbook.operators.joins import skew_join
 from tillbook.sources.scratch import materialise
 
@@ -59,8 +59,8 @@ def flag_contamination(
     """Add ``contaminated`` and the items behind it, replacing columns of the same names.
 
     ``copied_items`` share a window with the whole text, apart from case and punctuation.
-    ``reparameterised_items`` share only a template. A window that several items have is credited
-    to the smallest of their integer keys.
+    ``reparameterised_items`` share only a template. Both list integer keys. Each item is judged as
+    if it were the only one, so a window that several items have counts for all of them.
 
     Null and empty texts are clean, and everything is if there are no items. Repeated rows on
     either side change nothing. An item with a null key contaminates but isn't listed. No documents
@@ -99,22 +99,26 @@ def drop_contaminated(
 def _leaks(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
     """For the ``text_hash`` of each contaminated text, the ``copied`` and ``reparameterised``."""
     with workspace(texts.sparkSession, "decontamination") as work:
-        wanted = work.store(_item_windows(items, rule), "windows")
+        windows = work.store(_item_windows(items, rule), "windows")
+        windows = work.store(_with_groups(windows), "windows")
+        wanted = work.store(_representatives(windows), "wanted")
         lengths = {row.length for row in wanted.select("length").distinct().collect()}
         offered = _likely_windows(texts, lengths, _bloom_filter(wanted), rule)
         passages = (
             skew_join(offered, wanted, "hash")
             .groupBy(
                 "text_hash",
-                "item",
+                "group",
                 (F.size("slots") == 0).alias("literal"),
                 (F.col("position") - F.col("item_position")).alias("shift"),
             )
             .agg(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("fillings"))
             .where(F.col("literal") | (_consistency(F.col("fillings")) >= rule.min_consistency))
         )
+        matched = passages.select("text_hash", "group", "literal").distinct()
+        credited = skew_join(matched, windows.select("group", "item").distinct(), "group")
         copied = F.sort_array(F.collect_set(F.when(F.col("literal"), F.col("item"))))
-        leaks = passages.groupBy("text_hash").agg(
+        leaks = credited.groupBy("text_hash").agg(
             copied.alias("copied"),
             F.array_except(F.sort_array(F.collect_set("item")), copied).alias("reparameterised"),
         )
@@ -131,7 +135,7 @@ def _consistency(fillings: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
-    """The windows to look for: one for each hash and ``pattern`` of repeated values."""
+    """Each item's windows to look for, with the ``shape`` of the form that they were cut from."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found, lengths = [], range(rule.shortest, rule.window + 1)
@@ -139,34 +143,45 @@ def _item_windows(items: DataFrame, rule: Matching) -> DataFrame:
             starts, sizes, shapes = tokens.bounds[:-1], np.diff(tokens.bounds), tokens.shapes()
             whole = sizes >= rule.shortest
             whole &= tokens.word_counts(starts, sizes) >= rule.fewest_words
-            patterns = dict(window_hashes(tokens.repeats(), lengths))
             for length, hashes in tokens.windows(lengths):
                 fits = np.minimum(sizes, rule.window) == length
                 firsts = ranges(starts[fits], sizes[fits] - length + 1)
                 firsts = firsts[_wordy(tokens, firsts, length)]
-                whole[tokens.owners(firsts)] = False
-                more = {"pattern": patterns[length][firsts].view(np.int64)}
-                more["length"] = np.full(len(firsts), length)
+                owners = tokens.owners(firsts)
+                whole[owners] = False
+                more = {"shape": shapes[owners], "length": np.full(len(firsts), length)}
                 found.append(_described(tokens, firsts, length, hashes[firsts], **more))
             for length, firsts, hashes in tokens.windows_at(starts[whole], set(sizes[whole])):
                 owners = tokens.owners(firsts)
                 ended = sizes[owners] == length
-                more = {"pattern": shapes[owners[ended]], "length": sizes[owners[ended]]}
+                more = {"shape": shapes[owners[ended]], "length": sizes[owners[ended]]}
                 found.append(_described(tokens, firsts[ended], length, hashes[ended], **more))
         return [_by_text(found, len(texts))]
 
-    column = f"windows array<struct<{_WINDOW_FIELDS}, pattern: long, length: long>>"
-    first = F.min(F.struct("item", "position", "slots"))
-    return (
-        with_computed(items, "text", column, compute)
-        .select("item", F.inline("windows"))
-        .groupBy("hash", "pattern", "length")
-        .agg(
-            first["item"].alias("item"),
-            first["position"].alias("item_position"),
-            first["slots"].alias("item_slots"),
-        )
-    )
+    column = f"windows array<struct<{_WINDOW_FIELDS}, shape: long, length: long>>"
+    hashed = items.withColumn("item_hash", F.xxhash64("text"))
+    computed = with_computed(hashed, "text", column, compute)
+    return computed.select("item", "item_hash", F.inline("windows"))
+
+
+def _with_groups(windows: DataFrame) -> DataFrame:
+    """Add the ``group`` of items for which a match of the window counts alike.
+
+    For a literal window these are all that have it. Slots are judged over whole passages, so for a
+    template window they are the items of one shape.
+    """
+    literal = windows.where(F.size("slots") == 0)
+    holders = literal.select("hash", "item_hash").distinct()
+    groups = holders.groupBy("hash").agg(F.bit_xor("item_hash").alias("group"))
+    templates = windows.where(F.size("slots") > 0).withColumn("group", F.col("shape"))
+    return skew_join(literal, groups, "hash").unionByName(templates)
+
+
+def _representatives(windows: DataFrame) -> DataFrame:
+    """Each group's windows once, all with the slots of the same item."""
+    position = F.when(F.size("slots") > 0, F.col("position")).alias("item_position")
+    slots = F.min_by("slots", "item_hash").alias("item_slots")
+    return windows.groupBy("hash", "length", "group", position).agg(slots)
 
 
 def _wordy(tokens: Tokens, firsts: np.ndarray, length: int) -> np.ndarray:
