@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_equals_twin, final_plan
 from tillbook.analytics.margins import top_parts
+from tillbook.audits.report import excluded_lines
 from tillbook.cli import ready_made_queries
 from tillbook.jobs.queries import report_daily_refresh
 from tillbook.operators import joins, lookup
@@ -96,6 +97,16 @@ def test_a_table_is_broadcast_only_while_it_is_below_the_limit(spark, extract, m
         assert "Broadcast" not in planned(report_rows(Sources.from_folder(spark, extract)))
 
 
+@pytest.mark.parametrize("build", [excluded_lines, line_facts, report_rows])
+def test_a_few_columns_of_large_sources_are_not_broadcast(spark, extract, monkeypatch, build):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", SMALLER_THAN_GROWING_TABLES)
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": str(SMALLER_THAN_GROWING_TABLES)}
+    with changed_settings(spark, threshold):
+        plan = planned(build(Sources.from_folder(spark, extract)))
+    joined_on = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)#", plan))
+    assert joined_on - {"vendor_id"} == {"order_status_id", "delivery_status_id", "location_id"}
+
+
 @pytest.fixture
 def narrowing(spark):
     with changed_settings(spark, {ALWAYS_NARROW_SETTING: "true"}):

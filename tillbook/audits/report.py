@@ -51,9 +51,10 @@ def excluded_lines(sources: Sources) -> DataFrame:
 
     The report's own plan decides which lines these are, so the two can't disagree.
     """
-    lines = sources["order_detail"]
     delivered = known_deliveries(sources).select("origin_order_id").distinct()
     reported = costed_lines(without_paperwork(sources), delivered)
+    sources = sources.shuffled_if_large()
+    lines = sources["order_detail"]
     line_id, stock_id = "customer_order_detail_id", "location_part_stock_id"
     sold = lines.select(F.col("customer_order_id").alias("origin_order_id"), stock_id).distinct()
     reason = F.coalesce(

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """The planner's guess at the bytes of rows, which goes by the files that they are read from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files that rows are read from are small.
 
     Rows of unknown size, such as those of a database table, don't count as small.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    return estimated_size(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

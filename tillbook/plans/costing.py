@@ -28,6 +28,7 @@ def costed_lines(sources: Sources, deliveries: DataFrame, scope: Scope = EVERYTH
     not at all if nothing was requested for it. A stock line appears once, and as it needs no
     supply it is kept out of that join. ``may_repeat`` is false where only deliveries repeat a line.
     """
+    sources = sources.shuffled_if_large()
     lines, kinds = reported_lines(sources, deliveries, scope), []
     from_stock = is_sourced_by(STOCK, scope.spelling)
     if STOCK in scope.sourcings:

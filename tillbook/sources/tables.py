@@ -8,7 +8,7 @@ from functools import cache, cached_property, lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, is_small
 from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import SCHEMAS, check_columns
 
@@ -51,6 +51,21 @@ class Sources:
         """The same sources with other rows for the named tables."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def shuffled_if_large(self) -> Sources:
+        """The same sources for a plan that joins many of them, safe from oversized broadcasts.
+
+        Spark judges a scan by its columns' share of the compressed files. Millions of ids can pass
+        for small that way, and the plan would hold all such tables in memory at once. So a table is
+        left to that judgement only while all of it is small, and the order lines are too.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            rows = self[name]
+            harmless = name == "code_lookup" or (is_small(rows) and is_small(self["order_detail"]))
+            return rows if harmless else rows.hint("merge")
+
+        return Sources(self.spark, open_table)
+
     def codes(self, kind: str) -> DataFrame:
         """One list of ``code_lookup`` as ``<kind>_id`` and ``<kind>_code``, ready to be joined."""
         return self._code_lookup.where(F.col("kind") == kind).select(
