@@ -164,3 +164,18 @@ def test_a_lookup_is_a_semi_join_whichever_of_its_limits_is_passed(spark, monkey
     found = lookup.IdLookup(ids.select("a", "b")).rows_of(table)
     assert bag(found) == Counter(row for row in rows if row in rows[:90] and None not in row)
     assert lookup.IdLookup(ids.limit(0)).rows_of(table).isEmpty()
+
+
+@pytest.mark.parametrize("bits", [None, 7])
+def test_a_bitmap_parts_a_table_and_misses_no_id(spark, monkeypatch, bits):
+    if bits:
+        monkeypatch.setattr(lookup, "_BITMAP_BITS", bits)
+    wanted = [None, -(2**63), 2**63 - 1, *range(-1500, 1500, 21)]
+    every = Counter([*wanted, *range(-1500, 1500)])
+    ids, table = (frame(spark, "id bigint", zip(some)) for some in (wanted, every.elements()))
+    bitmap = lookup.IdBitmap(ids)
+    candidates = bag(bitmap.candidates(table, F.col("id")), "id")
+    others = bag(bitmap.others(table, F.col("id")), "id")
+    assert candidates + others == every
+    assert not others.keys() & set(wanted)
+    assert bits or candidates.keys() == {0, *wanted}

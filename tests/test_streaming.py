@@ -169,6 +169,34 @@ def test_lines_are_priced_once_whichever_side_comes_first(
     assert caught_up() == {early: 1, late: 1, latest: 1}
 
 
+@pytest.mark.parametrize("failing_publish", [2, 3])
+def test_pricing_keeps_only_the_lines_that_came_before_their_header(
+    spark, shop, tmp_path, feed, state, land, monkeypatch, failing_publish
+):
+    on_time, early = shop.line(shop.sale()), shop.line(shop.sale())
+    shop.line(None)
+    header, late_header = shop.tables["customer_order"]
+    priced = PublishedTable(spark, str(tmp_path / "priced"))
+    land("customer_order", header)
+    land("order_detail", *shop.tables["order_detail"])
+    stream = price_lines(feed, priced, state)
+    stream.awaitTermination()
+    assert not stream.lastProgress.stateOperators
+
+    late = shop.line(header["customer_order_id"])
+    land("customer_order", late_header, header | {"return_order_ind": "Y"})
+    land("order_detail", shop.tables["order_detail"][-1])
+    stop_at_call(monkeypatch, TableChange, "publish", failing_publish)
+    with pytest.raises(StreamingQueryException):
+        price_lines(feed, priced, state).awaitTermination()
+    price_lines(feed, priced, state).awaitTermination()
+
+    line_id = "customer_order_detail_id"
+    flags = bag(priced.read(), line_id, "return_order_ind")
+    assert flags == {(on_time, "N"): 1, (early, "N"): 1, (late, "N"): 1}
+    assert values(PublishedTable(spark, f"{state}/early_lines").read(), line_id) == [early]
+
+
 def test_takings_count_a_very_late_order_while_the_stream_runs(
     spark, shop, tmp_path, feed, state, land
 ):

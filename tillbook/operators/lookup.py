@@ -1,8 +1,9 @@
 """Fetching the rows of some ids at a cost that follows the ids rather than the table."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import any_of, skew_join
@@ -13,6 +14,51 @@ _BLOCK_BITS = 14
 _MAX_BLOCKS = 20_000
 _MAX_RANGES = 24
 
+# A prime, so that ids which rise in even steps don't share bits.
+_BITMAP_BITS = 2**27 - 39
+_ROW_BITS, _WORD_BITS = 10, 6
+_WORDS_PER_ROW = 2 ** (_ROW_BITS - _WORD_BITS)
+
+
+class IdBitmap:
+    """Parts a table, without a shuffle, into the rows that may have one of some ids and the rest.
+
+    Each id of a one-column DataFrame sets one bit, null as 0 does. However many ids there are, the
+    broadcast bits take 16 MiB at most. Ids can share a bit, so candidates need an exact check.
+    """
+
+    def __init__(self, ids: DataFrame):
+        row, word, bit = _place(F.col(ids.columns[0]))
+        placed = ids.select(row.alias("_bitmap_row"), word.alias("word"), bit.alias("bit"))
+        bits = (F.when(F.col("word") == at, F.col("bit")) for at in range(_WORDS_PER_ROW))
+        words = F.array(*(F.bit_or(bit.otherwise(0)) for bit in bits)).alias("_bitmap_words")
+        self._bitmap = F.broadcast(placed.groupBy("_bitmap_row").agg(words))
+
+    def candidates(self, table: DataFrame, key: Column) -> DataFrame:
+        """All rows whose ``key`` is one of the ids, and perhaps all rows of some other keys."""
+        return self._join(table, key, "semi")
+
+    def others(self, table: DataFrame, key: Column) -> DataFrame:
+        """The rows that aren't ``candidates``."""
+        return self._join(table, key, "anti")
+
+    def _join(self, table: DataFrame, key: Column, how: str) -> DataFrame:
+        row, word, bit = _place(key)
+        is_set = F.get("_bitmap_words", word).bitwiseAND(bit) != 0
+        return table.join(self._bitmap, (row == F.col("_bitmap_row")) & is_set, how)
+
+
+def bit_number(key: Column) -> Column:
+    """The bit that stands for an id in an ``IdBitmap``."""
+    return F.pmod(F.coalesce(key.cast("bigint"), F.lit(0)), F.lit(_BITMAP_BITS))
+
+
+def _place(key: Column) -> tuple[Column, Column, Column]:
+    """The row, the word within it and the mask of an id's bit."""
+    number = bit_number(key).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 2**_WORD_BITS)
+    return F.shiftright(number, _ROW_BITS), F.shiftright(number, _WORD_BITS) % _WORDS_PER_ROW, mask
+
 
 class IdLookup:
     """Stored ids, in one or more columns, to be looked up in large tables.
@@ -33,21 +79,33 @@ class IdLookup:
         complete = len(blocks) <= _MAX_BLOCKS
         few = complete and sum(block.ids for block in blocks) <= MAX_BROADCAST_IDS
         self._ids = F.broadcast(ids) if few else ids.distinct()
+        self._last_column = ids.select(ids.columns[-1])
         ranges = [(block.low, block.high) for block in blocks]
         self._ranges = _covering(ranges) if complete else None
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the ids in the columns of the same names."""
-        keys = self._ids.columns
-        if self._ranges is not None:
-            inside = [F.col(keys[0]).between(low, high) for low, high in self._ranges]
-            table = table.where(any_of([F.lit(False), *inside]))
-        return skew_join(table, self._ids, keys, "semi").select(*table.columns)
+        found = skew_join(self._within_ranges(table), self._ids, self._ids.columns, "semi")
+        return found.select(*table.columns)
+
+    def candidates_in(self, table: DataFrame) -> DataFrame:
+        """The ``rows_of`` a table and perhaps those of other ids. The table is never shuffled."""
+        return self._bitmap.candidates(self._within_ranges(table), F.col(self._ids.columns[-1]))
+
+    @cached_property
+    def _bitmap(self) -> IdBitmap:
+        return IdBitmap(self._last_column)
+
+    def _within_ranges(self, table: DataFrame) -> DataFrame:
+        if self._ranges is None:
+            return table
+        inside = [F.col(self._ids.columns[0]).between(low, high) for low, high in self._ranges]
+        return table.where(any_of([F.lit(False), *inside]))
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Rows in the order in which to store them for lookups by ``key``."""
-    return rows.repartitionByRange(key).sortWithinPartitions(key)
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows in the order in which to store them for lookups by the first of the ``keys``."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def _covering(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

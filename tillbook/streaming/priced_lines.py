@@ -1,7 +1,9 @@
 """Pricing order lines as soon as both they and their header have arrived.
 
-Either may come first, by any delay, so this is a stream-stream join without a watermark. Spark's
-state store keeps both sides, and a batch looks up only its own orders there.
+Either may come first, by any delay, so nothing can be forgotten by a watermark. A stream-stream
+join would put every header and line into the state store, row by row. This stream keeps two tables
+instead, sorted by order: the headers, and only those lines that came before theirs. A batch joins
+the parts of them that its own orders lie in.
 """
 
 from pyspark.sql import DataFrame
@@ -10,54 +12,76 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.codes import is_return
 from tillbook.functions.pricing import negated_if, sale_amount
+from tillbook.operators.joins import skew_join, stack, stack_labelled
+from tillbook.operators.lookup import IdLookup, clustered
 from tillbook.sources.published_table import PublishedTable
-from tillbook.streaming.batches import Batch, for_each_batch, lasting_state
+from tillbook.sources.scratch import scratch_folder
+from tillbook.streaming.batches import Batch, for_each_batch
 from tillbook.streaming.feed import Feed
 
 _ORDER_ID, _LINE_ID = "customer_order_id", "customer_order_detail_id"
 _HEADER_VALUES = ("invoice_date", "return_order_ind")
 
 
-def priced_lines(orders: DataFrame, lines: DataFrame, spread: int) -> DataFrame:
-    """The lines whose order is known, with their sale amount, stock cost and signed discount.
-
-    The first header of an order counts. Streams have no adaptive execution to split a huge order,
-    so each order's lines are dealt over ``spread`` keys, and its header is copied to all of them.
-    """
-    headers = (
-        orders.select(_ORDER_ID, *_HEADER_VALUES)
-        .dropDuplicates([_ORDER_ID])
-        .withColumn("salt", F.explode(F.lit(list(range(spread)))))
+def line_amounts(lines: DataFrame) -> DataFrame:
+    """What can be worked out for order lines without their header."""
+    return lines.select(
+        _ORDER_ID,
+        _LINE_ID,
+        sale_amount().alias("sale_amount"),
+        (F.col("buy_price") * F.col("quantity")).alias("stock_cost"),
+        "discount",
     )
-    salted = lines.withColumn("salt", F.pmod(F.hash(_LINE_ID), F.lit(spread)))
-    return salted.join(headers, [_ORDER_ID, "salt"]).select(
+
+
+def priced_lines(headers: DataFrame, amounts: DataFrame) -> DataFrame:
+    """The ``line_amounts`` that have a header, with its values and the discount signed."""
+    return skew_join(amounts, headers.hint("merge"), _ORDER_ID).select(
         _LINE_ID,
         _ORDER_ID,
         *_HEADER_VALUES,
-        sale_amount().alias("sale_amount"),
-        (F.col("buy_price") * F.col("quantity")).alias("stock_cost"),
+        "sale_amount",
+        "stock_cost",
         negated_if(is_return(), F.col("discount")).alias("discount"),
     )
 
 
 def price_lines(
-    feed: Feed,
-    priced: PublishedTable,
-    state: str,
-    every: str | None = None,
-    partitions: int | None = None,
-    spread: int = 4,
+    feed: Feed, priced: PublishedTable, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving line to ``priced`` once. ``spread`` must stay the same for a state."""
-    joined = priced_lines(feed.stream("customer_order"), feed.stream("order_detail"), spread)
-    priced.create(joined.schema)
+    """Append each arriving line to ``priced`` once. The first header of an order counts."""
+    orders = feed.stream("customer_order").select(_ORDER_ID, *_HEADER_VALUES)
+    amounts = line_amounts(feed.stream("order_detail"))
+    headers = PublishedTable(feed.spark, f"{state}/headers")
+    early_lines = PublishedTable(feed.spark, f"{state}/early_lines")
+    headers.create(orders.schema)
+    early_lines.create(amounts.schema)
+    priced.create(priced_lines(orders, amounts).schema)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(priced):
-            priced.append(batch.rows, **batch.mark)
-        else:
-            # The join saves its state only for a batch that is read to its end.
-            batch.rows.write.format("noop").mode("append").save()
-
-    with lasting_state(feed.spark, partitions):
-        return for_each_batch(joined, apply, state, every)
+        if not batch.is_new_to(priced):
+            return
+        with scratch_folder(feed.spark, "pricing") as work:
+            arrived = work.store(batch.rows, "arrived")
+            lookup = IdLookup(arrived.select(_ORDER_ID))
+            if batch.is_new_to(headers):
+                sent = arrived.where("is_header").select(orders.columns).dropDuplicates([_ORDER_ID])
+                first = _without_header(sent, lookup.candidates_in(headers.read()))
+                headers.append(clustered(first, _ORDER_ID), **batch.mark)
+            lines = arrived.where(~F.col("is_header")).select(amounts.columns)
+            known = lookup.candidates_in(headers.read())
+            if batch.is_new_to(early_lines):
+                early = _without_header(lines, known)
+                early_lines.append(clustered(early, _ORDER_ID, _LINE_ID), **batch.mark)
+            # A header is new in one batch only, so an early line is released once.
+            new = headers.inserted_by(headers.current())
+            released = IdLookup(new.select(_ORDER_ID)).candidates_in(early_lines.read())
+            rows = stack([priced_lines(known, lines), priced_lines(new, released)])
+            priced.append(rows, **batch.mark)
+
+    both = stack_labelled("is_header", {True: orders, False: amounts})
+    return for_each_batch(both.dropna(subset=_ORDER_ID), apply, state, every)
+
+
+def _without_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    return rows.join(headers.hint("merge"), _ORDER_ID, "anti")

@@ -85,6 +85,6 @@ def stream_priced_lines(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.from_folder(spark, folder)
     feed, state, output = _scratch_stream(spark)
     table = PublishedTable(spark, output)
-    start = partial(price_lines, feed, table, state, partitions=_cores(spark))
+    start = partial(price_lines, feed, table, state)
     replay(sources, ["customer_order", "order_detail"], feed, start)
     return table.read()
