@@ -13,6 +13,8 @@ MAX_BROADCAST_IDS = 1_000_000
 _BLOCK_BITS = 14
 _MAX_BLOCKS = 20_000
 _MAX_RANGES = 24
+_BULK_IDS = 100_000
+_BULK_SHARE = 0.25
 
 # A prime, so that ids which rise in even steps don't share bits.
 _BITMAP_BITS = 2**27 - 39
@@ -77,12 +79,20 @@ class IdLookup:
             .take(_MAX_BLOCKS + 1)
         )
         complete = len(blocks) <= _MAX_BLOCKS
-        few = complete and sum(block.ids for block in blocks) <= MAX_BROADCAST_IDS
+        self._count = sum(block.ids for block in blocks)
+        few = complete and self._count <= MAX_BROADCAST_IDS
         self._ids = F.broadcast(ids) if few else ids.distinct()
         self._last_column = ids.select(ids.columns[-1])
         ranges = [(block.low, block.high) for block in blocks]
         self._ranges = _covering(ranges) if complete else None
 
+    @property
+    def is_bulk(self) -> bool:
+        """Whether the ids are many and lie so close that a scan keeps much of what it reads."""
+        if self._ranges is None or self._count < _BULK_IDS:
+            return False
+        return self._count >= _BULK_SHARE * sum(high - low + 1 for low, high in self._ranges)
+
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the ids in the columns of the same names."""
         found = skew_join(self._within_ranges(table), self._ids, self._ids.columns, "semi")

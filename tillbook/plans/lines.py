@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import codes
-from tillbook.operators.joins import all_of, any_of, skew_join, stack
+from tillbook.operators.joins import all_of, any_of, estimated_size, skew_join, stack
+from tillbook.operators.lookup import IdBitmap
 from tillbook.plans.selections import catalogued_stock, reportable_orders
 from tillbook.sources.tables import Sources
 
+MAX_UNFILTERED_BYTES = 16 * 1024 * 1024
+"""Beyond this size of the order lines, it pays to drop orders without returns before a shuffle."""
+
 _OWN_COLUMNS = (
     "customer_order_id",
     "customer_id",
@@ -150,14 +154,14 @@ def _return_lines(
         F.lit(True).alias("is_return"),
         special_flag,
     )
+    headers, lines = _possible_parents(sources, returns.select("origin_order_id"))
     parents = (
-        sources["customer_order"]
-        .where(scope.covers_sourcing())
+        headers.where(scope.covers_sourcing())
         .join(sources.codes("order_status"), "order_status_id")
         .select(*_origin_columns(scope), special_flag)
     )
     matched = returns.join(parents, ["origin_order_id", "special_flag"]).drop("special_flag")
-    parent_lines = _order_lines(sources).select(
+    parent_lines = lines.select(
         F.col("customer_order_id").alias("origin_order_id"),
         F.col("customer_order_detail_id").alias("origin_line_id"),
         "location_part_stock_id",
@@ -168,3 +172,12 @@ def _return_lines(
         parent_lines, ["origin_order_id", "location_part_stock_id"]
     )
     return _needing(paired, "customer_order_id", "origin_line_id")
+
+
+def _possible_parents(sources: Sources, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines among which are all those of the orders with these ids."""
+    headers, lines = sources["customer_order"], _order_lines(sources)
+    if estimated_size(sources["order_detail"]) <= MAX_UNFILTERED_BYTES:
+        return headers, lines
+    parents, key = IdBitmap(ids), F.col("customer_order_id")
+    return parents.candidates(headers, key), parents.candidates(lines, key).hint("merge")

@@ -15,6 +15,7 @@ from tillbook.operators.lookup import IdLookup
 from tillbook.operators.parallel import side_by_side
 from tillbook.plans.selections import PO_LINE_KEY
 from tillbook.sources.folders import OwnFolder
+from tillbook.sources.schemas import SOURCE_SCHEMAS
 from tillbook.sources.tables import Sources
 
 ALWAYS_NARROW_SETTING = "spark.tillbook.alwaysNarrow"
@@ -26,23 +27,24 @@ _TABLES_BY_ORDER = ("customer_order", "order_detail", "order_delivery", "special
 def narrowed_sources(sources: Sources, orders: DataFrame, work: OwnFolder) -> Sources:
     """Sources that hold at least everything the report needs for the ids in ``orders``.
 
-    The cut-down tables are stored in ``work``. Tables that are small anyway are left as they are.
+    Tables are filtered as they are scanned, never shuffled. What is left is stored in ``work``,
+    unless that would copy a good part of what was read. If all are small, none is cut.
     """
-    headers, ids = sources["customer_order"], orders.select("customer_order_id")
+    if not any(_is_large(sources[name]) for name in SOURCE_SCHEMAS):
+        return sources
+    wanted = IdLookup(orders.select("customer_order_id"))
     with_parent = F.explode(F.array("customer_order_id", "parent_customer_order_id"))
-    with_parent = with_parent.alias("customer_order_id")
-    if _is_large(headers):
-        family = work.store(IdLookup(ids).rows_of(headers).select(with_parent), "family")
-    else:
-        family = headers.join(ids, "customer_order_id", "semi").select(with_parent)
-    sources = _cut(sources, {_TABLES_BY_ORDER: family}, work)
+    headers = wanted.candidates_in(sources["customer_order"])
+    family = work.store(headers.select(with_parent.alias("customer_order_id")), "family")
+    copies = None if wanted.is_bulk else work
+    sources = _cut(sources, {_TABLES_BY_ORDER: family}, copies)
 
     requests = sources["special_order"]
     by_request = {
         ("po_line", "po_invoice_detail"): requests.select(*PO_LINE_KEY),
         ("store_transfer",): requests.select("so_special_order_id"),
     }
-    sources = _cut(sources, by_request, work)
+    sources = _cut(sources, by_request, copies)
 
     transfers = sources["store_transfer"]
     sold_stock = sources["order_detail"].select("location_part_stock_id")
@@ -50,7 +52,7 @@ def narrowed_sources(sources: Sources, orders: DataFrame, work: OwnFolder) -> So
         ("ipo_line",): transfers.select("part_interstore_transfer_id"),
         ("part_stock",): sold_stock.union(transfers.select("from_location_part_stock_id")),
     }
-    return _cut(sources, by_transfer, work)
+    return _cut(sources, by_transfer, copies)
 
 
 def _is_large(table: DataFrame) -> bool:
@@ -58,11 +60,12 @@ def _is_large(table: DataFrame) -> bool:
     return forced or not is_small(table)
 
 
-def _cut(sources: Sources, ids: Mapping[tuple[str, ...], DataFrame], work: OwnFolder) -> Sources:
-    kept = {}
-    for names, wanted in ids.items():
-        if large := [name for name in names if _is_large(sources[name])]:
-            lookup = IdLookup(wanted)
-            kept |= {name: lookup.rows_of(sources[name]) for name in large}
-    stored = side_by_side(sources.spark, lambda name: work.store(kept[name], name), kept)
+def _cut(
+    sources: Sources, ids: Mapping[tuple[str, ...], DataFrame], copies: OwnFolder | None
+) -> Sources:
+    lookups = side_by_side(sources.spark, lambda names: IdLookup(ids[names]), ids)
+    kept = {name: lookups[names].candidates_in(sources[name]) for names in ids for name in names}
+    if copies is None:
+        return sources.replacing(**kept)
+    stored = side_by_side(sources.spark, lambda name: copies.store(kept[name], name), kept)
     return sources.replacing(**stored)

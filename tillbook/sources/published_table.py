@@ -12,15 +12,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tillbook.operators.joins import BROADCAST_LIMIT_BYTES, all_of, stack
+from tillbook.operators.joins import BROADCAST_LIMIT_BYTES, all_of, estimated_size, stack
+from tillbook.operators.lookup import IdBitmap, bit_number
 from tillbook.sources.publication import Draft, Publication, Version
 from tillbook.sources.schemas import SchemaError, no_rows, same_layout
 
 MAX_CHANGES = 12
 """How many changes a table collects before the newest of them are folded into one."""
 
+MAX_BROADCAST_KEY_BYTES = 1024 * 1024
+"""Deleted keys in larger files are shuffled, as they take many times that room in memory."""
+
 _INSERTED = "inserted"
 _DELETED = "deleted"
 
@@ -129,11 +133,32 @@ class PublishedTable(Publication):
         }
         if deleted:
             last = max(deleted)
-            later = F.col("_deleted_at") > F.col("_inserted_at")
-            kept = self._join_keys(stack(inserted[:last]), stack(deleted.values()), "anti", later)
+            kept = self._surviving(stack(inserted[:last]), stack(deleted.values()), last)
             inserted = [kept, *inserted[last:]]
         return stack(inserted).drop("_inserted_at")
 
+    def _surviving(self, rows: DataFrame, keys: DataFrame, changes: int) -> DataFrame:
+        """Those of the rows of so many ``changes`` whose key wasn't deleted later.
+
+        If the keys have to be shuffled, only the rows that they may concern go with them.
+        """
+        later = F.col("_deleted_at") > F.col("_inserted_at")
+        if estimated_size(keys) <= MAX_BROADCAST_KEY_BYTES:
+            return self._join_keys(rows, keys, "anti", later)
+        of_key, of_row = (
+            bit_number(leading) * changes + F.col("_inserted_at") for leading in self._ids(keys)
+        )
+        earlier = F.explode(F.sequence(F.lit(0), F.col("_deleted_at") - 1))
+        doomed = IdBitmap(keys.withColumn("_inserted_at", earlier).select(of_key))
+        spared = self._join_keys(doomed.candidates(rows, of_row), keys.hint("merge"), "anti", later)
+        return stack([doomed.others(rows, of_row), spared])
+
+    def _ids(self, keys: DataFrame) -> list[Column]:
+        """The key's first part as a whole number, for deleted keys and for rows."""
+        name, value = next(iter(self.key.items()))
+        whole = isinstance(keys.schema[name].dataType, IntegralType)
+        return [part if whole else F.xxhash64(part) for part in (F.col(name), value)]
+
     def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str, *also: Column) -> DataFrame:
         same = (value.eqNullSafe(F.col(f"_key_{name}")) for name, value in self.key.items())
         renamed = keys.withColumnsRenamed({name: f"_key_{name}" for name in self.key})

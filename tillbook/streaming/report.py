@@ -1,7 +1,7 @@
 """Keeping report rows current between nightly refreshes.
 
 Both streams append what arrives to a history of their own and rebuild the affected orders with the
-plan of the nightly merge. Histories are stored in the order of their ids and only ever read through
+plan of the nightly merge. A history's files are sorted by its ids and only ever read through
 lookups, so a batch reads the parts of them, and of the sources, that its own ids lie in.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.codes import PURCHASE, is_return, is_sale, is_sourced_by
 from tillbook.jobs.refresh import replace_orders
 from tillbook.operators.joins import stack, stack_labelled
-from tillbook.operators.lookup import IdLookup, clustered
+from tillbook.operators.lookup import IdBitmap, IdLookup, clustered
 from tillbook.plans.changes import affected_orders
 from tillbook.plans.lines import Scope
 from tillbook.plans.report import report_rows
@@ -40,7 +40,7 @@ def upsert_orders(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(received):
-            received.append(clustered(batch.rows, _ORDER_ID), **batch.mark)
+            received.append(batch.rows.sortWithinPartitions(_ORDER_ID), **batch.mark)
         if not batch.is_new_to(report):
             return
         arrived = received.inserted_by(received.current()).select(_ORDER_ID)
@@ -55,15 +55,23 @@ def upsert_orders(
 
 
 def _with_relatives(ids: DataFrame, versions: DataFrame, work: OwnFolder) -> DataFrame:
-    """The current versions of some orders, of their returns, and of the parents of all those."""
-    returns = _returns_of(ids, versions).select(_ORDER_ID)
-    parents = IdLookup(ids).rows_of(versions).select(_PARENT_ID)
+    """The current versions of at least some orders, their returns, and the parents of all those."""
+    lookup = IdLookup(ids)
+    by_parent = versions.where(is_return()).select(_ORDER_ID, _PARENT_ID).toDF("child", _ORDER_ID)
+    returns = lookup.candidates_in(by_parent).select("child")
+    parents = lookup.candidates_in(versions).select(_PARENT_ID)
     family = IdLookup(work.store(ids.union(returns).union(parents), "family"))
-    precedence = ["modified_date", "streamed"]
+    return work.store(_current(family.candidates_in(versions)), "orders")
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The version of each order that counts. Of an order with just one, only the id is shuffled."""
+    key, precedence = F.col(_ORDER_ID), ["modified_date", "streamed"]
     others = [name for name in versions.columns if name not in precedence]
     newest = F.max(F.struct(*precedence, *others)).alias("version")
-    current = family.rows_of(versions).groupBy(_ORDER_ID).agg(newest).select("version.*")
-    return work.store(current, "orders")
+    edited = IdBitmap(versions.groupBy(key).count().where(F.col("count") > 1).select(key))
+    chosen = edited.candidates(versions, key).groupBy(key).agg(newest).select("version.*")
+    return stack([edited.others(versions, key), chosen])
 
 
 def _returns_of(parents: DataFrame, orders: DataFrame) -> DataFrame:
