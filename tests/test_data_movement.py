@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_equals_twin, bag, frame
 from tests.test_batch_cost import bought_in_orders, event_log
+from tillbook.jobs.repair import repair_drift
 from tillbook.operators import lookup
 from tillbook.plans import lines as line_plans
 from tillbook.plans.narrowing import ALWAYS_NARROW_SETTING, narrowed_sources
+from tillbook.plans.report import report_rows
 from tillbook.session import changed_settings
 from tillbook.sources import published_table
 from tillbook.sources.published_table import PublishedTable
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialise, scratch_folder
 from tillbook.streaming.queries import stream_report_upsert
 
 LIKE_LARGE_TABLES = {ALWAYS_NARROW_SETTING: "true", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -78,3 +80,15 @@ def test_reading_a_table_shuffles_only_the_rows_that_were_changed(twice_changed,
     with counting() as rows:
         assert bag(twice_changed.read(), "value") == {0: 9_997, 1: 1, 2: 2}
     assert rows["shuffled"] < 100
+
+
+def test_a_repair_shuffles_little_more_than_one_rebuild(spark, shop, warehouse, counting):
+    sources = bought_in_orders(spark, shop, 5_000)
+    with counting() as rebuild:
+        fresh = materialise(report_rows(sources), "test")
+    outdated = F.when(F.col("customer_order_id") < 50, "stale")
+    warehouse.report.replace(fresh.where("customer_order_id < 500").withColumn("part_no", outdated))
+    with counting() as repair:
+        repair_drift(sources, warehouse.report)
+    assert bag(warehouse.report.read()) == bag(fresh)
+    assert repair["shuffled"] < 1.2 * rebuild["shuffled"]

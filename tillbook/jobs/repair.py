@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tillbook.audits.report import drift
 from tillbook.audits.runs import late_cost_orders
 from tillbook.jobs.refresh import replace_orders
-from tillbook.plans.changes import affected_orders
+from tillbook.operators.joins import stack
+from tillbook.operators.lookup import IdBitmap, IdLookup
+from tillbook.plans.changes import affected_orders, outdated_keys
 from tillbook.plans.report import report_rows
 from tillbook.sources.publication import Version
 from tillbook.sources.published_table import PublishedTable
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
 
@@ -27,12 +30,20 @@ def recost_late_invoices(sources: Sources, report: PublishedTable) -> Version:
 
 
 def repair_drift(sources: Sources, report: PublishedTable) -> Version:
-    """Rebuild the existing orders whose rows differ from a fresh report's."""
-    drifted = (
-        drift(report.read(), report_rows(sources))
-        .where(F.col("state") != "same")
-        .join(sources["customer_order"], "customer_order_id", "semi")
-    )
-    with report.change() as change:
-        replace_orders(change, sources, drifted.withColumn("own_change", F.lit(True)))
+    """Rebuild the existing orders whose rows differ from a fresh report's.
+
+    The fresh report is built once, for the comparison and for the new rows. Orders that the stored
+    report certainly lacks have nothing to be compared with or deleted, and go in unshuffled.
+    """
+    order_id = "customer_order_id"
+    stored, orders = report.read(), sources.shuffled_if_large()["customer_order"]
+    with scratch_folder(sources.spark, "repair") as work, report.change() as change:
+        fresh = work.store(report_rows(sources), "fresh")
+        reported = IdBitmap(stored.select(order_id))
+        compared = reported.candidates(fresh, F.col(order_id))
+        differing = drift(stored, compared).where(F.col("state") != "same").select(order_id)
+        drifted = work.store(differing.join(orders, order_id, "semi"), "drifted")
+        change.delete(outdated_keys(drifted.withColumn("own_change", F.lit(True))))
+        missing = reported.others(fresh, F.col(order_id))
+        change.insert(stack([missing, IdLookup(drifted).rows_of(compared)]))
         return change.publish()
