@@ -21,7 +21,9 @@ from tillbook.sources import published_table
 from tillbook.sources.published_table import PublishedTable
 from tillbook.sources.schemas import REPORT_SCHEMA
 from tillbook.sources.scratch import materialise, scratch_folder
+from tillbook.streaming.feed import Feed
 from tillbook.streaming.queries import stream_report_upsert
+from tillbook.streaming.report import correct_costs
 
 LIKE_LARGE_TABLES = {ALWAYS_NARROW_SETTING: "true", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -109,3 +111,16 @@ def test_an_index_shuffles_the_report_once_and_bulk_lookups_never(spark, tmp_pat
     assert by_customer == dict.fromkeys([*range(1, 1_200), *range(1_501, 2_000)], 20)
     assert build["shuffled"] < 50_000
     assert search["shuffled"] < 20_000
+
+
+def test_cost_corrections_start_without_shuffling_stock_sales(
+    spark, shop, warehouse, tmp_path, counting
+):
+    sources = bought_in_orders(spark, shop, 20_000)
+    special = F.expr("if(customer_order_id % 200 = 0, 'Y', 'N')")
+    orders = sources["customer_order"].withColumn("is_special_order", special)
+    sources, feed = sources.replacing(customer_order=orders), Feed(spark, f"{tmp_path}/feed")
+    with counting() as rows:
+        correct_costs(sources, feed, warehouse.report, f"{tmp_path}/state").awaitTermination()
+    assert bag(warehouse.report.read(), "customer_order_id") == Counter(range(0, 20_000, 200))
+    assert rows["shuffled"] < sources["po_invoice_detail"].count() + 5_000

@@ -13,9 +13,7 @@ from tillbook.functions.codes import PURCHASE, is_return, is_sale, is_sourced_by
 from tillbook.jobs.refresh import replace_orders
 from tillbook.operators.joins import stack, stack_labelled
 from tillbook.operators.lookup import IdBitmap, IdLookup, clustered
-from tillbook.plans.changes import affected_orders
-from tillbook.plans.lines import Scope
-from tillbook.plans.report import report_rows
+from tillbook.plans.changes import affected_orders, rebuilt_rows
 from tillbook.plans.selections import PO_LINE_KEY, shipments
 from tillbook.sources.folders import OwnFolder
 from tillbook.sources.published_table import PublishedTable
@@ -91,7 +89,10 @@ def correct_costs(
     if not received.exists():
         received.replace(clustered(shipments(sources["po_invoice_detail"]), PO_LINE_KEY[0]))
     if not report.exists():
-        report.replace(report_rows(sources, Scope(sourcings=(PURCHASE,))))
+        with scratch_folder(sources.spark, "orders") as work:
+            orders = sources["customer_order"]
+            bought_in = work.store(_with_purchase_rows(orders, orders, work), "bought_in")
+            report.replace(rebuilt_rows(sources, bought_in, work, (PURCHASE,)))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(received):
@@ -112,7 +113,12 @@ def _costed_by(shipped: DataFrame, sources: Sources, work: OwnFolder) -> DataFra
     orders = sources["customer_order"]
     requests = IdLookup(shipped.select(*PO_LINE_KEY)).rows_of(sources["special_order"])
     asking = IdLookup(work.store(requests.select(_ORDER_ID), "asking"))
-    supplied = asking.rows_of(orders.where(is_sourced_by(PURCHASE)))
+    return _with_purchase_rows(asking.rows_of(orders), orders, work)
+
+
+def _with_purchase_rows(origins: DataFrame, orders: DataFrame, work: OwnFolder) -> DataFrame:
+    """The bought-in sales among ``origins``, and the returns of all bought-in ones."""
+    supplied = origins.where(is_sourced_by(PURCHASE))
     supplied = work.store(supplied.select(_ORDER_ID, "return_order_ind"), "supplied")
     costed = stack([supplied.where(is_sale()), _returns_of(supplied, orders)])
     return costed.select(_ORDER_ID, is_sale().alias("own_change"))
