@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_equals_twin, bag, frame
 from tests.test_batch_cost import bought_in_orders, event_log
+from tillbook.jobs.backfill import backfill
 from tillbook.jobs.lookups import ReportIndex
 from tillbook.jobs.repair import repair_drift
 from tillbook.operators import lookup
@@ -124,3 +126,22 @@ def test_cost_corrections_start_without_shuffling_stock_sales(
         correct_costs(sources, feed, warehouse.report, f"{tmp_path}/state").awaitTermination()
     assert bag(warehouse.report.read(), "customer_order_id") == Counter(range(0, 20_000, 200))
     assert rows["shuffled"] < sources["po_invoice_detail"].count() + 5_000
+
+
+def test_a_backfill_scans_the_sources_once_for_all_its_days(spark, shop, warehouse, counting):
+    sources = bought_in_orders(spark, shop, 20_000)
+    edited = F.expr("timestamp_ntz'2025-01-01' + make_dt_interval(int(customer_order_id % 500))")
+    orders = materialise(sources["customer_order"].withColumn("modified_date", edited), "test")
+    sources = sources.replacing(customer_order=orders)
+    with counting() as one_day:
+        backfill(sources, warehouse, date(2025, 1, 1), date(2025, 1, 1))
+    with counting() as two_days:
+        backfill(sources, warehouse, date(2025, 1, 2), date(2025, 1, 3))
+    expected = Counter(order for order in range(20_000) if order % 500 < 3)
+    assert bag(warehouse.report.read(), "customer_order_id") == expected
+    assert two_days["read"] < 1.3 * one_day["read"]
+
+
+def test_only_gaps_that_skip_many_ids_split_the_filter_of_a_scan():
+    scattered = [(start, start + 900) for start in range(0, 100_000, 1_000)]
+    assert lookup._covering([*scattered, (10**9, 10**9)]) == [(0, 99_900), (10**9, 10**9)]

@@ -10,7 +10,10 @@ from tillbook.jobs.refresh import INCREMENTAL, RefreshRun
 from tillbook.jobs.run_log import CATCH_UP_CODE, refreshed_days
 from tillbook.jobs.served_days import ServedDays
 from tillbook.jobs.warehouse import Warehouse
+from tillbook.plans.changes import affected_orders, modified_on
+from tillbook.plans.narrowing import narrowed_sources
 from tillbook.sources.publication import Version
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import Sources
 
 
@@ -49,7 +52,8 @@ def backfill(
     """Run and publish the nightly refresh for each day of a period. Returns the days' versions.
 
     Progress is published together with the report. A backfill of the same period that stopped is
-    therefore resumed at its first unfinished day; one that finished is run anew.
+    therefore resumed at its first unfinished day; one that finished is run anew. The sources are
+    cut down to the period's orders once, so that the days needn't each scan them.
     """
     report = warehouse.report
     days = days_from(first, last)
@@ -58,9 +62,15 @@ def backfill(
     numbers = progress["versions"] if progress.get("period") == period else []
     if len(numbers) == len(days):
         numbers = []
-    for day in days[len(numbers) :]:
-        with RefreshRun(sources, warehouse, INCREMENTAL, [day]) as run:
-            run.stage()
-            numbers = [*numbers, report.latest().number + 1]
-            run.publish(backfill={"period": period, "versions": numbers})
+    remaining = days[len(numbers) :]
+    with scratch_folder(sources.spark, "backfill") as work:
+        if len(remaining) > 1:
+            orders = sources["customer_order"]
+            affected = affected_orders(orders, modified_on(orders, remaining))
+            sources = narrowed_sources(sources, work.store(affected, "affected"), work)
+        for day in remaining:
+            with RefreshRun(sources, warehouse, INCREMENTAL, [day]) as run:
+                run.stage()
+                numbers = [*numbers, report.latest().number + 1]
+                run.publish(backfill={"period": period, "versions": numbers})
     return {day: report.version(number) for day, number in zip(days, numbers, strict=True)}

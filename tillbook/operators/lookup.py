@@ -13,6 +13,7 @@ MAX_BROADCAST_IDS = 1_000_000
 _BLOCK_BITS = 14
 _MAX_BLOCKS = 20_000
 _MAX_RANGES = 24
+_MIN_GAP_SHARE = 1 / 32
 _BULK_IDS = 100_000
 _BULK_SHARE = 0.25
 
@@ -119,9 +120,17 @@ def clustered(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _covering(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Rising ranges, joined across all but their widest gaps."""
+    """Rising ranges, joined across all but their widest gaps.
+
+    Every range slows down the test of every row, so a gap stays only if it skips enough of the ids.
+    """
     if not ranges:
         return []
-    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
-    cuts = sorted(by_gap[: _MAX_RANGES - 1])
+    gaps = sorted((ranges[at][0] - ranges[at - 1][1], at) for at in range(1, len(ranges)))
+    covered, cuts = ranges[-1][1] - ranges[0][0], []
+    while gaps and len(cuts) < _MAX_RANGES - 1 and gaps[-1][0] >= _MIN_GAP_SHARE * covered:
+        width, at = gaps.pop()
+        covered -= width
+        cuts.append(at)
+    cuts.sort()
     return [(ranges[a][0], ranges[b - 1][1]) for a, b in zip([0, *cuts], [*cuts, len(ranges)])]
