@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_equals_twin, bag, frame
 from tests.test_batch_cost import bought_in_orders, event_log
 from tillbook.jobs.backfill import backfill
+from tillbook.jobs.export import StoreExport
 from tillbook.jobs.lookups import ReportIndex
 from tillbook.jobs.repair import repair_drift
 from tillbook.operators import lookup
@@ -145,3 +146,12 @@ def test_a_backfill_scans_the_sources_once_for_all_its_days(spark, shop, warehou
 def test_only_gaps_that_skip_many_ids_split_the_filter_of_a_scan():
     scattered = [(start, start + 900) for start in range(0, 100_000, 1_000)]
     assert lookup._covering([*scattered, (10**9, 10**9)]) == [(0, 99_900), (10**9, 10**9)]
+
+
+def test_an_export_shuffles_nothing(spark, tmp_path, counting):
+    made_up = [{"customer_order_id": n, "location_code": f"S{n % 3}"} for n in range(600)]
+    report, export = frame(spark, REPORT_SCHEMA, made_up), StoreExport(spark, f"{tmp_path}/export")
+    with counting() as rows:
+        export.write(report)
+    assert bag(export.read()) == bag(report)
+    assert (rows["shuffled"], rows["written"]) == (0, 600)
