@@ -155,3 +155,9 @@ def test_an_export_shuffles_nothing(spark, tmp_path, counting):
         export.write(report)
     assert bag(export.read()) == bag(report)
     assert (rows["shuffled"], rows["written"]) == (0, 600)
+
+
+def test_deleted_rows_are_found_without_shuffling_the_table(twice_changed, counting):
+    with counting() as rows:
+        assert bag(twice_changed.deleted_by(twice_changed.current()), "value") == {0: 1, 1: 1}
+    assert rows["shuffled"] < 100

@@ -68,7 +68,13 @@ class PublishedTable(Publication):
         if len(version.folders) == 1:
             return before
         keys = self._deleted(version.folders[-1], _schema(version))
-        return before.limit(0) if keys is None else self._join_keys(before, keys, "semi")
+        if keys is None:
+            return before.limit(0)
+        if estimated_size(keys) > MAX_BROADCAST_KEY_BYTES:
+            of_key, of_row = self._ids(keys)
+            before = IdBitmap(keys.select(of_key)).candidates(before, of_row)
+            keys = keys.hint("merge")
+        return self._join_keys(before, keys, "semi")
 
     def change(self, label: str = "change") -> TableChange:
         """Begin a change that deletes and inserts rows. The label goes into its folder's name."""
